@@ -22,19 +22,29 @@ SEEN_COLUMNS = ["entity_id", "current_rev", "name", "last_seen"]
 CANDIDATE_COLUMNS = ["entity_id", "current_rev", "name", "last_seen", "created_at", "reason"]
 
 
-def scope_activity(t: Tables, p: Policy, last: DataFrame | None = None) -> DataFrame:
+def scope_activity(
+    t: Tables, p: Policy, last: DataFrame | None = None, scope: DataFrame | None = None
+) -> DataFrame:
     """Each in-scope entity with ``last_seen`` and ``logins`` under its registry name.
 
     ``last`` may be a precomputed last-login table for this run (for example
     one merged incrementally); by default the log is aggregated here.
+    ``scope`` may be a precomputed ``entity_scope``.
     """
     if last is None:
         last = last_login_per_name(t.logins, p)
-    scope = entity_scope(t.connections, t.revisions, p)
+    if scope is None:
+        scope = entity_scope(t.connections, t.revisions, p)
     return attach_last_activity(scope, last, p).select(*SCOPE_COLUMNS, "last_seen", "logins")
 
 
-def classify(t: Tables, p: Policy, last: DataFrame | None = None, exempt: DataFrame | None = None) -> DataFrame:
+def classify(
+    t: Tables,
+    p: Policy,
+    last: DataFrame | None = None,
+    exempt: DataFrame | None = None,
+    scope: DataFrame | None = None,
+) -> DataFrame:
     """Flag every in-scope entity with its stage memberships.
 
     ``seen``: a counted login before ``as_of`` (under ``compat`` the latest
@@ -44,7 +54,7 @@ def classify(t: Tables, p: Policy, last: DataFrame | None = None, exempt: DataFr
     from the OAuth exemption, a semi join against the attribute table; a
     precomputed exemption frame may be passed in ``exempt``.
     """
-    act = scope_activity(t, p, last)
+    act = scope_activity(t, p, last, scope)
     seen = F.col("last_seen").isNotNull() & (F.col("last_seen") < ts_lit(p.as_of))
     idle = F.coalesce(F.col("last_seen") < ts_lit(p.idle_cutoff), F.lit(False))
     aged = F.coalesce(F.col("created_at") < ts_lit(p.grace_cutoff), F.lit(False))

@@ -34,7 +34,7 @@ from dormancy.operators.candidates import (
 from dormancy.operators.contacts import technical_contacts
 from dormancy.operators.ledger import advance_ledger, ledger_state, next_ledger, opened
 from dormancy.operators.notices import build_outbox
-from dormancy.operators.registry import exempt_entities
+from dormancy.operators.registry import entity_scope, exempt_entities
 from dormancy.policy import Policy
 from dormancy.sources.store import RunStore, read_parquet_or_none
 from dormancy.sources.tables import Tables
@@ -92,12 +92,55 @@ class RunSets:
         return rows.unionByName(self.contacts.select(F.lit("contacts").alias("stage"), "entity_id"))
 
 
-def run_sets(t: Tables, p: Policy, last: DataFrame | None = None) -> RunSets:
-    """Build the run's sets; nothing is computed yet."""
+@dataclass
+class RegistryFacts:
+    """What a run needs from the registry alone: scope, exemptions, contacts.
+
+    None of it depends on logins, so runs that share a registry (the days of
+    a backfill) compute it once.  ``contacts`` holds the technical contact of
+    every in-scope entity; a run keeps those of its candidates.
+    """
+
+    scope: DataFrame
+    exempt: DataFrame
+    contacts: DataFrame
+
+
+def registry_facts(t: Tables, p: Policy) -> RegistryFacts:
+    scope = entity_scope(t.connections, t.revisions, p)
     exempt = exempt_entities(t.connections, t.metadata, p)
-    classified = classify(t, p, last, exempt=exempt)
-    contacts = technical_contacts(expiry_candidates(classified), t.connections, t.revisions, t.metadata, p)
-    return RunSets(classified, exempt, contacts)
+    contacts = technical_contacts(scope, t.connections, t.revisions, t.metadata, p)
+    return RegistryFacts(scope, exempt, contacts)
+
+
+def stored_registry_facts(store: RunStore, t: Tables, p: Policy, label: str) -> RegistryFacts:
+    """Registry facts written once under the store (which cuts their lineage) and read back."""
+    spark = store.spark
+    base = f"{store.root}/registry/{label}"
+    facts = registry_facts(t, p)
+    out = {}
+    for name in ("scope", "exempt", "contacts"):
+        path = f"{base}/{name}"
+        df = read_parquet_or_none(spark, path)
+        if df is None:
+            getattr(facts, name).write.mode("overwrite").parquet(path)
+            df = spark.read.parquet(path)
+        out[name] = df
+    return RegistryFacts(**out)
+
+
+def run_sets(
+    t: Tables, p: Policy, last: DataFrame | None = None, facts: RegistryFacts | None = None
+) -> RunSets:
+    """Build the run's sets; nothing is computed yet."""
+    if facts is None:
+        exempt = exempt_entities(t.connections, t.metadata, p)
+        classified = classify(t, p, last, exempt=exempt)
+        contacts = technical_contacts(expiry_candidates(classified), t.connections, t.revisions, t.metadata, p)
+        return RunSets(classified, exempt, contacts)
+    classified = classify(t, p, last, exempt=facts.exempt, scope=facts.scope)
+    contacts = facts.contacts.join(expiry_candidates(classified).select("entity_id"), "entity_id", "left_semi")
+    return RunSets(classified, facts.exempt, contacts)
 
 
 def stage_counts(stage_rows: DataFrame) -> DataFrame:
@@ -125,13 +168,20 @@ class ExpiryRun:
     ``write_outbox`` is invisible, and the next attempt redoes the date.
     """
 
-    def __init__(self, store: RunStore, t: Tables, p: Policy, last: DataFrame | None = None):
+    def __init__(
+        self,
+        store: RunStore,
+        t: Tables,
+        p: Policy,
+        last: DataFrame | None = None,
+        facts: RegistryFacts | None = None,
+    ):
         self.store = store
         self.t = t
         self.p = p
         self.run_date = p.today
         self.attempt = store.new_attempt()
-        self.sets = run_sets(t, p, last)
+        self.sets = run_sets(t, p, last, facts)
         self._cached = [self.sets.classified, self.sets.exempt, self.sets.contacts]
         for df in self._cached:
             df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -143,11 +193,20 @@ class ExpiryRun:
         return self.store.write(df, self.run_date, self.attempt, table)
 
     def write_audit(self) -> None:
-        """One audit table per stage (an empty stage is an empty table) and the counts."""
-        for s in STAGES:
-            self._write(self.sets.stage(s).select("entity_id"), f"audit/stage={s}")
+        """One audit table per stage and the stage counts.
+
+        All stages are written by one job, as folders ``audit/stage=<name>``;
+        a stage without rows then gets an empty table of its own, so every
+        stage can be read.
+        """
+        path = self.store.attempt_path(self.run_date, self.attempt, "audit")
+        self.sets.stage_rows().write.mode("overwrite").partitionBy("stage").parquet(path)
         audit = self.store.read(self.run_date, self.attempt, "audit")
         self._write(stage_counts(audit), "stage_counts")
+        counts = self.store.read(self.run_date, self.attempt, "stage_counts")
+        empty = [r["stage"] for r in counts.where(F.col("entities") == 0).collect()]
+        for s in empty:
+            self._write(self.sets.stage(s).select("entity_id").limit(0), f"audit/stage={s}")
 
     def write_labelled(self) -> None:
         """Materialise the labelled ledger; outbox and next ledger are read from it."""
@@ -181,7 +240,12 @@ class ExpiryRun:
 
 
 def run_expiry(
-    store: RunStore, t: Tables, p: Policy, last: DataFrame | None = None, redo: bool = False
+    store: RunStore,
+    t: Tables,
+    p: Policy,
+    last: DataFrame | None = None,
+    redo: bool = False,
+    facts: RegistryFacts | None = None,
 ) -> DataFrame:
     """Run the expiry job for ``p.as_of`` and return its labelled ledger.
 
@@ -193,7 +257,7 @@ def run_expiry(
         done = store.read_committed(p.today, "labelled")
         if done is not None:
             return done
-    return ExpiryRun(store, t, p, last).execute()
+    return ExpiryRun(store, t, p, last, facts).execute()
 
 
 def committed_outbox(store: RunStore, run_date: date) -> DataFrame | None:
@@ -220,10 +284,11 @@ def backfill(store: RunStore, t: Tables, p: Policy, first_day: date, last_day: d
     if daily is None:
         daily_activity(t.logins, p.with_(compat=False), until=until).write.mode("overwrite").parquet(rollup_path)
         daily = spark.read.parquet(rollup_path)
+    facts = stored_registry_facts(store, t, p, f"until={last_day.isoformat()}")
     out = None
     for d in days:
         pd_ = p.with_(as_of=datetime.combine(d, datetime.min.time()))
-        labelled = run_expiry(store, t, pd_, last=last_login_from_daily(daily, d))
+        labelled = run_expiry(store, t, pd_, last=last_login_from_daily(daily, d), facts=facts)
         part = labelled.select(F.lit(d).alias("run_date"), "*")
         out = part if out is None else out.unionByName(part)
     return out

@@ -69,11 +69,17 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType |
 
 
 class RunStore:
-    """Committed snapshots of daily runs under one root folder."""
+    """Committed snapshots of daily runs under one root folder.
+
+    A store has one writer at a time.  The commit table is read once per
+    ``RunStore`` object and then kept up to date with its own commits, which
+    saves a Spark job per lookup in long replays.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, dict[date, str]] | None = None
 
     def attempt_path(self, run_date: date, attempt: str, table: str) -> str:
         return f"{self.root}/attempts/run_date={run_date.isoformat()}/attempt={attempt}/{table}"
@@ -93,6 +99,8 @@ class RunStore:
         self.spark.createDataFrame(row, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/commits"
         )
+        if self._known is not None:
+            self._known.setdefault(kind, {})[run_date] = attempt
 
     def commits(self) -> DataFrame | None:
         return read_parquet_or_none(self.spark, f"{self.root}/commits", COMMITS_SCHEMA)
@@ -103,18 +111,19 @@ class RunStore:
         The commit table holds one small row per committed run, so it is read
         on the driver.
         """
-        c = self.commits()
-        if c is None:
-            return []
-        rows = (
-            c.where(F.col("kind") == kind)
-            .groupBy("run_date")
-            .agg(F.max(F.struct("committed_at", "attempt")).alias("last"))
-            .select("run_date", "last.attempt")
-            .orderBy("run_date")
-            .collect()
-        )
-        return [(r["run_date"], r["attempt"]) for r in rows]
+        if self._known is None:
+            self._known = {}
+            c = self.commits()
+            if c is not None:
+                rows = (
+                    c.groupBy("kind", "run_date")
+                    .agg(F.max(F.struct("committed_at", "attempt")).alias("last"))
+                    .select("kind", "run_date", "last.attempt")
+                    .collect()
+                )
+                for r in rows:
+                    self._known.setdefault(r["kind"], {})[r["run_date"]] = r["attempt"]
+        return sorted(self._known.get(kind, {}).items())
 
     def committed(self, run_date: date, kind: str = "run") -> str | None:
         for d, a in self.committed_attempts(kind):
