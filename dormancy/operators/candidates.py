@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from dormancy.functions import ts_lit
 from dormancy.operators.activity import attach_last_activity, last_login_per_name
-from dormancy.operators.registry import entity_scope, exempt_entities
+from dormancy.operators.registry import exempt_entities, scope_details
 from dormancy.policy import Policy
 from dormancy.sources.tables import Tables
 
 SCOPE_COLUMNS = ["entity_id", "current_rev", "name", "created_at"]
 SEEN_COLUMNS = ["entity_id", "current_rev", "name", "last_seen"]
 CANDIDATE_COLUMNS = ["entity_id", "current_rev", "name", "last_seen", "created_at", "reason"]
+DETAIL_COLUMNS = ["entity_name", "type", "state"]
 
 
 def scope_activity(
@@ -29,13 +30,20 @@ def scope_activity(
 
     ``last`` may be a precomputed last-login table for this run (for example
     one merged incrementally); by default the log is aggregated here.
-    ``scope`` may be a precomputed ``entity_scope``.
+    ``scope`` may be a precomputed ``scope_details``.  The current revision's
+    name, type and state ride along, so later steps need not join the
+    registry again.
     """
     if last is None:
         last = last_login_per_name(t.logins, p)
     if scope is None:
-        scope = entity_scope(t.connections, t.revisions, p)
-    return attach_last_activity(scope, last, p).select(*SCOPE_COLUMNS, "last_seen", "logins")
+        scope = scope_details(t.connections, t.revisions, p)
+    return attach_last_activity(scope, last, p).select(*SCOPE_COLUMNS, "last_seen", "logins", *DETAIL_COLUMNS)
+
+
+def entity_last_activity(t: Tables, p: Policy) -> DataFrame:
+    """Each in-scope entity with the last login under its registry name."""
+    return scope_activity(t, p).select(*SCOPE_COLUMNS, "last_seen", "logins")
 
 
 def classify(
@@ -55,23 +63,26 @@ def classify(
     precomputed exemption frame may be passed in ``exempt``.
     """
     act = scope_activity(t, p, last, scope)
-    seen = F.col("last_seen").isNotNull() & (F.col("last_seen") < ts_lit(p.as_of))
-    idle = F.coalesce(F.col("last_seen") < ts_lit(p.idle_cutoff), F.lit(False))
-    aged = F.coalesce(F.col("created_at") < ts_lit(p.grace_cutoff), F.lit(False))
     if exempt is None:
         exempt = exempt_entities(t.connections, t.metadata, p)
-    exempt = exempt.select("entity_id", F.lit(True).alias("exempt"))
-    out = (
-        act.withColumn("seen", seen)
-        .withColumn("idle", idle)
-        .withColumn("aged", aged)
-        .withColumn("never_used", F.col("aged") & ~F.col("seen"))
-        .join(exempt, "entity_id", "left")
-        .withColumn("exempt", F.coalesce("exempt", F.lit(False)))
-    )
-    reason = F.when(F.col("idle"), F.lit("idle")).when(F.col("never_used"), F.lit("never_used"))
-    return out.withColumn("reason", reason).withColumn(
-        "last_seen", F.when(F.col("seen") | F.col("idle"), F.col("last_seen"))
+    flags = exempt.select("entity_id", F.lit(True).alias("__exempt"))
+    joined = act.join(flags, "entity_id", "left")
+    last_seen = F.col("last_seen")
+    seen = last_seen.isNotNull() & (last_seen < ts_lit(p.as_of))
+    idle = F.coalesce(last_seen < ts_lit(p.idle_cutoff), F.lit(False))
+    aged = F.coalesce(F.col("created_at") < ts_lit(p.grace_cutoff), F.lit(False))
+    never_used = aged & ~seen
+    reason = F.when(idle, F.lit("idle")).when(never_used, F.lit("never_used"))
+    keep = [c for c in act.columns if c != "last_seen"]
+    return joined.select(
+        *keep,
+        F.when(seen | idle, last_seen).alias("last_seen"),
+        seen.alias("seen"),
+        idle.alias("idle"),
+        aged.alias("aged"),
+        never_used.alias("never_used"),
+        F.coalesce("__exempt", F.lit(False)).alias("exempt"),
+        reason.alias("reason"),
     )
 
 
@@ -96,11 +107,16 @@ def flagged_entities(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*CANDIDATE_COLUMNS)
 
 
-def expiry_candidates(classified: DataFrame) -> DataFrame:
-    """Flagged entities that are not exempt."""
-    return classified.where(F.col("reason").isNotNull() & ~F.col("exempt")).select(*CANDIDATE_COLUMNS)
+def expiry_candidates(classified: DataFrame, details: bool = False) -> DataFrame:
+    """Flagged entities that are not exempt.
+
+    With ``details`` the current revision's name, type and state are kept,
+    which is what contact resolution needs.
+    """
+    cols = CANDIDATE_COLUMNS + (DETAIL_COLUMNS if details else [])
+    return classified.where(F.col("reason").isNotNull() & ~F.col("exempt")).select(*cols)
 
 
-def find_candidates(t: Tables, p: Policy, last: DataFrame | None = None) -> DataFrame:
+def find_candidates(t: Tables, p: Policy, last: DataFrame | None = None, details: bool = False) -> DataFrame:
     """The expiry candidates of a run, in one plan."""
-    return expiry_candidates(classify(t, p, last))
+    return expiry_candidates(classify(t, p, last), details)

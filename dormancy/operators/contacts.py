@@ -58,14 +58,18 @@ def _tag_contact_rows(attrs: DataFrame, p: Policy) -> DataFrame:
     )
 
 
+def _spread_fields(tagged: DataFrame, outs: dict[str, str]) -> DataFrame:
+    """One column per field, holding the row's value when the row is that field."""
+    cols = [F.when(F.col("field") == F.lit(f), F.col("value")).alias(f"__{out}") for f, out in outs.items()]
+    return tagged.select("entity_id", "slot", "created", *cols)
+
+
 def pivot_contact_slots(attrs: DataFrame, p: Policy) -> DataFrame:
     """One wide row per entity and contact slot from (current-revision) attribute rows.
 
     ``last_updated`` is the latest ``created`` among the slot's rows.
     """
-    tagged = _tag_contact_rows(attrs, p)
-    for f, out in FIELD_COLUMNS.items():
-        tagged = tagged.withColumn(f"__{out}", F.when(F.col("field") == F.lit(f), F.col("value")))
+    tagged = _spread_fields(_tag_contact_rows(attrs, p), FIELD_COLUMNS)
     aggs = [_agg_joined(f"__{out}").alias(out) for out in FIELD_COLUMNS.values()]
     pivot = tagged.groupBy("entity_id", "slot").agg(*aggs, F.max("created").alias("last_updated"))
     return pivot.select(*SLOT_COLUMNS)
@@ -99,6 +103,41 @@ def candidate_attributes(metadata: DataFrame, candidates: DataFrame) -> DataFram
     return metadata.join(keys, ["eid", "revision_id"], "left_semi").select(*metadata.columns)
 
 
+def _display_rows(attrs: DataFrame, p: Policy) -> DataFrame:
+    """``name:en`` rows shaped like tagged contact rows, in pseudo-slot -1."""
+    rows = attrs.where(folded_eq("key", p.display_key, p.ignore_case))
+    return rows.select(
+        F.col("eid").alias("entity_id"), F.lit(-1).alias("slot"), F.lit("display").alias("field"), "value", "created"
+    )
+
+
+def resolve_contacts(attrs: DataFrame, p: Policy) -> DataFrame:
+    """First qualifying contact and display name per entity, in two aggregates.
+
+    Contact rows and display-name rows are pivoted together per entity and
+    slot (the display name in slot -1); one more aggregate per entity then
+    takes the lowest qualifying slot whole, and the display name.  Entities
+    without a qualifying slot are dropped.
+    """
+    outs = dict(FIELD_COLUMNS, display="display_name")
+    tagged = _spread_fields(_tag_contact_rows(attrs, p).unionByName(_display_rows(attrs, p)), outs)
+    aggs = [_agg_joined(f"__{out}").alias(out) for out in outs.values()]
+    pivot = tagged.groupBy("entity_id", "slot").agg(*aggs, F.max("created").alias("last_updated"))
+    valid = (
+        (F.col("slot") >= 0)
+        & folded_eq("contact_type", p.contact_type, p.ignore_case)
+        & is_filled("email")
+    )
+    payload = [c for c in SLOT_COLUMNS if c != "entity_id"]
+    per_entity = pivot.groupBy("entity_id").agg(
+        F.min(F.when(valid, F.struct(*payload))).alias("__c"),
+        F.max(F.when(F.col("slot") == -1, F.col("display_name"))).alias("display_name"),
+    )
+    return per_entity.where(F.col("__c").isNotNull()).select(
+        "entity_id", *[F.col(f"__c.{c}").alias(c) for c in payload], "display_name"
+    )
+
+
 def technical_contacts(
     candidates: DataFrame, connections: DataFrame, revisions: DataFrame, metadata: DataFrame, p: Policy
 ) -> DataFrame:
@@ -106,14 +145,17 @@ def technical_contacts(
 
     Candidates without a qualifying contact are absent.  ``entity_name`` is
     the current revision's name, which may differ from the registry name.
+    When the candidates already carry their revision's name, type and state
+    the registry is not joined again.
     """
     attrs = candidate_attributes(metadata, candidates)
-    first = first_valid_contact(valid_contact_slots(pivot_contact_slots(attrs, p), p))
-    names = display_names(attrs, p)
-    cur = current_revisions(connections, revisions)
-    out = first.join(
-        cur.select("entity_id", "current_rev", "state", "type", "entity_name"), "entity_id", "inner"
-    ).join(names, "entity_id", "left")
+    found = resolve_contacts(attrs, p)
+    if {"entity_name", "type", "state"} <= set(candidates.columns):
+        cur = candidates.select("entity_id", "current_rev", "state", "type", "entity_name")
+    else:
+        cur = current_revisions(connections, revisions).join(candidates.select("entity_id"), "entity_id", "left_semi")
+        cur = cur.select("entity_id", "current_rev", "state", "type", "entity_name")
+    out = found.join(cur, "entity_id", "inner")
     return out.withColumnRenamed("current_rev", "rev").select(*CONTACT_COLUMNS)
 
 

@@ -56,14 +56,19 @@ def in_scope(df: DataFrame, p: Policy, type_col: str = "type", state_col: str =
     )
 
 
+def scope_details(connections: DataFrame, revisions: DataFrame, p: Policy) -> DataFrame:
+    """In-scope entities with their current revision's name, type and state."""
+    cur = in_scope(current_revisions(connections, revisions), p)
+    return cur.select("entity_id", "current_rev", "name", "created_at", "entity_name", "type", "state")
+
+
 def entity_scope(connections: DataFrame, revisions: DataFrame, p: Policy) -> DataFrame:
     """Entities whose current revision has the wanted type and state.
 
     The scope filter is applied after the pointer join: revisions other than
     the pointed one play no part.
     """
-    cur = in_scope(current_revisions(connections, revisions), p)
-    return cur.select("entity_id", "current_rev", "name", "created_at")
+    return scope_details(connections, revisions, p).select("entity_id", "current_rev", "name", "created_at")
 
 
 def scope_revisions(revisions: DataFrame, p: Policy) -> DataFrame:

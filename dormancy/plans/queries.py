@@ -73,11 +73,18 @@ def _candidates(t: Tables, p: Policy = STANDARD) -> DataFrame:
 
 
 def _contacts(t: Tables, p: Policy = STANDARD) -> DataFrame:
-    return con.technical_contacts(_candidates(t, p), t.connections, t.revisions, t.metadata, p)
+    return con.technical_contacts(cand.find_candidates(t, p, details=True), t.connections, t.revisions, t.metadata, p)
 
 
-def _labelled(t: Tables, p: Policy = STANDARD) -> DataFrame:
-    return led.advance_ledger(led.ledger_state(t.ledger), _contacts(t, p).select("entity_id"), p)
+def _labelled(t: Tables, p: Policy = STANDARD, contacts: DataFrame | None = None) -> DataFrame:
+    contacts = _contacts(t, p) if contacts is None else contacts
+    return led.advance_ledger(led.ledger_state(t.ledger), contacts.select("entity_id"), p)
+
+
+def _opened_with_contacts(t: Tables, p: Policy = STANDARD) -> tuple[DataFrame, DataFrame]:
+    """Opened ledger entries and the run's contacts, sharing one contacts plan."""
+    contacts = _contacts(t, p)
+    return led.opened(_labelled(t, p, contacts)), contacts
 
 
 # Registry ---------------------------------------------------------------
@@ -147,7 +154,7 @@ def future_logins(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def entity_last_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return cand.scope_activity(_t(spark, sf_dir), STANDARD)
+    return cand.entity_last_activity(_t(spark, sf_dir), STANDARD)
 
 
 def renamed_entity_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -268,7 +275,7 @@ def contact_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def contactless_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
-    cands = _candidates(t)
+    cands = cand.find_candidates(t, STANDARD, details=True)
     contacts = con.technical_contacts(cands, t.connections, t.revisions, t.metadata, STANDARD)
     return con.contactless_candidates(cands, contacts, t.metadata, STANDARD)
 
@@ -349,24 +356,24 @@ def removable_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def notice_render(spark: SparkSession, sf_dir: str) -> DataFrame:
-    t = _t(spark, sf_dir)
-    return note.render_notices(led.opened(_labelled(t)), _contacts(t), STANDARD).select("entity_id", "subject", "body")
+    opened, contacts = _opened_with_contacts(_t(spark, sf_dir))
+    return note.render_notices(opened, contacts, STANDARD).select("entity_id", "subject", "body")
 
 
 def notice_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    t = _t(spark, sf_dir)
-    rendered = note.render_notices(led.opened(_labelled(t)), _contacts(t), STANDARD)
+    opened, contacts = _opened_with_contacts(_t(spark, sf_dir))
+    rendered = note.render_notices(opened, contacts, STANDARD)
     return note.route_notices(rendered, STANDARD).select("entity_id", "to_address", "to_name", "from_address", "from_name")
 
 
 def outbox_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    t = _t(spark, sf_dir)
-    return note.build_outbox(led.opened(_labelled(t)), _contacts(t), STANDARD)
+    opened, contacts = _opened_with_contacts(_t(spark, sf_dir))
+    return note.build_outbox(opened, contacts, STANDARD)
 
 
 def outbox_contact_route(spark: SparkSession, sf_dir: str) -> DataFrame:
-    t = _t(spark, sf_dir)
-    return note.build_outbox(led.opened(_labelled(t)), _contacts(t), CONTACT_ROUTE)
+    opened, contacts = _opened_with_contacts(_t(spark, sf_dir), CONTACT_ROUTE)
+    return note.build_outbox(opened, contacts, CONTACT_ROUTE)
 
 
 # Whole runs -------------------------------------------------------------

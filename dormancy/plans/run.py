@@ -34,7 +34,7 @@ from dormancy.operators.candidates import (
 from dormancy.operators.contacts import technical_contacts
 from dormancy.operators.ledger import advance_ledger, ledger_state, next_ledger, opened
 from dormancy.operators.notices import build_outbox
-from dormancy.operators.registry import entity_scope, exempt_entities
+from dormancy.operators.registry import exempt_entities, scope_details
 from dormancy.policy import Policy
 from dormancy.sources.store import RunStore, read_parquet_or_none
 from dormancy.sources.tables import Tables
@@ -107,7 +107,7 @@ class RegistryFacts:
 
 
 def registry_facts(t: Tables, p: Policy) -> RegistryFacts:
-    scope = entity_scope(t.connections, t.revisions, p)
+    scope = scope_details(t.connections, t.revisions, p)
     exempt = exempt_entities(t.connections, t.metadata, p)
     contacts = technical_contacts(scope, t.connections, t.revisions, t.metadata, p)
     return RegistryFacts(scope, exempt, contacts)
@@ -136,7 +136,8 @@ def run_sets(
     if facts is None:
         exempt = exempt_entities(t.connections, t.metadata, p)
         classified = classify(t, p, last, exempt=exempt)
-        contacts = technical_contacts(expiry_candidates(classified), t.connections, t.revisions, t.metadata, p)
+        candidates = expiry_candidates(classified, details=True)
+        contacts = technical_contacts(candidates, t.connections, t.revisions, t.metadata, p)
         return RunSets(classified, exempt, contacts)
     classified = classify(t, p, last, exempt=facts.exempt, scope=facts.scope)
     contacts = facts.contacts.join(expiry_candidates(classified).select("entity_id"), "entity_id", "left_semi")
