@@ -179,3 +179,28 @@ def renamed_entity_activity(
 def days_between(first: date, last: date) -> list[date]:
     """Every day from ``first`` to ``last`` inclusive."""
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def unmatched_login_names(logins: DataFrame, connections: DataFrame, p: Policy) -> DataFrame:
+    """Service names in the log (before ``as_of``) that match no registry name.
+
+    Such logins count for no entity: typos, trailing spaces, retired or never
+    registered services.  Names are compared under the case rule.
+    """
+    last = last_login_per_name(logins, p)
+    names = connections.select(name_key("name", p.ignore_case).alias("name_key")).distinct()
+    return last.join(names, "name_key", "left_anti")
+
+
+def upcoming_idle(scope_activity: DataFrame, p: Policy, days: int) -> DataFrame:
+    """In-scope entities that will cross the idle cutoff within ``days`` days.
+
+    Their latest login lies on or after today's idle cutoff but before the
+    cutoff ``days`` days later: without a new login they become candidates.
+    ``idle_on`` is the first run day at which they would be idle.
+    """
+    start = ts_lit(p.idle_cutoff)
+    end = ts_lit(p.idle_cutoff + timedelta(days=days))
+    rows = scope_activity.where((F.col("last_seen") >= start) & (F.col("last_seen") < end))
+    idle_on = F.date_add(F.to_date(F.col("last_seen")), p.idle_days + 1)
+    return rows.select("entity_id", "current_rev", "name", "last_seen", idle_on.alias("idle_on"))

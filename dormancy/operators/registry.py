@@ -170,3 +170,16 @@ def registry_health(connections: DataFrame, revisions: DataFrame, metadata: Data
         F.coalesce(F.col("revision_id") == F.col("latest_revision"), F.lit(False)).alias("pointer_is_latest"),
         F.coalesce("metadata_rows", F.lit(0)).cast("bigint").alias("metadata_rows"),
     )
+
+
+def shared_names(connections: DataFrame, p: Policy) -> DataFrame:
+    """Registry names held by more than one entity under the case rule.
+
+    Logins match entities by name, so every entity sharing a name is credited
+    with the same logins; this report lists such groups.
+    """
+    key = F.lower("name") if p.ignore_case else F.col("name")
+    grouped = connections.groupBy(key.alias("name_key")).agg(
+        F.count(F.lit(1)).alias("entities"), F.countDistinct("name").alias("spellings"), F.min("id").alias("first_id")
+    )
+    return grouped.where(F.col("entities") > 1)

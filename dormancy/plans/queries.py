@@ -437,3 +437,29 @@ def pending_login_since_notice_stream(spark: SparkSession, sf_dir: str) -> DataF
     root = new_store_root(spark, "pending_login_stream")
     source = single_file_glob(table_path(sf_dir, "login_log"))
     return stream_pending_logins(spark, source, root, pending.select("entity_id", "deadline"), t.connections, STANDARD)
+
+
+# Reports of our own ----------------------------------------------------
+
+UPCOMING_DAYS = 14
+
+
+def daily_login_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Last login and count per service name and login day, before the run."""
+    return act.daily_activity(_t(spark, sf_dir).logins, STANDARD)
+
+
+def upcoming_idle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Entities that become idle within the next notice period unless they log in."""
+    return act.upcoming_idle(cand.scope_activity(_t(spark, sf_dir), STANDARD), STANDARD, UPCOMING_DAYS)
+
+
+def unmatched_login_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Service names in the log that match no registered entity."""
+    t = _t(spark, sf_dir)
+    return act.unmatched_login_names(t.logins, t.connections, STANDARD)
+
+
+def shared_registry_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Registry names held by several entities, which then share their logins."""
+    return reg.shared_names(_t(spark, sf_dir).connections, STANDARD)
