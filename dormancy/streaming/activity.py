@@ -3,11 +3,11 @@
 The log is read as a file stream.  No watermark is set, on purpose: logins
 may arrive days late and must still count, and the state is one row per
 service name (or per warned entity), which is bounded by the registry, not
-by the log.  Each micro-batch writes the complete aggregate as a new table
-version and then appends a commit row; readers take the newest committed
-version.  A batch replayed after a failure rewrites its own version, and the
-checkpoint makes a restarted query resume where it stopped, so rows are
-neither lost nor counted twice.
+by the log.  Each micro-batch writes the result as a new table version and
+then appends a commit row; readers take the newest committed version.  A
+batch replayed after a failure rewrites its own version, and the checkpoint
+makes a restarted query resume where it stopped, so rows are neither lost
+nor counted twice.
 """
 
 from __future__ import annotations
@@ -91,21 +91,19 @@ LOGIN_SINCE_SCHEMA = T.StructType(
 )
 
 
-def pending_watch_query(stream: DataFrame, pending: DataFrame, connections: DataFrame, p: Policy) -> DataFrame:
-    """Running latest login per pending entity since its notice date.
+def pending_watch_batch(batch: DataFrame, watch: DataFrame, p: Policy) -> DataFrame:
+    """Latest login since the notice date per watched entity, within one micro-batch.
 
-    A stream-static join on the folded registry name; the static side holds
-    the pending entities only.
+    The batch is reduced per service name and login day first (a partial
+    aggregate, so a hot service is collapsed inside each task); only that
+    reduced frame meets the watched entities.
     """
-    heads = connections.select(F.col("id").alias("entity_id"), name_key("name", p.ignore_case).alias("name_key"))
-    watch = pending.select(
-        "entity_id", F.date_sub("deadline", p.notice_days).cast("timestamp_ntz").alias("__since")
-    ).join(heads, "entity_id", "inner")
-    rows = stream.where(F.col("spentityid").isNotNull() & (F.col("loginstamp") < ts_lit(p.as_of))).select(
-        name_key("spentityid", p.ignore_case).alias("name_key"), "loginstamp"
-    )
-    hits = rows.join(watch, "name_key", "inner").where(F.col("loginstamp") >= F.col("__since"))
-    return hits.groupBy("entity_id").agg(F.max("loginstamp").alias("last_login"))
+    rows = batch.where(F.col("spentityid").isNotNull() & (F.col("loginstamp") < ts_lit(p.as_of)))
+    daily = rows.groupBy(
+        name_key("spentityid", p.ignore_case).alias("name_key"), F.to_date("loginstamp").alias("login_date")
+    ).agg(F.max("loginstamp").alias("last_seen"))
+    hits = daily.join(watch, "name_key", "inner").where(F.col("login_date") >= F.col("notice_date"))
+    return hits.groupBy("entity_id").agg(F.max("last_seen").alias("last_login"))
 
 
 def stream_pending_logins(
@@ -120,14 +118,44 @@ def stream_pending_logins(
     """Watch the login stream for pending entities that log in before their deadline.
 
     ``pending`` holds ``entity_id, deadline`` of the pending ledger entries.
-    Returns one row per pending entity: deadline, notice date, latest login
-    since the notice (or NULL) and whether there is one.
+    Every micro-batch is merged into a versioned result table (later login
+    wins), written as version ``batch_id`` from the newest version before it,
+    so a replayed batch rewrites the same version.  Returns one row per
+    pending entity: deadline, notice date, latest login since the notice (or
+    NULL) and whether there is one.
     """
     table = VersionedTable(spark, f"{root}/table")
-    agg = pending_watch_query(login_stream(spark, source, max_files_per_trigger), pending, connections, p)
-    _run_to_end(agg, table, f"{root}/checkpoint")
-    latest = table.read_latest(LOGIN_SINCE_SCHEMA)
+    heads = connections.select(F.col("id").alias("entity_id"), name_key("name", p.ignore_case).alias("name_key"))
     base = pending.select("entity_id", "deadline", F.date_sub("deadline", p.notice_days).alias("notice_date"))
+    watch = base.join(heads, "entity_id", "inner").select("entity_id", "name_key", "notice_date")
+    watch_path = f"{root}/watch"
+    watch.write.mode("overwrite").parquet(watch_path)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = pending_watch_batch(batch, batch.sparkSession.read.parquet(watch_path), p)
+        before = [v for v, _ in table.history() if v < batch_id]
+        if before:
+            old = batch.sparkSession.read.schema(LOGIN_SINCE_SCHEMA).parquet(
+                f"{table.root}/versions/version={before[-1]}"
+            )
+            merged = (
+                old.withColumnRenamed("last_login", "__old")
+                .join(fresh, "entity_id", "full_outer")
+                .select("entity_id", F.greatest("__old", "last_login").alias("last_login"))
+            )
+        else:
+            merged = fresh
+        table.write_version(merged, batch_id, f"micro-batch {batch_id}")
+
+    q = (
+        login_stream(spark, source, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", f"{root}/checkpoint")
+        .foreachBatch(sink)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    latest = table.read_latest(LOGIN_SINCE_SCHEMA)
     out = base.join(latest, "entity_id", "left")
     return out.select(
         "entity_id", "deadline", "notice_date", "last_login", F.col("last_login").isNotNull().alias("logged_in")
