@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from dormancy.functions import ts_lit
 from dormancy.operators.activity import attach_last_activity, last_login_per_name
-from dormancy.operators.registry import exempt_entities, scope_details
+from dormancy.operators.keyed import exclude_keys, older_than, prefer_left
+from dormancy.operators.registry import entity_scope, exempt_entities, scope_details
 from dormancy.policy import Policy
 from dormancy.sources.tables import Tables
 
@@ -120,3 +121,26 @@ def expiry_candidates(classified: DataFrame, details: bool = False) -> DataFrame
 def find_candidates(t: Tables, p: Policy, last: DataFrame | None = None, details: bool = False) -> DataFrame:
     """The expiry candidates of a run, in one plan."""
     return expiry_candidates(classify(t, p, last), details)
+
+
+def unfused_candidates(t: Tables, p: Policy) -> DataFrame:
+    """The candidates computed step by step as set algebra, without the fused plan.
+
+    idle and seen from the last-login table, aged from the registration
+    time, never used = aged minus seen, flagged = idle plus never used (left
+    wins), candidates = flagged minus exempt.  Slower (the stages are separate
+    plans), but each step is a plain keyed set operation; it cross-checks
+    ``find_candidates``.
+    """
+    last = last_login_per_name(t.logins, p)
+    scope = entity_scope(t.connections, t.revisions, p)
+    act = attach_last_activity(scope, last, p)
+    seen = act.where(F.col("last_seen") < ts_lit(p.as_of))
+    idle = seen.where(F.col("last_seen") < ts_lit(p.idle_cutoff))
+    aged = older_than(scope, "created_at", p.as_of, p.grace_days)
+    never = exclude_keys(aged, seen, "entity_id")
+    idle_rows = idle.select(*SCOPE_COLUMNS, "last_seen", F.lit("idle").alias("reason"))
+    never_rows = never.select(*SCOPE_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("last_seen"),
+                              F.lit("never_used").alias("reason"))
+    flagged = prefer_left(idle_rows, never_rows, "entity_id")
+    return exclude_keys(flagged, exempt_entities(t.connections, t.metadata, p), "entity_id").select(*CANDIDATE_COLUMNS)

@@ -7,11 +7,15 @@ never compare whole rows.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dormancy.functions import ts_lit
+from dormancy.sources.store import checkpoint_root
+
 
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
@@ -63,6 +67,7 @@ def add_positions(df: DataFrame, order: Sequence[Column], name: str = "position"
     offset.  A global ``row_number()`` window would instead pull every row into
     a single partition.
     """
+    checkpoint_root(df.sparkSession)
     sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = sorted_rows.withColumn("__part", F.spark_partition_id()).withColumn(
         "__mid", F.monotonically_increasing_id()
@@ -79,3 +84,11 @@ def add_positions(df: DataFrame, order: Sequence[Column], name: str = "position"
     out = tagged.join(F.broadcast(offsets.select("__part", "__offset", "__first")), "__part")
     out = out.withColumn(name, (F.col("__offset") + F.col("__mid") - F.col("__first") + 1).cast("bigint"))
     return out.drop("__part", "__mid", "__offset", "__first")
+
+
+def older_than(df: DataFrame, col: str, as_of, days: int) -> DataFrame:
+    """Rows whose ``col`` is strictly before ``as_of`` minus ``days`` whole days.
+
+    The time of day is kept; NULL never qualifies.
+    """
+    return df.where(F.col(col) < ts_lit(as_of - timedelta(days=days)))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dormancy.functions import parse_ledger_date
+from dormancy.sources.store import read_text_or_none
+from dormancy.sources.tables import LEDGER_FILES
 
 PENDING_FILE = "expired.json"
 REMOVAL_FILE = "remove.json"
@@ -150,6 +152,25 @@ def write_ledger_documents(export_rows: DataFrame, folder: str) -> dict[str, str
     return paths
 
 
+def read_json_documents(spark: SparkSession, path: str, file_name: str) -> DataFrame:
+    """Read JSON ledger files at ``path`` (a file, folder or glob) as a documents table.
+
+    Each file is one document (``wholetext``), so a file holding a JSON map is
+    one row; ``file_name`` says which map the files are (``expired.json`` or
+    ``remove.json``).  A path matching no file gives an empty table, like a
+    missing ledger file.
+    """
+    docs = read_text_or_none(spark, path)
+    if docs is None:
+        return spark.createDataFrame([], LEDGER_FILES)
+    return docs.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
+        F.lit(file_name).alias("file_name"),
+        F.col("value").alias("content"),
+    )
+
+
 def read_ledger_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read documents written by ``write_ledger_documents`` as a documents table."""
     out = None

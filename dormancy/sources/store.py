@@ -68,6 +68,16 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType |
         raise
 
 
+def read_text_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read whole text files (one row per file), or None when nothing matches."""
+    try:
+        return spark.read.text(path, wholetext=True)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return None
+        raise
+
+
 class RunStore:
     """Committed snapshots of daily runs under one root folder.
 

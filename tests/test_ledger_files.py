@@ -1,10 +1,17 @@
 """Ledger documents: import of earlier runs' JSON files, and the export round trip."""
 
+import json
+import os
 import tempfile
 from datetime import date, datetime
 
 from dormancy.operators.ledger import ledger_export_rows, ledger_state
-from dormancy.sources.ledger_files import import_ledger_files, read_ledger_documents, write_ledger_documents
+from dormancy.sources.ledger_files import (
+    import_ledger_files,
+    read_json_documents,
+    read_ledger_documents,
+    write_ledger_documents,
+)
 from dormancy.sources.tables import LEDGER_FILES
 
 WRITTEN = datetime(2024, 6, 30, 3, 0, 0)
@@ -78,10 +85,18 @@ def test_export_round_trip(spark):
 
 
 def test_export_of_an_empty_ledger_writes_two_empty_maps(spark):
-    import json
-
     ledger = spark.createDataFrame([], "entity_id bigint, status string, deadline date")
     folder = tempfile.mkdtemp(prefix="dormancy-export-")
     write_ledger_documents(ledger_export_rows(ledger), folder)
     texts = [r["content"] for r in read_ledger_documents(spark, folder).collect()]
     assert [json.loads(t) for t in texts] == [{}, {}]
+
+
+def test_ledger_files_on_disk(spark):
+    folder = tempfile.mkdtemp(prefix="dormancy-files-")
+    with open(os.path.join(folder, "expired.json"), "w") as f:
+        f.write('{"7":"15-07-2024","8":"16-07-2024"}')
+    rows, bad = import_ledger_files(read_json_documents(spark, os.path.join(folder, "expired.json"), "expired.json"))
+    assert sorted((r["entity_id"], r["deadline"]) for r in rows.collect()) == [(7, date(2024, 7, 15)), (8, date(2024, 7, 16))]
+    missing = read_json_documents(spark, os.path.join(folder, "remove.json"), "remove.json")
+    assert missing.count() == 0

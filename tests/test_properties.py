@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dormancy.operators.candidates import classify, expiry_candidates
+from dormancy.operators.candidates import classify, expiry_candidates, unfused_candidates
 from dormancy.operators.contacts import technical_contacts
 from dormancy.operators.ledger import advance_ledger, ledger_state, next_ledger
 from dormancy.policy import Policy
@@ -53,3 +53,10 @@ def test_rerunning_with_the_next_ledger_opens_nothing_and_keeps_removables(table
     removable_before = {r[0] for r in prior.where("status = 'removable'").select("entity_id").collect()}
     removable_after = {r[0] for r in nxt.where("status = 'removable'").select("entity_id").collect()}
     assert removable_before <= removable_after
+
+
+@pytest.mark.parametrize("mode", [{}, {"compat": True}, {"ignore_case": False}, {"state": "prodaccepted"}])
+def test_fused_plan_equals_set_algebra(spark, data_dir, mode):
+    t = load_tables(spark, os.path.join(data_dir, "sf0.01"))
+    p = P.with_(**mode)
+    assert ids(expiry_candidates(classify(t, p))) == ids(unfused_candidates(t, p))
