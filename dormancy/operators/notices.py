@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dormancy.functions import ledger_date_text
@@ -57,8 +57,11 @@ def render_notices(opened: DataFrame, contacts: DataFrame, p: Policy) -> DataFra
         F.lit(p.notice_days),
         F.coalesce(ledger_date_text("deadline"), F.lit("")),
     )
-    return rows.select("entity_id", F.lit(p.subject).alias("subject"), body.alias("body"), "deadline",
-                       "email", "given_name", "surname")
+    extra = ["run_date"] if "run_date" in rows.columns else []
+    return rows.select(
+        *extra, "entity_id", F.lit(p.subject).alias("subject"), body.alias("body"), "deadline",
+        "email", "given_name", "surname",
+    )
 
 
 def route_notices(rendered: DataFrame, p: Policy) -> DataFrame:
@@ -82,12 +85,21 @@ def route_notices(rendered: DataFrame, p: Policy) -> DataFrame:
     )
 
 
-def notice_id(entity_id: str, run_date: date):
+def notice_id(entity_id: str, run_date: date | Column):
     """Stable id of the notice for an entity on a run date."""
-    return F.sha2(F.concat_ws("|", F.col(entity_id).cast("string"), F.lit(run_date.isoformat())), 256)
+    day = F.lit(run_date.isoformat()) if isinstance(run_date, date) else run_date.cast("string")
+    return F.sha2(F.concat_ws("|", F.col(entity_id).cast("string"), day), 256)
 
 
 def build_outbox(opened: DataFrame, contacts: DataFrame, p: Policy) -> DataFrame:
-    """One complete message row per opened entity."""
+    """One complete message row per opened entity.
+
+    When ``opened`` carries a ``run_date`` column (several run days at
+    once), ids follow each row's day and the column is kept first.
+    """
     routed = route_notices(render_notices(opened, contacts, p), p)
+    if "run_date" in routed.columns:
+        return routed.withColumn("notice_id", notice_id("entity_id", F.col("run_date"))).select(
+            "run_date", *OUTBOX_COLUMNS
+        )
     return routed.withColumn("notice_id", notice_id("entity_id", p.today)).select(*OUTBOX_COLUMNS)

@@ -25,8 +25,9 @@ from dormancy.operators import contacts as con
 from dormancy.operators import ledger as led
 from dormancy.operators import notices as note
 from dormancy.operators import registry as reg
+from dormancy.plans.backfill import vectorised_backfill
 from dormancy.plans.incremental import LastActivityTable
-from dormancy.plans.run import ExpiryRun, RunSets, backfill, run_expiry, run_sets, stage_counts as count_stages
+from dormancy.plans.run import ExpiryRun, RunSets, run_expiry, run_sets, stage_counts as count_stages
 from dormancy.policy import Policy
 from dormancy.sources.ingest import ingest_login_log, ingest_registry
 from dormancy.sources.ledger_files import import_ledger_files, write_ledger_documents
@@ -410,7 +411,8 @@ def expiry_run_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def expiry_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return backfill(_store(spark, "expiry_backfill"), _t(spark, sf_dir), STANDARD, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    store = _store(spark, "expiry_backfill")
+    return vectorised_backfill(store, _t(spark, sf_dir), STANDARD, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
 
 
 # Ingest and streams -----------------------------------------------------

@@ -2,8 +2,12 @@
 
 Layout under a store root (a folder on shared storage)::
 
-    attempts/run_date=<d>/attempt=<id>/<table>/   data written by one attempt
-    commits/                                     one row per committed attempt
+    <table>/run_date=<d>/attempt=<id>/   data of one table written by one attempt
+    commits/                             one row per committed attempt
+
+A table may have sub-folders below the attempt (``audit/.../stage=<s>``).
+The layout is that of a table partitioned by ``run_date`` and ``attempt``,
+so a job covering many days can write each table in one partitioned write.
 
 An attempt writes all its tables first; a single append to ``commits`` then
 makes them visible together.  An attempt that stops before its commit row is
@@ -91,8 +95,13 @@ class RunStore:
         self.root = root.rstrip("/")
         self._known: dict[str, dict[date, str]] | None = None
 
+    def table_root(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
     def attempt_path(self, run_date: date, attempt: str, table: str) -> str:
-        return f"{self.root}/attempts/run_date={run_date.isoformat()}/attempt={attempt}/{table}"
+        head, _, rest = table.partition("/")
+        path = f"{self.root}/{head}/run_date={run_date.isoformat()}/attempt={attempt}"
+        return f"{path}/{rest}" if rest else path
 
     def new_attempt(self) -> str:
         return datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -105,12 +114,18 @@ class RunStore:
 
     def commit(self, run_date: date, attempt: str, kind: str = "run") -> None:
         """Make every table of the attempt visible at once."""
-        row = [(run_date, attempt, datetime.now(), kind)]
-        self.spark.createDataFrame(row, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
+        self.commit_days([run_date], attempt, kind)
+
+    def commit_days(self, run_dates: list[date], attempt: str, kind: str = "run") -> None:
+        """Commit one attempt for several run dates with a single append."""
+        now = datetime.now()
+        rows = [(d, attempt, now, kind) for d in run_dates]
+        self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/commits"
         )
         if self._known is not None:
-            self._known.setdefault(kind, {})[run_date] = attempt
+            for d in run_dates:
+                self._known.setdefault(kind, {})[d] = attempt
 
     def commits(self) -> DataFrame | None:
         return read_parquet_or_none(self.spark, f"{self.root}/commits", COMMITS_SCHEMA)

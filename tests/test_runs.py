@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from registry_builder import Entity, Registry
 
+from dormancy.plans.backfill import vectorised_backfill
 from dormancy.plans.run import ExpiryRun, backfill, committed_outbox, run_expiry
 from dormancy.policy import Policy
 from dormancy.sources.store import RunStore, new_store_root
@@ -93,3 +94,30 @@ def test_backfill_carries_the_ledger_and_resumes(spark):
     assert rows[(1, 2)] == "open" and rows[(3, 2)] == "carry" and rows[(4, 2)] == "release"
     again = backfill(s, t, P, date(2024, 7, 1), date(2024, 7, 4))
     assert sorted(again.collect()) == sorted(first.collect())
+
+
+def test_one_pass_backfill_equals_day_by_day(spark):
+    e2 = Entity(2, logins=[(datetime(2023, 6, 1), None), (datetime(2024, 7, 3), None)])
+    e3 = Entity(3, ledger=[("pending", date(2024, 7, 2))])
+    e4 = Entity(4, logins=[], ledger=[("removable", None)])
+    e5 = Entity(5, logins=[(datetime(2024, 6, 30), None)], ledger=[("pending", date(2024, 7, 9))])
+    t = Registry([Entity(1), e2, e3, e4, e5]).tables(spark)
+    for p, first, last in ((P, date(2024, 7, 1), date(2024, 7, 16)), (P.with_(compat=True), date(2024, 7, 1), date(2024, 7, 3))):
+        s1, s2 = store(spark), store(spark)
+        a = sorted(backfill(s1, t, p, first, last).collect())
+        b = sorted(vectorised_backfill(s2, t, p, first, last).collect())
+        assert a == b
+        for d in {first, min(date(2024, 7, 15), last), last}:
+            for table in ("outbox", "ledger", "stage_counts", "audit"):
+                assert sorted(s1.read_committed(d, table).collect()) == sorted(s2.read_committed(d, table).collect())
+
+
+def test_one_pass_backfill_resumes_after_committed_days(spark):
+    t = Registry([Entity(1)]).tables(spark)
+    s = store(spark)
+    run_expiry(s, t, day(1))
+    run_expiry(s, t, day(2))
+    rows = vectorised_backfill(s, t, P, date(2024, 7, 1), date(2024, 7, 16)).collect()
+    got = {(r["run_date"].day, r["action"]) for r in rows}
+    assert {(1, "open"), (2, "carry"), (14, "carry"), (15, "promote"), (16, "stay")} <= got
+    assert committed_outbox(s, date(2024, 7, 3)).count() == 0
