@@ -1,8 +1,7 @@
 """Keyed set operations on DataFrames that are unique on a key.
 
-These replace the original job's PHP array arithmetic (difference on keys,
-left-wins union, id lists) with semi and anti joins, which never fan out and
-never compare whole rows.
+Differences on keys, left-wins unions and id lists are semi and anti
+joins: they never fan out and never compare whole rows.
 """
 
 from __future__ import annotations

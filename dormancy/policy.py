@@ -20,9 +20,9 @@ class Policy:
 
     ``ignore_case`` compares types, states, attribute keys, contact types and
     service names after ``lower()``; every other character (spaces, accents)
-    stays significant.  ``compat`` reproduces the original job's literal
-    behaviour: logins at or after ``as_of`` count, promotion happens only on a
-    deadline equal to the run day and regardless of new logins.
+    stays significant.  ``compat`` selects the legacy rules:
+    logins at or after ``as_of`` count, promotion happens only on a deadline
+    equal to the run day and regardless of new logins.
     """
 
     as_of: datetime
