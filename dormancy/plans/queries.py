@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -323,11 +324,15 @@ def ledger_transition_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def next_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The next ledger, written as a snapshot, read back and checked by row count."""
-    ledger = led.next_ledger(_labelled(_t(spark, sf_dir)))
-    path = f"{new_store_root(spark, 'next_ledger')}/ledger"
-    ledger.write.mode("overwrite").parquet(path)
+    ledger = led.next_ledger(_labelled(_t(spark, sf_dir))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        expected = ledger.count()
+        path = f"{new_store_root(spark, 'next_ledger')}/ledger"
+        ledger.write.mode("overwrite").parquet(path)
+    finally:
+        ledger.unpersist()
     stored = spark.read.parquet(path)
-    expected, got = ledger.count(), stored.count()
+    got = stored.count()
     if expected != got:
         raise RuntimeError(f"ledger snapshot at {path} holds {got} rows, expected {expected}")
     return stored
@@ -335,8 +340,11 @@ def next_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ledger_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = led.ledger_export_rows(led.next_ledger(_labelled(_t(spark, sf_dir))))
-    write_ledger_documents(rows, f"{new_store_root(spark, 'ledger_export')}/{RUN_AS_OF.date().isoformat()}")
-    return rows
+    folder = f"{new_store_root(spark, 'ledger_export')}/{RUN_AS_OF.date().isoformat()}"
+    rows.write.mode("overwrite").parquet(f"{folder}/rows")
+    stored = spark.read.parquet(f"{folder}/rows")
+    write_ledger_documents(stored, folder)
+    return stored
 
 
 def ledger_import(spark: SparkSession, sf_dir: str) -> DataFrame:
