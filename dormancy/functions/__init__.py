@@ -1,6 +1,8 @@
 """Column helpers shared by the operators: literals, case folding, value tests, dates."""
 
 from dormancy.functions.columns import (
+    cutoff,
+    deadline,
     date_lit,
     fold,
     folded_eq,
@@ -14,6 +16,8 @@ from dormancy.functions.columns import (
 )
 
 __all__ = [
+    "cutoff",
+    "deadline",
     "date_lit",
     "fold",
     "folded_eq",

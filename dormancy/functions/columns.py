@@ -6,7 +6,7 @@ whole-stage code generation and constant folding.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Iterable
 
 from pyspark.sql import Column
@@ -62,6 +62,16 @@ def is_filled(col: Column | str) -> Column:
     return F.coalesce(c != F.lit(""), F.lit(False))
 
 
+def cutoff(as_of: datetime, days: int) -> Column:
+    """``as_of`` minus whole days, keeping the time of day, as a literal."""
+    return ts_lit(as_of - timedelta(days=days))
+
+
+def deadline(as_of: datetime, days: int) -> Column:
+    """The calendar day ``days`` after the day of ``as_of``, as a literal."""
+    return date_lit(as_of.date() + timedelta(days=days))
+
+
 # Text form of a ledger deadline: two-digit day, two-digit month, four-digit year.
 LEDGER_DATE_PATTERN = "dd-MM-yyyy"
 LEDGER_DATE_REGEX = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"

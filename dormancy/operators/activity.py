@@ -204,3 +204,28 @@ def upcoming_idle(scope_activity: DataFrame, p: Policy, days: int) -> DataFrame:
     rows = scope_activity.where((F.col("last_seen") >= start) & (F.col("last_seen") < end))
     idle_on = F.date_add(F.to_date(F.col("last_seen")), p.idle_days + 1)
     return rows.select("entity_id", "current_rev", "name", "last_seen", idle_on.alias("idle_on"))
+
+
+def provider_usage(logins: DataFrame, p: Policy) -> DataFrame:
+    """Logins per service name and identity provider within the idle window.
+
+    Counts logins from the idle cutoff up to ``as_of``: how many, by how many
+    distinct users, and the latest.  ``providers`` is the number of identity
+    providers the service saw in the window, so services reachable through
+    a single provider stand out.
+    """
+    rows = logins.where(
+        F.col("spentityid").isNotNull()
+        & (F.col("loginstamp") >= ts_lit(p.idle_cutoff))
+        & (F.col("loginstamp") < ts_lit(p.as_of))
+    )
+    per_pair = rows.groupBy(
+        name_key("spentityid", p.ignore_case).alias("name_key"),
+        name_key("idpentityid", p.ignore_case).alias("idp_key"),
+    ).agg(
+        F.count(F.lit(1)).alias("logins"),
+        F.countDistinct("userid").alias("users"),
+        F.max("loginstamp").alias("last_seen"),
+    )
+    providers = per_pair.groupBy("name_key").agg(F.count(F.lit(1)).alias("providers"))
+    return per_pair.join(providers, "name_key")

@@ -99,6 +99,16 @@ def current_attributes(metadata: DataFrame, connections: DataFrame) -> DataFrame
     return metadata.join(heads, ["eid", "revision_id"], "left_semi").select(*metadata.columns)
 
 
+def having_attribute(df: DataFrame, metadata: DataFrame, key: str, p: Policy, id_col: str = "eid") -> DataFrame:
+    """Rows of ``df`` whose entity has a non-NULL ``key`` attribute in any revision.
+
+    A semi join on the entity id: repeated attribute rows or several
+    revisions never multiply the rows of ``df``.
+    """
+    rows = metadata.where(folded_eq("key", key, p.ignore_case) & has_value("value"))
+    return df.join(rows.select(F.col("eid").alias(id_col)), id_col, "left_semi")
+
+
 def gadget_url_entities(metadata: DataFrame, p: Policy) -> DataFrame:
     """Entities with a non-NULL gadget URL attribute in any revision (empty counts)."""
     rows = metadata.where(folded_eq("key", p.marker_key, p.ignore_case) & has_value("value"))
@@ -116,7 +126,7 @@ def exempt_entities(connections: DataFrame, metadata: DataFrame, p: Policy) -> D
     blank = metadata.where(folded_eq("key", p.blank_key, p.ignore_case) & (F.col("value") == F.lit("")))
     heads = connections.select(F.col("id").alias("eid"), F.col("revision_nr").alias("revision_id"))
     out = heads.join(blank.select("eid", "revision_id"), ["eid", "revision_id"], "left_semi")
-    out = out.join(gadget_url_entities(metadata, p), "eid", "left_semi")
+    out = having_attribute(out, metadata, p.marker_key, p)
     return out.select(F.col("eid").alias("entity_id"), F.col("revision_id").alias("current_rev"))
 
 

@@ -473,3 +473,8 @@ def unmatched_login_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shared_registry_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Registry names held by several entities, which then share their logins."""
     return reg.shared_names(_t(spark, sf_dir).connections, STANDARD)
+
+
+def idp_usage_per_service(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Logins, users and providers per service and identity provider in the idle window."""
+    return act.provider_usage(_t(spark, sf_dir).logins, STANDARD)
