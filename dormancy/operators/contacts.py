@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dormancy.functions import folded_eq, is_filled
+from dormancy.functions import folded_eq, folded_in, is_filled
 from dormancy.operators.keyed import add_positions, first_per_key
 from dormancy.operators.registry import current_attributes, current_revisions, select_attributes
 from dormancy.policy import CONTACT_FIELDS, Policy
@@ -58,10 +58,10 @@ def _tag_contact_rows(attrs: DataFrame, p: Policy) -> DataFrame:
     )
 
 
-def _spread_fields(tagged: DataFrame, outs: dict[str, str]) -> DataFrame:
+def _spread_fields(tagged: DataFrame, outs: dict[str, str], carry: list[str] | None = None) -> DataFrame:
     """One column per field, holding the row's value when the row is that field."""
     cols = [F.when(F.col("field") == F.lit(f), F.col("value")).alias(f"__{out}") for f, out in outs.items()]
-    return tagged.select("entity_id", "slot", "created", *cols)
+    return tagged.select("entity_id", *(carry or []), "slot", "created", *cols)
 
 
 def pivot_contact_slots(attrs: DataFrame, p: Policy) -> DataFrame:
@@ -103,38 +103,50 @@ def candidate_attributes(metadata: DataFrame, candidates: DataFrame) -> DataFram
     return metadata.join(keys, ["eid", "revision_id"], "left_semi").select(*metadata.columns)
 
 
-def _display_rows(attrs: DataFrame, p: Policy) -> DataFrame:
-    """``name:en`` rows shaped like tagged contact rows, in pseudo-slot -1."""
-    rows = attrs.where(folded_eq("key", p.display_key, p.ignore_case))
+def _tag_rows(attrs: DataFrame, p: Policy, carry: list[str]) -> DataFrame:
+    """Contact-field and display-name rows in one filter, tagged with slot and field.
+
+    The display name goes to pseudo-slot -1 with field ``display``.
+    """
+    rows = attrs.where(folded_in("key", p.contact_keys() + [p.display_key], p.ignore_case))
+    is_display = folded_eq("key", p.display_key, p.ignore_case)
+    part = F.split(F.col("key"), ":")
+    field = F.when(is_display, F.lit("display"))
+    for f in CONTACT_FIELDS:
+        field = field.when(folded_eq(part.getItem(2), f, p.ignore_case), F.lit(f))
+    slot = F.when(is_display, F.lit(-1)).otherwise(F.expr("try_cast(split_part(key, ':', 2) AS INT)"))
     return rows.select(
-        F.col("eid").alias("entity_id"), F.lit(-1).alias("slot"), F.lit("display").alias("field"), "value", "created"
+        F.col("eid").alias("entity_id"), *carry, slot.alias("slot"), field.alias("field"), "value", "created"
     )
 
 
-def resolve_contacts(attrs: DataFrame, p: Policy) -> DataFrame:
+def resolve_contacts(attrs: DataFrame, p: Policy, carry: list[str] | None = None) -> DataFrame:
     """First qualifying contact and display name per entity, in two aggregates.
 
     Contact rows and display-name rows are pivoted together per entity and
     slot (the display name in slot -1); one more aggregate per entity then
-    takes the lowest qualifying slot whole, and the display name.  Entities
-    without a qualifying slot are dropped.
+    takes the lowest qualifying slot whole, and the display name.  ``carry``
+    names columns that depend on the entity only (its revision details);
+    they ride along as grouping keys, which saves a join afterwards.
+    Entities without a qualifying slot are dropped.
     """
+    carry = list(carry or [])
     outs = dict(FIELD_COLUMNS, display="display_name")
-    tagged = _spread_fields(_tag_contact_rows(attrs, p).unionByName(_display_rows(attrs, p)), outs)
+    tagged = _spread_fields(_tag_rows(attrs, p, carry), outs, carry)
     aggs = [_agg_joined(f"__{out}").alias(out) for out in outs.values()]
-    pivot = tagged.groupBy("entity_id", "slot").agg(*aggs, F.max("created").alias("last_updated"))
+    pivot = tagged.groupBy("entity_id", *carry, "slot").agg(*aggs, F.max("created").alias("last_updated"))
     valid = (
         (F.col("slot") >= 0)
         & folded_eq("contact_type", p.contact_type, p.ignore_case)
         & is_filled("email")
     )
     payload = [c for c in SLOT_COLUMNS if c != "entity_id"]
-    per_entity = pivot.groupBy("entity_id").agg(
+    per_entity = pivot.groupBy("entity_id", *carry).agg(
         F.min(F.when(valid, F.struct(*payload))).alias("__c"),
         F.max(F.when(F.col("slot") == -1, F.col("display_name"))).alias("display_name"),
     )
     return per_entity.where(F.col("__c").isNotNull()).select(
-        "entity_id", *[F.col(f"__c.{c}").alias(c) for c in payload], "display_name"
+        "entity_id", *carry, *[F.col(f"__c.{c}").alias(c) for c in payload], "display_name"
     )
 
 
@@ -145,18 +157,21 @@ def technical_contacts(
 
     Candidates without a qualifying contact are absent.  ``entity_name`` is
     the current revision's name, which may differ from the registry name.
-    When the candidates already carry their revision's name, type and state
-    the registry is not joined again.
+    The attribute rows are joined to the candidates on entity and current
+    revision (unique on the candidate side, so rows are never multiplied),
+    which both restricts them before the pivot and brings the revision
+    details along.
     """
-    attrs = candidate_attributes(metadata, candidates)
-    found = resolve_contacts(attrs, p)
-    if {"entity_name", "type", "state"} <= set(candidates.columns):
-        cur = candidates.select("entity_id", "current_rev", "state", "type", "entity_name")
-    else:
-        cur = current_revisions(connections, revisions).join(candidates.select("entity_id"), "entity_id", "left_semi")
-        cur = cur.select("entity_id", "current_rev", "state", "type", "entity_name")
-    out = found.join(cur, "entity_id", "inner")
-    return out.withColumnRenamed("current_rev", "rev").select(*CONTACT_COLUMNS)
+    details = ["entity_name", "type", "state"]
+    if not set(details) <= set(candidates.columns):
+        cur = current_revisions(connections, revisions).select("entity_id", *details)
+        candidates = candidates.select("entity_id", "current_rev").join(cur, "entity_id", "inner")
+    keys = candidates.select(
+        F.col("entity_id").alias("eid"), F.col("current_rev").alias("revision_id"), *details
+    )
+    attrs = metadata.join(keys, ["eid", "revision_id"], "inner")
+    found = resolve_contacts(attrs, p, carry=["revision_id", *details])
+    return found.withColumnRenamed("revision_id", "rev").select(*CONTACT_COLUMNS)
 
 
 def per_slot_contacts(candidates: DataFrame, metadata: DataFrame, p: Policy) -> DataFrame:
