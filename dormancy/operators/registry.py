@@ -120,14 +120,25 @@ def exempt_entities(connections: DataFrame, metadata: DataFrame, p: Policy) -> D
 
     Exempt means a gadget URL in any revision, and an ACS location attribute
     of the current revision whose value is exactly ``''``.  A missing or NULL
-    ACS row, or a blank one in another revision only, does not exempt.  Both
-    tests are semi joins, so repeated attribute rows never fan out.
+    ACS row, or a blank one in another revision only, does not exempt.
+
+    The attribute table is scanned once: only gadget and blank-ACS rows pass
+    the filter, they are joined to the head pointer (one row per entity, so
+    nothing multiplies), and one aggregate per entity decides.
     """
-    blank = metadata.where(folded_eq("key", p.blank_key, p.ignore_case) & (F.col("value") == F.lit("")))
-    heads = connections.select(F.col("id").alias("eid"), F.col("revision_nr").alias("revision_id"))
-    out = heads.join(blank.select("eid", "revision_id"), ["eid", "revision_id"], "left_semi")
-    out = having_attribute(out, metadata, p.marker_key, p)
-    return out.select(F.col("eid").alias("entity_id"), F.col("revision_id").alias("current_rev"))
+    gadget = folded_eq("key", p.marker_key, p.ignore_case) & has_value("value")
+    blank = folded_eq("key", p.blank_key, p.ignore_case) & (F.col("value") == F.lit(""))
+    rows = metadata.where(gadget | blank).select(
+        "eid", "revision_id", gadget.alias("__gadget"), blank.alias("__blank")
+    )
+    heads = connections.select(F.col("id").alias("eid"), F.col("revision_nr").alias("current_rev"))
+    tagged = rows.join(heads, "eid", "inner")
+    per = tagged.groupBy("eid", "current_rev").agg(
+        F.max("__gadget").alias("__has_gadget"),
+        F.max(F.col("__blank") & (F.col("revision_id") == F.col("current_rev"))).alias("__blank_now"),
+    )
+    out = per.where(F.col("__has_gadget") & F.col("__blank_now"))
+    return out.select(F.col("eid").alias("entity_id"), "current_rev")
 
 
 def duplicate_attribute_keys(metadata: DataFrame) -> DataFrame:

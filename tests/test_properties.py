@@ -8,6 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dormancy.functions import folded_eq
+from dormancy.operators.registry import exempt_entities, having_attribute
 from dormancy.operators.candidates import classify, expiry_candidates, unfused_candidates
 from dormancy.operators.contacts import technical_contacts
 from dormancy.operators.ledger import advance_ledger, ledger_state, next_ledger
@@ -60,3 +62,13 @@ def test_fused_plan_equals_set_algebra(spark, data_dir, mode):
     t = load_tables(spark, os.path.join(data_dir, "sf0.01"))
     p = P.with_(**mode)
     assert ids(expiry_candidates(classify(t, p))) == ids(unfused_candidates(t, p))
+
+
+def test_single_scan_exemption_equals_semi_join_composition(spark, data_dir):
+    t = load_tables(spark, os.path.join(data_dir, "odd"))
+    for p in (P, P.with_(ignore_case=False)):
+        heads = t.connections.select(F.col("id").alias("eid"), F.col("revision_nr").alias("revision_id"))
+        blank = t.metadata.where(folded_eq("key", p.blank_key, p.ignore_case) & (F.col("value") == ""))
+        current_blank = heads.join(blank.select("eid", "revision_id"), ["eid", "revision_id"], "left_semi")
+        composed = having_attribute(current_blank, t.metadata, p.marker_key, p)
+        assert ids(composed) == ids(exempt_entities(t.connections, t.metadata, p))
