@@ -93,46 +93,56 @@ def _opened_with_contacts(t: Tables, p: Policy = STANDARD) -> tuple[DataFrame, D
 
 
 def current_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each registry entity joined to the revision its pointer names (lowest row id among repeats)."""
     t = _t(spark, sf_dir)
     return reg.current_revisions(t.connections, t.revisions)
 
 
 def entity_scope(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Entities whose current revision is a test-state service provider."""
     t = _t(spark, sf_dir)
     return reg.entity_scope(t.connections, t.revisions, STANDARD)
 
 
 def scope_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every revision row of the wanted type and state, whatever the pointer says."""
     return reg.scope_revisions(_t(spark, sf_dir).revisions, STANDARD)
 
 
 def created_before_cutoff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Entities registered more than 60 days before the run, of any type and state."""
     return reg.created_before(_t(spark, sf_dir).connections, STANDARD, days=60)
 
 
 def gadget_url_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Entities with a gadget URL attribute in any revision; an empty URL counts."""
     return reg.gadget_url_entities(_t(spark, sf_dir).metadata, STANDARD)
 
 
 def exempt_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Entities spared as OAuth clients: a gadget URL and a blank current ACS location."""
     t = _t(spark, sf_dir)
     return reg.exempt_entities(t.connections, t.metadata, STANDARD)
 
 
 def duplicate_metadata_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Attribute keys repeated within one entity revision, which make pivoted fields ambiguous."""
     return reg.duplicate_attribute_keys(_t(spark, sf_dir).metadata)
 
 
 def current_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Attribute rows of each entity's current revision."""
     t = _t(spark, sf_dir)
     return reg.current_attributes(t.metadata, t.connections)
 
 
 def select_metadata_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Attribute rows of the contact keys of slots 0 to 2, any revision."""
     return reg.select_attributes(_t(spark, sf_dir).metadata, STANDARD.contact_keys(), STANDARD.ignore_case)
 
 
 def metadata_value_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The NULL-aware value tests (has value, blank, filled) for every attribute row."""
     return reg.attribute_value_tests(_t(spark, sf_dir).metadata)
 
 
@@ -140,38 +150,46 @@ def metadata_value_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def last_login_per_name(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Latest login and login count per service name, before the run time."""
     return act.last_login_per_name(_t(spark, sf_dir).logins, STANDARD)
 
 
 def last_login_per_name_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Latest login and count per service name with no upper bound on the stamp."""
     return act.last_login_per_name(_t(spark, sf_dir).logins, COMPAT)
 
 
 def inactive_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Service names whose latest login is older than the idle cut-off."""
     return act.inactive_names(act.last_login_per_name(_t(spark, sf_dir).logins, STANDARD), STANDARD)
 
 
 def future_logins(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Logins stamped at or after the run time, per service name; the run ignores them."""
     return act.future_logins(_t(spark, sf_dir).logins, STANDARD)
 
 
 def entity_last_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each in-scope entity with the last login under its registry name."""
     return cand.entity_last_activity(_t(spark, sf_dir), STANDARD)
 
 
 def renamed_entity_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Logins recorded under an entity's earlier names, which never count for it."""
     t = _t(spark, sf_dir)
     last = act.last_login_per_name(t.logins, STANDARD)
     return act.renamed_entity_activity(cand.scope_activity(t, STANDARD, last), t.revisions, last, STANDARD)
 
 
 def pending_login_since_notice(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each warned, pending entity: its latest login since the notice went out."""
     t = _t(spark, sf_dir)
     pending = led.ledger_state(t.ledger).where((F.col("status") == "pending") & F.col("deadline").isNotNull())
     return act.logins_since_notice(pending, t.connections, t.logins, STANDARD)
 
 
 def last_activity_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A stored last-login table brought up to date with one month of logins, applied once."""
     t = _t(spark, sf_dir)
     table = LastActivityTable(spark, new_store_root(spark, "last_activity"))
     stored = act.last_login_per_name(t.logins, STANDARD.with_(as_of=MERGE_STORED_AS_OF))
@@ -185,42 +203,52 @@ def last_activity_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def idle_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """In-scope entities whose last login is more than 180 days old."""
     return cand.idle_entities(_classified(spark, sf_dir))
 
 
 def seen_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """In-scope entities with at least one login before the run."""
     return cand.seen_entities(_classified(spark, sf_dir))
 
 
 def aged_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """In-scope entities registered more than 60 days before the run."""
     return cand.aged_entities(_classified(spark, sf_dir))
 
 
 def never_used_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Aged in-scope entities without any login before the run."""
     return cand.never_used_entities(_classified(spark, sf_dir))
 
 
 def flagged_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Idle and never-used entities with their reason, before exemptions."""
     return cand.flagged_entities(_classified(spark, sf_dir))
 
 
 def expiry_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The entities to warn or remove: flagged and not exempt."""
     return _candidates(_t(spark, sf_dir))
 
 
 def expiry_candidates_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Candidates under the legacy rules, where logins after the run time count."""
     return _candidates(_t(spark, sf_dir), COMPAT)
 
 
 def expiry_candidates_case_sensitive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Candidates with every string comparison exact, for clean data."""
     return _candidates(_t(spark, sf_dir), CASE_SENSITIVE)
 
 
 def expiry_candidates_prod(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Candidates among production-state service providers."""
     return _candidates(_t(spark, sf_dir), PRODUCTION)
 
 
 def candidate_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The candidates' ids, as a table that restricts later steps."""
     return _candidates(_t(spark, sf_dir)).select("entity_id")
 
 
@@ -229,10 +257,12 @@ def _run_sets(spark: SparkSession, sf_dir: str) -> RunSets:
 
 
 def audit_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stage's entity ids of one run, for inspection."""
     return _run_sets(spark, sf_dir).stage_rows()
 
 
 def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows per stage of one run, for monitoring; empty stages count 0."""
     return count_stages(_run_sets(spark, sf_dir).stage_rows())
 
 
@@ -240,42 +270,51 @@ def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def candidate_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current-revision attribute rows of the candidates only."""
     t = _t(spark, sf_dir)
     return con.candidate_attributes(t.metadata, _candidates(t))
 
 
 def contact_slot_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each entity's current contact attributes as one wide row per slot."""
     t = _t(spark, sf_dir)
     return con.current_contact_slots(t.connections, t.metadata, STANDARD)
 
 
 def valid_contact_slots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Contact slots of technical type with a non-empty e-mail address."""
     t = _t(spark, sf_dir)
     return con.valid_contact_slots(con.current_contact_slots(t.connections, t.metadata, STANDARD), STANDARD)
 
 
 def first_valid_contact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One contact per entity, taken whole from its lowest qualifying slot."""
     return con.first_valid_contact(valid_contact_slots(spark, sf_dir))
 
 
 def per_slot_contacts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct qualifying contacts of every slot, for the candidates."""
     t = _t(spark, sf_dir)
     return con.per_slot_contacts(_candidates(t), t.metadata, STANDARD)
 
 
 def technical_contacts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The technical contact of each candidate, with the details a notice shows."""
     return _contacts(_t(spark, sf_dir))
 
 
 def contact_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The contact fields a notice needs."""
     return con.project_contact(_contacts(_t(spark, sf_dir)))
 
 
 def contact_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Candidate contacts numbered in report order: type, state, display name."""
     return con.contact_report(_contacts(_t(spark, sf_dir)))
 
 
 def contactless_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Candidates no notice can reach, with their number of contact slots."""
     t = _t(spark, sf_dir)
     cands = cand.find_candidates(t, STANDARD, details=True)
     contacts = con.technical_contacts(cands, t.connections, t.revisions, t.metadata, STANDARD)
@@ -286,39 +325,48 @@ def contactless_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ledger_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored ledger reduced to one state per entity; removable wins."""
     return led.ledger_state(_t(spark, sf_dir).ledger)
 
 
 def unnotified_contacts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Candidate contacts whose entity is not in the ledger yet."""
     t = _t(spark, sf_dir)
     return led.not_yet_notified(_contacts(t), led.ledger_state(t.ledger))
 
 
 def advance_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One run's ledger transitions, each entity labelled open, carry, promote, release or stay."""
     return _labelled(_t(spark, sf_dir))
 
 
 def advance_ledger_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ledger transitions under the legacy rules (promotion only on the deadline day)."""
     return _labelled(_t(spark, sf_dir), COMPAT)
 
 
 def open_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Entities warned for the first time, with their new deadline."""
     return led.opened(_labelled(_t(spark, sf_dir)))
 
 
 def carry_pending(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pending entities still listed and not yet due; they keep their deadline."""
     return led.carried(_labelled(_t(spark, sf_dir)))
 
 
 def release_pending(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pending entities no longer listed, which leave the ledger."""
     return led.released(_labelled(_t(spark, sf_dir)))
 
 
 def promote_due(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pending entities still listed whose deadline has come; they become removable."""
     return led.promoted(_labelled(_t(spark, sf_dir)))
 
 
 def ledger_transition_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many entities took each transition in the run."""
     return led.transition_counts(_labelled(_t(spark, sf_dir)))
 
 
@@ -339,6 +387,7 @@ def next_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ledger_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The next ledger in its JSON document form, written as two maps."""
     rows = led.ledger_export_rows(led.next_ledger(_labelled(_t(spark, sf_dir))))
     folder = f"{new_store_root(spark, 'ledger_export')}/{RUN_AS_OF.date().isoformat()}"
     rows.write.mode("overwrite").parquet(f"{folder}/rows")
@@ -348,6 +397,7 @@ def ledger_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ledger_import(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ledger rows read from earlier runs' JSON documents; unreadable parts quarantined."""
     docs = scan_table(spark, sf_dir, "ledger_files")
     rows, quarantine = import_ledger_files(docs)
     root = new_store_root(spark, "ledger_import")
@@ -357,6 +407,7 @@ def ledger_import(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def removable_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Entities removable after the run, with registry name and last login."""
     t = _t(spark, sf_dir)
     return led.removable_report(_labelled(t), t.connections, act.last_login_per_name(t.logins, STANDARD), STANDARD)
 
@@ -365,22 +416,27 @@ def removable_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def notice_render(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Subject and body of each new warning notice."""
     opened, contacts = _opened_with_contacts(_t(spark, sf_dir))
     return note.render_notices(opened, contacts, STANDARD).select("entity_id", "subject", "body")
 
 
 def notice_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sender and recipient of each new notice, routed to the service desk."""
     opened, contacts = _opened_with_contacts(_t(spark, sf_dir))
     rendered = note.render_notices(opened, contacts, STANDARD)
-    return note.route_notices(rendered, STANDARD).select("entity_id", "to_address", "to_name", "from_address", "from_name")
+    routed = note.route_notices(rendered, STANDARD)
+    return routed.select("entity_id", "to_address", "to_name", "from_address", "from_name")
 
 
 def outbox_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The run's outbox: one complete message per newly warned entity."""
     opened, contacts = _opened_with_contacts(_t(spark, sf_dir))
     return note.build_outbox(opened, contacts, STANDARD)
 
 
 def outbox_contact_route(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The run's outbox addressed to each entity's technical contact."""
     opened, contacts = _opened_with_contacts(_t(spark, sf_dir), CONTACT_ROUTE)
     return note.build_outbox(opened, contacts, CONTACT_ROUTE)
 
@@ -393,14 +449,17 @@ def _store(spark: SparkSession, label: str) -> RunStore:
 
 
 def expiry_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One complete run: candidates, contacts, ledger, outbox and audit, committed together."""
     return run_expiry(_store(spark, "expiry_run"), _t(spark, sf_dir), STANDARD)
 
 
 def expiry_run_compat(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One complete run under the legacy rules."""
     return run_expiry(_store(spark, "expiry_run_compat"), _t(spark, sf_dir), COMPAT)
 
 
 def expiry_run_contact_route(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One complete run whose notices go to the technical contacts."""
     return run_expiry(_store(spark, "expiry_run_contact_route"), _t(spark, sf_dir), CONTACT_ROUTE)
 
 
@@ -419,6 +478,7 @@ def expiry_run_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def expiry_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily run replayed for every day of June 2026 and 1 July, ledger carried day to day."""
     store = _store(spark, "expiry_backfill")
     return vectorised_backfill(store, _t(spark, sf_dir), STANDARD, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
 
@@ -427,21 +487,25 @@ def expiry_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def login_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The login log landed by day with its declared schema; unusable rows quarantined."""
     root = new_store_root(spark, "login_log_ingest")
     return ingest_login_log(spark, table_path(sf_dir, "login_log"), f"{root}/login_log", f"{root}/quarantine")
 
 
 def registry_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per entity, whether its revision pointer is sound, stored as a registry snapshot."""
     root = new_store_root(spark, "registry_ingest")
     return ingest_registry(spark, sf_dir, f"{root}/registry_health/run_date={RUN_AS_OF.date().isoformat()}")
 
 
 def last_activity_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Last login per service name kept current from the log read as a stream."""
     root = new_store_root(spark, "last_activity_stream")
     return stream_last_activity(spark, single_file_glob(table_path(sf_dir, "login_log")), root, STANDARD)
 
 
 def pending_login_since_notice_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pending entities watched on the login stream for a login before their deadline."""
     t = _t(spark, sf_dir)
     pending = led.ledger_state(t.ledger).where((F.col("status") == "pending") & F.col("deadline").isNotNull())
     root = new_store_root(spark, "pending_login_stream")
