@@ -204,3 +204,45 @@ def shared_names(connections: DataFrame, p: Policy) -> DataFrame:
         F.count(F.lit(1)).alias("entities"), F.countDistinct("name").alias("spellings"), F.min("id").alias("first_id")
     )
     return grouped.where(F.col("entities") > 1)
+
+
+# Key prefixes of the attributes that decide contacts and endpoints.
+DRIFT_PREFIXES = ("contacts:", "assertionconsumerservice:", "singlesignonservice:")
+
+
+def attribute_drift(connections: DataFrame, metadata: DataFrame, prefixes=DRIFT_PREFIXES) -> DataFrame:
+    """Attributes whose value differs between an entity's previous and current revision.
+
+    The current revision is the head pointer; the previous one is the highest
+    revision below it that has attribute rows.  Keys are compared lower-cased
+    and limited to the given prefixes; repeated keys are joined as in the
+    contact pivot.  A key present on one side only counts as changed.
+    """
+    key = F.lower("key")
+    prefix_test = None
+    for prefix in prefixes:
+        t = key.startswith(prefix)
+        prefix_test = t if prefix_test is None else prefix_test | t
+    values = (
+        metadata.where(prefix_test)
+        .groupBy("eid", "revision_id", key.alias("key_lower"))
+        .agg(F.expr("listagg(value, ',') WITHIN GROUP (ORDER BY value)").alias("value"))
+    )
+    heads = connections.select(F.col("id").alias("eid"), F.col("revision_nr").alias("current_rev"))
+    pair = (
+        metadata.select("eid", "revision_id")
+        .distinct()
+        .join(heads, "eid", "inner")
+        .where(F.col("revision_id") < F.col("current_rev"))
+        .groupBy("eid", "current_rev")
+        .agg(F.max("revision_id").alias("previous_rev"))
+    )
+    cur = values.join(pair, "eid").where(F.col("revision_id") == F.col("current_rev"))
+    old = values.join(pair, "eid").where(F.col("revision_id") == F.col("previous_rev"))
+    both = old.select("eid", "key_lower", F.col("value").alias("previous_value")).join(
+        cur.select("eid", "key_lower", F.col("value").alias("current_value")), ["eid", "key_lower"], "full_outer"
+    )
+    changed = both.where(~F.col("previous_value").eqNullSafe(F.col("current_value"))).join(pair, "eid", "inner")
+    return changed.select(
+        F.col("eid").alias("entity_id"), "previous_rev", "current_rev", "key_lower", "previous_value", "current_value"
+    )

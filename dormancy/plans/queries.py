@@ -542,3 +542,9 @@ def shared_registry_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 def idp_usage_per_service(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Logins, users and providers per service and identity provider in the idle window."""
     return act.provider_usage(_t(spark, sf_dir).logins, STANDARD)
+
+
+def metadata_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Contact and endpoint attributes changed between each entity's previous and current revision."""
+    t = _t(spark, sf_dir)
+    return reg.attribute_drift(t.connections, t.metadata)
