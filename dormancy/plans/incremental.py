@@ -23,9 +23,6 @@ class LastActivityTable:
     def __init__(self, spark: SparkSession, root: str):
         self.table = VersionedTable(spark, root)
 
-    def applied(self) -> set[str]:
-        return {label for _, label in self.table.history()}
-
     def current(self) -> DataFrame:
         return self.table.read_latest(LAST_ACTIVITY_SCHEMA)
 
@@ -40,7 +37,7 @@ class LastActivityTable:
 
         ``p`` decides the case rule and the upper time bound of counted logins.
         """
-        if label in self.applied():
+        if self.table.has_label(label):
             return self.current()
         version = (self.table.latest_version() or 0) + 1
         merged = merge_last_activity(self.current(), last_login_per_name(batch_logins, p))

@@ -198,20 +198,28 @@ class VersionedTable:
             f"{self.root}/commits"
         )
 
-    def history(self) -> list[tuple[int, str]]:
-        """(version, label) of every committed version, oldest first (a small table)."""
-        c = read_parquet_or_none(self.spark, f"{self.root}/commits", VERSIONS_SCHEMA)
+    def _commits(self) -> DataFrame | None:
+        return read_parquet_or_none(self.spark, f"{self.root}/commits", VERSIONS_SCHEMA)
+
+    def latest_version(self, below: int | None = None) -> int | None:
+        """Newest committed version (below ``below`` if given), as one aggregated row."""
+        c = self._commits()
         if c is None:
-            return []
-        rows = c.select("version", "label").distinct().orderBy("version").collect()
-        return [(r["version"], r["label"]) for r in rows]
+            return None
+        if below is not None:
+            c = c.where(F.col("version") < F.lit(below))
+        return c.agg(F.max("version").alias("v")).collect()[0]["v"]
+
+    def has_label(self, label: str) -> bool:
+        """Whether some committed version records ``label``."""
+        c = self._commits()
+        return c is not None and c.where(F.col("label") == F.lit(label)).limit(1).count() > 0
 
-    def latest_version(self) -> int | None:
-        h = self.history()
-        return h[-1][0] if h else None
+    def read_version(self, version: int, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/versions/version={version}")
 
     def read_latest(self, schema: T.StructType) -> DataFrame:
         v = self.latest_version()
         if v is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/versions/version={v}")
+        return self.read_version(v, schema)

@@ -133,11 +133,9 @@ def stream_pending_logins(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         fresh = pending_watch_batch(batch, batch.sparkSession.read.parquet(watch_path), p)
-        before = [v for v, _ in table.history() if v < batch_id]
-        if before:
-            old = batch.sparkSession.read.schema(LOGIN_SINCE_SCHEMA).parquet(
-                f"{table.root}/versions/version={before[-1]}"
-            )
+        before = table.latest_version(below=batch_id)
+        if before is not None:
+            old = table.read_version(before, LOGIN_SINCE_SCHEMA)
             merged = (
                 old.withColumnRenamed("last_login", "__old")
                 .join(fresh, "entity_id", "full_outer")
