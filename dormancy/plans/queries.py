@@ -78,15 +78,20 @@ def _contacts(t: Tables, p: Policy = STANDARD) -> DataFrame:
     return con.technical_contacts(cand.find_candidates(t, p, details=True), t.connections, t.revisions, t.metadata, p)
 
 
-def _labelled(t: Tables, p: Policy = STANDARD, contacts: DataFrame | None = None) -> DataFrame:
-    contacts = _contacts(t, p) if contacts is None else contacts
-    return led.advance_ledger(led.ledger_state(t.ledger), contacts.select("entity_id"), p)
+def _labelled(t: Tables, p: Policy = STANDARD, sets: RunSets | None = None) -> DataFrame:
+    sets = run_sets(t, p) if sets is None else sets
+    return led.advance_ledger(led.ledger_state(t.ledger), sets.listed, p)
 
 
 def _opened_with_contacts(t: Tables, p: Policy = STANDARD) -> tuple[DataFrame, DataFrame]:
-    """Opened ledger entries and the run's contacts, sharing one contacts plan."""
-    contacts = _contacts(t, p)
-    return led.opened(_labelled(t, p, contacts)), contacts
+    """Opened ledger entries and the registry's contacts.
+
+    The ledger depends on the log only through the classified frame; the
+    contact details come from the registry alone, so the log is aggregated
+    once.
+    """
+    sets = run_sets(t, p)
+    return led.opened(_labelled(t, p, sets)), sets.facts.contacts
 
 
 # Registry ---------------------------------------------------------------

@@ -43,17 +43,74 @@ STAGES = ["scope", "idle", "seen", "aged", "never_used", "flagged", "exempt", "c
 
 
 @dataclass
-class RunSets:
-    """The intermediate sets of one run, as lazy frames over shared inputs."""
+class RegistryFacts:
+    """What a run needs from the registry alone: scope, exemptions, contacts.
 
-    classified: DataFrame
+    None of it depends on logins, so it can be computed once for runs that
+    share a registry (the days of a backfill).  ``contacts`` holds the
+    technical contact of every in-scope entity; a run keeps those of its
+    candidates.
+    """
+
+    scope: DataFrame
     exempt: DataFrame
     contacts: DataFrame
 
+
+def registry_facts(t: Tables, p: Policy) -> RegistryFacts:
+    scope = scope_details(t.connections, t.revisions, p)
+    exempt = exempt_entities(t.connections, t.metadata, p)
+    contacts = technical_contacts(scope, t.connections, t.revisions, t.metadata, p)
+    return RegistryFacts(scope, exempt, contacts)
+
+
+def stored_registry_facts(store: RunStore, t: Tables, p: Policy, label: str) -> RegistryFacts:
+    """Registry facts written once under the store (which cuts their lineage) and read back."""
+    spark = store.spark
+    base = f"{store.root}/registry/{label}"
+    facts = registry_facts(t, p)
+    out = {}
+    for name in ("scope", "exempt", "contacts"):
+        path = f"{base}/{name}"
+        df = read_parquet_or_none(spark, path)
+        if df is None:
+            getattr(facts, name).write.mode("overwrite").parquet(path)
+            df = spark.read.parquet(path)
+        out[name] = df
+    return RegistryFacts(**out)
+
+
+@dataclass
+class RunSets:
+    """The intermediate sets of one run, as lazy frames over shared inputs.
+
+    ``classified`` is the only frame that depends on the login log; it
+    carries a ``listed`` flag (a candidate with a technical contact), so
+    every stage, the ledger and the outbox derive from one aggregate of the
+    log.  ``facts`` holds the registry-only frames.
+    """
+
+    classified: DataFrame
+    facts: RegistryFacts
+
+    @property
+    def exempt(self) -> DataFrame:
+        return self.facts.exempt
+
     @property
     def candidates(self) -> DataFrame:
         return expiry_candidates(self.classified)
 
+    @property
+    def listed(self) -> DataFrame:
+        """Ids of the candidates that have a technical contact."""
+        return self.classified.where("listed").select("entity_id")
+
+    @property
+    def contacts(self) -> DataFrame:
+        """Technical contacts of the candidates (registry contacts of the listed ids)."""
+        return self.facts.contacts.join(self.listed, "entity_id", "left_semi")
+
     def stage(self, name: str) -> DataFrame:
         """The entities of one stage: ``entity_id`` plus that stage's columns."""
         c = self.classified
@@ -66,16 +123,16 @@ class RunSets:
             "flagged": lambda: flagged_entities(c),
             "exempt": lambda: self.exempt,
             "candidates": lambda: self.candidates,
-            "contacts": lambda: self.contacts,
+            "contacts": lambda: self.listed,
         }
         return frames[name]()
 
     def stage_rows(self) -> DataFrame:
         """Every stage's entity ids in one frame: ``stage, entity_id``.
 
-        The seven stages defined on the classified frame come from one pass
-        over it (each row explodes into the stages it belongs to); exempt
-        entities and contacts are appended.
+        The stages defined on the classified frame come from one pass over
+        it (each row explodes into the stages it belongs to); the exempt
+        entities, of any type and state, are appended.
         """
         c = self.classified
         tags = F.array(
@@ -86,62 +143,24 @@ class RunSets:
             F.when(F.col("never_used"), F.lit("never_used")),
             F.when(F.col("reason").isNotNull(), F.lit("flagged")),
             F.when(F.col("reason").isNotNull() & ~F.col("exempt"), F.lit("candidates")),
+            F.when(F.col("listed"), F.lit("contacts")),
         )
         rows = c.select(F.explode(F.filter(tags, lambda x: x.isNotNull())).alias("stage"), "entity_id")
-        rows = rows.unionByName(self.exempt.select(F.lit("exempt").alias("stage"), "entity_id"))
-        return rows.unionByName(self.contacts.select(F.lit("contacts").alias("stage"), "entity_id"))
-
-
-@dataclass
-class RegistryFacts:
-    """What a run needs from the registry alone: scope, exemptions, contacts.
-
-    None of it depends on logins, so runs that share a registry (the days of
-    a backfill) compute it once.  ``contacts`` holds the technical contact of
-    every in-scope entity; a run keeps those of its candidates.
-    """
-
-    scope: DataFrame
-    exempt: DataFrame
-    contacts: DataFrame
-
-
-def registry_facts(t: Tables, p: Policy) -> RegistryFacts:
-    scope = scope_details(t.connections, t.revisions, p)
-    exempt = exempt_entities(t.connections, t.metadata, p)
-    contacts = technical_contacts(scope, t.connections, t.revisions, t.metadata, p)
-    return RegistryFacts(scope, exempt, contacts)
-
-
-def stored_registry_facts(store: RunStore, t: Tables, p: Policy, label: str) -> RegistryFacts:
-    """Registry facts written once under the store (which cuts their lineage) and read back."""
-    spark = store.spark
-    base = f"{store.root}/registry/{label}"
-    facts = registry_facts(t, p)
-    out = {}
-    for name in ("scope", "exempt", "contacts"):
-        path = f"{base}/{name}"
-        df = read_parquet_or_none(spark, path)
-        if df is None:
-            getattr(facts, name).write.mode("overwrite").parquet(path)
-            df = spark.read.parquet(path)
-        out[name] = df
-    return RegistryFacts(**out)
+        return rows.unionByName(self.exempt.select(F.lit("exempt").alias("stage"), "entity_id"))
 
 
 def run_sets(
     t: Tables, p: Policy, last: DataFrame | None = None, facts: RegistryFacts | None = None
 ) -> RunSets:
     """Build the run's sets; nothing is computed yet."""
-    if facts is None:
-        exempt = exempt_entities(t.connections, t.metadata, p)
-        classified = classify(t, p, last, exempt=exempt)
-        candidates = expiry_candidates(classified, details=True)
-        contacts = technical_contacts(candidates, t.connections, t.revisions, t.metadata, p)
-        return RunSets(classified, exempt, contacts)
+    facts = registry_facts(t, p) if facts is None else facts
     classified = classify(t, p, last, exempt=facts.exempt, scope=facts.scope)
-    contacts = facts.contacts.join(expiry_candidates(classified).select("entity_id"), "entity_id", "left_semi")
-    return RunSets(classified, facts.exempt, contacts)
+    has_contact = facts.contacts.select("entity_id", F.lit(True).alias("__contact"))
+    listed = F.col("reason").isNotNull() & ~F.col("exempt") & F.coalesce("__contact", F.lit(False))
+    classified = classified.join(has_contact, "entity_id", "left").select(
+        *classified.columns, listed.alias("listed")
+    )
+    return RunSets(classified, facts)
 
 
 def stage_counts(stage_rows: DataFrame) -> DataFrame:
@@ -183,12 +202,11 @@ class ExpiryRun:
         self.run_date = p.today
         self.attempt = store.new_attempt()
         self.sets = run_sets(t, p, last, facts)
-        self._cached = [self.sets.classified, self.sets.exempt, self.sets.contacts]
+        self._cached = [self.sets.classified, self.sets.facts.exempt, self.sets.facts.contacts]
         for df in self._cached:
             df.persist(StorageLevel.MEMORY_AND_DISK)
         self.prior = prior_ledger(store, t, self.run_date)
-        listed = self.sets.contacts.select("entity_id")
-        self.labelled = advance_ledger(self.prior, listed, p)
+        self.labelled = advance_ledger(self.prior, self.sets.listed, p)
 
     def _write(self, df: DataFrame, table: str) -> str:
         return self.store.write(df, self.run_date, self.attempt, table)
@@ -215,7 +233,7 @@ class ExpiryRun:
 
     def write_outbox(self) -> None:
         labelled = self.store.read(self.run_date, self.attempt, "labelled")
-        self._write(build_outbox(opened(labelled), self.sets.contacts, self.p), "outbox")
+        self._write(build_outbox(opened(labelled), self.sets.facts.contacts, self.p), "outbox")
 
     def write_ledger(self) -> None:
         labelled = self.store.read(self.run_date, self.attempt, "labelled")
