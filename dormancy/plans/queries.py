@@ -321,9 +321,12 @@ def contact_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def contactless_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Candidates no notice can reach, with their number of contact slots."""
     t = _t(spark, sf_dir)
-    cands = cand.find_candidates(t, STANDARD, details=True)
-    contacts = con.technical_contacts(cands, t.connections, t.revisions, t.metadata, STANDARD)
-    return con.contactless_candidates(cands, contacts, t.metadata, STANDARD)
+    sets = run_sets(t, STANDARD)
+    unreachable = sets.classified.where(F.col("reason").isNotNull() & ~F.col("exempt") & ~F.col("listed"))
+    slots = con.pivot_contact_slots(con.candidate_attributes(t.metadata, sets.facts.scope), STANDARD)
+    counts = slots.groupBy("entity_id").agg(F.count(F.lit(1)).alias("contact_slots"))
+    out = unreachable.select("entity_id", "name", "reason").join(counts, "entity_id", "left")
+    return out.select("entity_id", "name", "reason", F.coalesce("contact_slots", F.lit(0)).alias("contact_slots"))
 
 
 # Ledger -----------------------------------------------------------------
