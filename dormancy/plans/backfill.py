@@ -253,7 +253,7 @@ def _replay(store: RunStore, t: Tables, p: Policy, first: date, last: date) -> N
     full_path = f"{store.root}/staging/attempt={attempt}/stage_counts"
     full.write.mode("overwrite").parquet(full_path)
     full = spark.read.parquet(full_path)
-    write(full.orderBy("run_date", "ord").drop("ord"), "stage_counts")
+    write(full.drop("ord"), "stage_counts")
 
     _fill_empty_tables(store, labelled, full, first, last, attempt)
     store.commit_days(_days(first, last), attempt)

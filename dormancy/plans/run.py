@@ -166,9 +166,9 @@ def run_sets(
 def stage_counts(stage_rows: DataFrame) -> DataFrame:
     """Rows per stage, all nine stages present (0 for an empty stage)."""
     spark = stage_rows.sparkSession
-    names = spark.createDataFrame([(s, i) for i, s in enumerate(STAGES)], "stage string, ord int")
+    names = spark.createDataFrame([(s,) for s in STAGES], "stage string")
     counts = stage_rows.groupBy("stage").agg(F.count(F.lit(1)).alias("entities"))
-    out = names.join(counts, "stage", "left").orderBy("ord")
+    out = names.join(counts, "stage", "left")
     return out.select("stage", F.coalesce("entities", F.lit(0)).cast("bigint").alias("entities"))
 
 
