@@ -417,7 +417,9 @@ def ledger_import(spark: SparkSession, sf_dir: str) -> DataFrame:
 def removable_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Entities removable after the run, with registry name and last login."""
     t = _t(spark, sf_dir)
-    return led.removable_report(_labelled(t), t.connections, act.last_login_per_name(t.logins, STANDARD), STANDARD)
+    last = act.last_login_per_name(t.logins, STANDARD)
+    labelled = _labelled(t, STANDARD, run_sets(t, STANDARD, last))
+    return led.removable_report(labelled, t.connections, last, STANDARD)
 
 
 # Notices ----------------------------------------------------------------
