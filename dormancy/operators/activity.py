@@ -176,11 +176,6 @@ def renamed_entity_activity(
     return named.select("entity_id", "name", "old_name_key", "old_last_seen", "current_last_seen")
 
 
-def days_between(first: date, last: date) -> list[date]:
-    """Every day from ``first`` to ``last`` inclusive."""
-    return [first + timedelta(days=i) for i in range((last - first).days + 1)]
-
-
 def unmatched_login_names(logins: DataFrame, connections: DataFrame, p: Policy) -> DataFrame:
     """Service names in the log (before ``as_of``) that match no registry name.
 

@@ -86,12 +86,6 @@ def first_valid_contact(valid: DataFrame) -> DataFrame:
     return first_per_key(valid, "entity_id", "slot", *payload).select(*SLOT_COLUMNS)
 
 
-def display_names(attrs: DataFrame, p: Policy) -> DataFrame:
-    """The display name of each entity from its ``name:en`` attribute rows."""
-    rows = attrs.where(folded_eq("key", p.display_key, p.ignore_case))
-    return rows.groupBy(F.col("eid").alias("entity_id")).agg(_agg_joined("value").alias("display_name"))
-
-
 def candidate_attributes(metadata: DataFrame, candidates: DataFrame) -> DataFrame:
     """Current-revision attribute rows of the candidates only.
 
