@@ -43,11 +43,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     created and set; on a cluster the setting is required, since a folder
     local to one machine would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) take the setting as it is.
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
