@@ -5,7 +5,8 @@ on the stamp before writing, so each write task covers a contiguous span of
 time: it writes into one or two day folders, files are sized evenly, and the
 row groups are sorted by stamp, which makes later time filters prune well.
 A busy service or day does not make one task large, as hashing on the day
-would.
+would; the service and user columns break ties between equal stamps, so even
+one stamp shared by many rows is split across tasks.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def ingest_login_log(spark: SparkSession, source: str, target: str, quarantine:
     raw = spark.read.schema(LOGIN_LOG).parquet(source)
     good, bad = split_login_log(raw)
     (
-        good.repartitionByRange("loginstamp")
+        good.repartitionByRange("loginstamp", "spentityid", "userid")
         .sortWithinPartitions("loginstamp")
         .write.mode("overwrite")
         .partitionBy("login_date")
