@@ -153,3 +153,29 @@ def removable_report(labelled: DataFrame, connections: DataFrame, last: DataFram
     )
     out = rem.join(heads, "entity_id", "left").join(last.select("name_key", "last_seen"), "name_key", "left")
     return out.select("entity_id", "name", "newly_removable", "last_seen")
+
+
+def release_reasons(labelled: DataFrame, classified: DataFrame, connections: DataFrame) -> DataFrame:
+    """Why each released entity left the ledger.
+
+    ``classified`` is the run's classified frame (with its ``listed`` flag).
+    Reasons, first match wins: ``not registered`` (id absent from the
+    registry), ``out of scope`` (current revision of another type or state),
+    ``logged in`` (in scope and no longer idle or never used; ``last_seen``
+    shows the login), ``exempt``, ``no contact`` (still a candidate, but no
+    qualifying technical contact).
+    """
+    rel = labelled.where(F.col("action") == "release").select("entity_id", "prior_deadline")
+    heads = connections.select(F.col("id").alias("entity_id"), F.lit(True).alias("__registered"))
+    facts = classified.select(
+        "entity_id", F.lit(True).alias("__scope"), "reason", "exempt", "listed", "last_seen"
+    )
+    out = rel.join(heads, "entity_id", "left").join(facts, "entity_id", "left")
+    why = (
+        F.when(F.col("__registered").isNull(), F.lit("not registered"))
+        .when(F.col("__scope").isNull(), F.lit("out of scope"))
+        .when(F.col("reason").isNull(), F.lit("logged in"))
+        .when(F.col("exempt"), F.lit("exempt"))
+        .otherwise(F.lit("no contact"))
+    )
+    return out.select("entity_id", "prior_deadline", why.alias("release_reason"), "last_seen")

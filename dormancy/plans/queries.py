@@ -558,3 +558,10 @@ def metadata_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Contact and endpoint attributes changed between each entity's previous and current revision."""
     t = _t(spark, sf_dir)
     return reg.attribute_drift(t.connections, t.metadata)
+
+
+def release_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Why each pending warning was released: a login, scope, exemption, lost contact or registry."""
+    t = _t(spark, sf_dir)
+    sets = run_sets(t, STANDARD)
+    return led.release_reasons(_labelled(t, STANDARD, sets), sets.classified, t.connections)
