@@ -26,6 +26,22 @@ def name_key(col: str, ignore_case: bool):
     return fold(col, ignore_case)
 
 
+def within_days(logins: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """Add day bounds implied by ``start <= loginstamp < end`` when the log has ``login_date``.
+
+    A log landed partitioned by ``login_date`` then skips whole day folders;
+    a predicate on ``loginstamp`` alone cannot prune partitions.  Without the
+    column the frame is returned unchanged.
+    """
+    if "login_date" not in logins.columns:
+        return logins
+    if start is not None:
+        logins = logins.where(F.col("login_date") >= date_lit(start.date()))
+    if end is not None:
+        logins = logins.where(F.col("login_date") <= date_lit(end.date()))
+    return logins
+
+
 def counted_logins(logins: DataFrame, p: Policy, until: datetime | None = None) -> DataFrame:
     """Logins that count for a run: a service name and a stamp before ``as_of``.
 
@@ -34,7 +50,7 @@ def counted_logins(logins: DataFrame, p: Policy, until: datetime | None = None)
     rows = logins.where(F.col("spentityid").isNotNull() & F.col("loginstamp").isNotNull())
     bound = p.as_of if until is None else until
     if not p.compat or until is not None:
-        rows = rows.where(F.col("loginstamp") < ts_lit(bound))
+        rows = within_days(rows, None, bound).where(F.col("loginstamp") < ts_lit(bound))
     return rows
 
 
@@ -88,7 +104,9 @@ def attach_last_activity(scope: DataFrame, last: DataFrame, p: Policy) -> DataFr
 
 def future_logins(logins: DataFrame, p: Policy) -> DataFrame:
     """Logins stamped at or after ``as_of`` per service name."""
-    rows = logins.where(F.col("spentityid").isNotNull() & (F.col("loginstamp") >= ts_lit(p.as_of)))
+    rows = within_days(logins, p.as_of, None).where(
+        F.col("spentityid").isNotNull() & (F.col("loginstamp") >= ts_lit(p.as_of))
+    )
     return rows.groupBy(name_key("spentityid", p.ignore_case).alias("name_key")).agg(
         F.min("loginstamp").alias("first_at"),
         F.max("loginstamp").alias("last_at"),
@@ -115,7 +133,7 @@ def merge_last_activity(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def logins_between(logins: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Logins with a service name and ``start <= loginstamp < end``, wherever they sit."""
-    return logins.where(
+    return within_days(logins, start, end).where(
         F.col("spentityid").isNotNull()
         & (F.col("loginstamp") >= ts_lit(start))
         & (F.col("loginstamp") < ts_lit(end))
@@ -209,7 +227,7 @@ def provider_usage(logins: DataFrame, p: Policy) -> DataFrame:
     providers the service saw in the window, so services reachable through
     a single provider stand out.
     """
-    rows = logins.where(
+    rows = within_days(logins, p.idle_cutoff, p.as_of).where(
         F.col("spentityid").isNotNull()
         & (F.col("loginstamp") >= ts_lit(p.idle_cutoff))
         & (F.col("loginstamp") < ts_lit(p.as_of))

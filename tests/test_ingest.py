@@ -62,3 +62,17 @@ def test_merged_batches_equal_a_full_scan_and_apply_once(spark, data_dir):
     assert canonical(merged) == expected
     again = table.apply_batch(logins_between(t.logins, june, P.as_of), label, P)
     assert canonical(again) == expected
+
+
+def test_landed_log_prunes_day_folders(spark, data_dir, capsys):
+    src = table_path(os.path.join(data_dir, "sf0.001"), "login_log")
+    root = new_store_root(spark, "test-prune")
+    landed = ingest_login_log(spark, src, f"{root}/log", f"{root}/quarantine")
+    raw = spark.read.parquet(src)
+    june, july = datetime(2026, 6, 1), datetime(2026, 7, 1)
+    assert canonical(logins_between(landed, june, july).drop("login_date")) == canonical(logins_between(raw, june, july))
+    assert canonical(last_login_per_name(landed, P)) == canonical(last_login_per_name(raw, P))
+    capsys.readouterr()
+    logins_between(landed, june, july).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters" in plan and "login_date" in plan.split("PartitionFilters")[1].splitlines()[0]
