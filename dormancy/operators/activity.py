@@ -149,15 +149,21 @@ def logins_since_notice(
     first rolled up per name and day (partial aggregation absorbs hot
     services); only that roll-up meets the pending entities, on the folded
     registry name, and days before the notice date are dropped.  Since the
-    notice date is a day, the day roll-up loses nothing.
+    notice date is a day, the day roll-up loses nothing.  The earliest notice
+    date of all pending entities (one aggregated value) bounds the scan from
+    below, so only the recent part of the log is read.
     """
+    base = pending.select(
+        "entity_id", "deadline", F.date_sub("deadline", p.notice_days).alias("notice_date")
+    )
+    earliest = base.agg(F.min("notice_date").alias("d")).collect()[0]["d"]
+    if earliest is not None:
+        since = datetime.combine(earliest, datetime.min.time())
+        logins = within_days(logins, since, None).where(F.col("loginstamp") >= ts_lit(since))
     daily = daily_activity(logins, p.with_(compat=False))
     heads = connections.select(
         F.col("id").alias("entity_id"), name_key("name", p.ignore_case).alias("name_key")
     )
-    base = pending.select(
-        "entity_id", "deadline", F.date_sub("deadline", p.notice_days).alias("notice_date")
-    )
     keyed = base.join(heads, "entity_id", "left")
     hits = keyed.join(daily, "name_key", "inner").where(F.col("login_date") >= F.col("notice_date"))
     latest = hits.groupBy("entity_id").agg(F.max("last_seen").alias("last_login"))
