@@ -12,6 +12,8 @@ nor counted twice.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,14 +93,19 @@ LOGIN_SINCE_SCHEMA = T.StructType(
 )
 
 
-def pending_watch_batch(batch: DataFrame, watch: DataFrame, p: Policy) -> DataFrame:
+def pending_watch_batch(
+    batch: DataFrame, watch: DataFrame, p: Policy, since: datetime | None = None
+) -> DataFrame:
     """Latest login since the notice date per watched entity, within one micro-batch.
 
-    The batch is reduced per service name and login day first (a partial
-    aggregate, so a hot service is collapsed inside each task); only that
+    Logins before ``since`` (the earliest notice date) are dropped first; the
+    batch is then reduced per service name and login day (a partial
+    aggregate, so a hot service is collapsed inside each task), and only that
     reduced frame meets the watched entities.
     """
     rows = batch.where(F.col("spentityid").isNotNull() & (F.col("loginstamp") < ts_lit(p.as_of)))
+    if since is not None:
+        rows = rows.where(F.col("loginstamp") >= ts_lit(since))
     daily = rows.groupBy(
         name_key("spentityid", p.ignore_case).alias("name_key"), F.to_date("loginstamp").alias("login_date")
     ).agg(F.max("loginstamp").alias("last_seen"))
@@ -130,9 +137,11 @@ def stream_pending_logins(
     watch = base.join(heads, "entity_id", "inner").select("entity_id", "name_key", "notice_date")
     watch_path = f"{root}/watch"
     watch.write.mode("overwrite").parquet(watch_path)
+    earliest = spark.read.parquet(watch_path).agg(F.min("notice_date").alias("d")).collect()[0]["d"]
+    since = None if earliest is None else datetime.combine(earliest, datetime.min.time())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = pending_watch_batch(batch, batch.sparkSession.read.parquet(watch_path), p)
+        fresh = pending_watch_batch(batch, batch.sparkSession.read.parquet(watch_path), p, since)
         before = table.latest_version(below=batch_id)
         if before is not None:
             old = table.read_version(before, LOGIN_SINCE_SCHEMA)
