@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dormancy.functions import date_lit, fold, ts_lit
@@ -177,28 +177,34 @@ def logins_since_notice(
     )
 
 
-def renamed_entity_activity(
-    scope_activity: DataFrame, revisions: DataFrame, last: DataFrame, p: Policy
-) -> DataFrame:
+def renamed_entity_activity(scope: DataFrame, revisions: DataFrame, last: DataFrame, p: Policy) -> DataFrame:
     """Logins recorded under an entity's earlier revision names.
 
     Such logins never count for the entity, which matches logins on its
-    registry name only; this report makes them visible.
+    registry name only; this report makes them visible.  ``scope`` holds the
+    in-scope entities (``entity_id, name``).  The registry names and the
+    earlier names are looked up in the last-login table by one join; a
+    window per entity (a handful of names each) carries the registry name's
+    login to the earlier-name rows.
     """
-    ents = scope_activity.select(
-        "entity_id", "name", name_key("name", p.ignore_case).alias("__cur"), F.col("last_seen").alias("current_last_seen")
-    )
+    cur = scope.select("entity_id", "name", name_key("name", p.ignore_case).alias("__key"))
     olds = revisions.select(
-        F.col("eid").alias("entity_id"), name_key("entityid", p.ignore_case).alias("old_name_key")
+        F.col("eid").alias("entity_id"), name_key("entityid", p.ignore_case).alias("__old")
     ).distinct()
-    pairs = ents.join(olds, "entity_id", "inner").where(F.col("old_name_key") != F.col("__cur"))
-    named = pairs.join(
-        last.select(F.col("name_key").alias("old_name_key"), F.col("last_seen").alias("old_last_seen")),
-        "old_name_key",
-        "inner",
+    pairs = cur.join(olds, "entity_id", "inner").where(F.col("__old") != F.col("__key"))
+    keys = cur.select("entity_id", "name", "__key", F.lit(True).alias("__current")).unionByName(
+        pairs.select("entity_id", "name", F.col("__old").alias("__key"), F.lit(False).alias("__current"))
+    )
+    found = keys.join(last.select(F.col("name_key").alias("__key"), "last_seen"), "__key", "left")
+    current = F.max(F.when(F.col("__current"), F.col("last_seen"))).over(Window.partitionBy("entity_id"))
+    rows = found.withColumn("current_last_seen", current)
+    return rows.where(~F.col("__current") & F.col("last_seen").isNotNull()).select(
+        "entity_id",
+        "name",
+        F.col("__key").alias("old_name_key"),
+        F.col("last_seen").alias("old_last_seen"),
+        "current_last_seen",
     )
-    return named.select("entity_id", "name", "old_name_key", "old_last_seen", "current_last_seen")
-
 
 def unmatched_login_names(logins: DataFrame, connections: DataFrame, p: Policy) -> DataFrame:
     """Service names in the log (before ``as_of``) that match no registry name.

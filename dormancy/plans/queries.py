@@ -183,7 +183,8 @@ def renamed_entity_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Logins recorded under an entity's earlier names, which never count for it."""
     t = _t(spark, sf_dir)
     last = act.last_login_per_name(t.logins, STANDARD)
-    return act.renamed_entity_activity(cand.scope_activity(t, STANDARD, last), t.revisions, last, STANDARD)
+    scope = reg.entity_scope(t.connections, t.revisions, STANDARD)
+    return act.renamed_entity_activity(scope, t.revisions, last, STANDARD)
 
 
 def pending_login_since_notice(spark: SparkSession, sf_dir: str) -> DataFrame:
