@@ -1,9 +1,9 @@
-"""Loading a public tokenizer file once per Python process."""
+"""Token ids and words of whole batches of texts."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -92,12 +92,27 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def numbered_words(texts: pa.Array, plain: Callable[[str], str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of some texts, the words of all texts by number, and where each text's begin.
+
+    Words are separated by white space; ``plain`` gives the form in which they
+    are compared and is called once per distinct spelling.
+    """
+    parts = pc.utf8_split_whitespace(texts)
+    coded = parts.flatten().dictionary_encode()
+    number: dict[str, int] = {}
+    spelled = coded.dictionary.to_pylist()
+    codes = np.fromiter((number.setdefault(plain(x), len(number)) for x in spelled), np.int64, len(spelled))
+    bounds = parts.offsets.to_numpy() - parts.offsets[0].as_py()
+    return list(number), codes[coded.indices.to_numpy()] if len(codes) else codes, bounds
+
+
 def slabs(batch: pa.RecordBatch, column: int, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``size`` bytes in a text column, or one longer text."""
+    """Slices of a batch with about ``size`` bytes in a text column, or one longer text; at most 32,768 rows."""
     ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
     first = 0
     while first < len(ends):
         last = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + size, "right"))
-        last = max(last, first + 1)
+        last = min(max(last, first + 1), first + (1 << 15))
         yield batch.slice(first, last - first)
         first = last
