@@ -8,30 +8,41 @@ similarity: the sum of the smaller weights over the sum of the larger ones.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 32
+TOGETHER = 8
+QUANTILES = 1024
 DIGITS = 4
 
 
-def _sample(number: int) -> Column:
-    """The rank of a word in one sample, above 32 bits that name the word and its weight level.
+def gamma_quantiles(n: int = QUANTILES) -> np.ndarray:
+    """The middle of each of ``n`` equally likely ranges of a gamma distribution with shape 2."""
+    wanted = (np.arange(n) + 0.5) / n
+    low, high = np.zeros(n), np.full(n, 64.0)
+    for _ in range(60):
+        middle = (low + high) / 2
+        above = 1 - np.exp(-middle) * (1 + middle) > wanted
+        low, high = np.where(above, low, middle), np.where(above, middle, high)
+    return low
+
+
+def _sample(number: int, widths: Column, heights: Column) -> Column:
+    """The rank of a word in one sample of a part, above 32 bits that name the word and its weight level.
 
     ``mark`` is a hash of the word, ``weight`` the logarithm of its weight.  Two
     gamma-distributed numbers and a uniform one place the weight on a random
-    logarithmic grid; the word with the lowest rank is drawn.
+    logarithmic grid; the word with the lowest rank is drawn.  The gamma numbers
+    come from tables, as a logarithm for each would take most of the time.
     """
-    one, two = F.xxhash64("mark", F.lit(2 * number)), F.xxhash64("mark", F.lit(2 * number + 1))
-
-    def uniform(bits: Column, shift: int) -> Column:
-        return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(0x1FFFFF)) + 0.5) / float(1 << 21)
-
-    width = -F.ln(uniform(one, 0) * uniform(one, 21))
-    height = -F.ln(uniform(two, 0) * uniform(two, 21))
-    offset = uniform(one, 42)
+    bits = F.xxhash64("mark", "part", F.lit(number))
+    width = F.get(widths, bits.bitwiseAND(F.lit(QUANTILES - 1)).cast("int"))
+    height = F.get(heights, F.shiftrightunsigned(bits, 12).bitwiseAND(F.lit(QUANTILES - 1)).cast("int"))
+    offset = F.shiftrightunsigned(bits, 24) / F.lit(float(1 << 40))
     level = F.floor(F.col("weight") / width + offset)
-    rank = F.ln(height) - width * (level - offset + 1)
+    rank = height - width * (level - offset + 1)
     name = F.xxhash64("mark", level).bitwiseAND(F.lit(0xFFFFFFFF))
     return F.shiftleft(((rank + 512) * float(1 << 21)).cast("bigint"), 32).bitwiseOR(name)
 
@@ -39,18 +50,24 @@ def _sample(number: int) -> Column:
 def fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
     """``keys`` and ``fingerprint`` of each text, four hexadecimal digits per sample.
 
-    ``keys`` must tell the rows of ``texts`` apart.  Words are separated by white
-    space and compared in lower case.  Equal texts have equal fingerprints; NULL
+    ``keys`` must tell the rows of ``texts`` apart.  Words are separated by spaces
+    and line breaks and compared in lower case.  Equal texts have equal fingerprints; NULL
     counts as empty, and empty texts are like each other only.  If ``texts`` is
     already partitioned by some of the keys, nothing is shuffled.
     """
-    words = F.explode(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))
+    words = F.explode(F.split(F.replace(F.lower(F.coalesce("text", F.lit(""))), F.lit("\n"), F.lit(" ")), " "))
     counted = texts.select(*keys, words.alias("word")).select(*keys, F.xxhash64("word").alias("mark"))
     weighted = counted.groupBy(*keys, "mark").agg(F.ln(F.count("*")).alias("weight"))
-    ranked = weighted.select(*keys, *[_sample(i).alias(f"s{i}") for i in range(samples)])
-    drawn = ranked.groupBy(*keys).agg(*[F.min(f"s{i}").alias(f"s{i}") for i in range(samples)])
-    parts = [F.lpad(F.hex(F.col(f"s{i}").bitwiseAND(F.lit(0xFFFF))), DIGITS, "0") for i in range(samples)]
-    return drawn.select(*keys, F.lower(F.concat(*parts)).alias("fingerprint"))
+    # Java compiles the code for a few samples at a time; for all at once it would only interpret it.
+    parts = weighted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit((samples - 1) // TOGETHER))))
+    names = [f"s{i}" for i in range(TOGETHER)]
+    tables = F.lit(gamma_quantiles()), F.lit(np.log(gamma_quantiles()))
+    ranked = parts.select(*keys, "part", *[_sample(i, *tables).alias(name) for i, name in enumerate(names)])
+    drawn = ranked.groupBy(*keys, "part").agg(*[F.min(name).alias(name) for name in names])
+    digits = F.concat(*[F.lpad(F.hex(F.col(name).bitwiseAND(F.lit(0xFFFF))), DIGITS, "0") for name in names])
+    listed = drawn.select(*keys, F.struct("part", F.lower(digits).alias("digits")).alias("drawn"))
+    listed = listed.groupBy(*keys).agg(F.array_sort(F.collect_list("drawn")).alias("drawn"))
+    return listed.select(*keys, F.substring(F.array_join("drawn.digits", ""), 1, DIGITS * samples).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
