@@ -69,8 +69,25 @@ def postings(documents: DataFrame, split: Split, describe: Callable, described:
     return rows.mapInArrow(run, f"{COLUMNS}, doc_id bigint, {described}")
 
 
-def document_sums(found: DataFrame, **values: Column) -> DataFrame:
-    """For each document ``row``, the sums of some values of its terms, times their occurrences."""
-    each = found.select("row", F.explode(F.arrays_zip("places", "times")).alias("in"), *[v.alias(k) for k, v in values.items()])
-    sums = [F.sum(F.col("in.times") * F.col(name)).alias(name) for name in values]
-    return each.groupBy((F.col("row") + F.col("in.places")).alias("row")).agg(*sums)
+def document_sums(found: DataFrame, carried: tuple[str, ...] = (), **values: Column) -> DataFrame:
+    """For each document ``row``, the sums of some values of its terms, times their occurrences.
+
+    Columns named in ``carried`` are taken from the rows of the documents
+    themselves, which add nothing to the sums.
+    """
+    own = F.array(F.struct(F.lit(0).cast("smallint").alias("places"), F.lit(0).alias("times")))
+    places = F.coalesce(F.arrays_zip("places", "times"), own)
+    each = found.select("row", *carried, F.explode(places).alias("in"), *[v.alias(k) for k, v in values.items()])
+    sums = [F.sum(F.col("in.times") * F.coalesce(name, F.lit(0))).alias(name) for name in values]
+    row = (F.col("row") + F.col("in.places")).alias("row")
+    return each.groupBy(row).agg(*sums, *[F.max(name).alias(name) for name in carried])
+
+
+def dealt_by_term(found: DataFrame) -> DataFrame:
+    """All rows of a term together and in a row; document rows are spread evenly.
+
+    A very common term has a row per block, which would grow with the corpus, so
+    its rows are dealt anew for every 256 input partitions.
+    """
+    slices = F.shiftright("row", 41)
+    return found.repartition(F.coalesce("term", F.col("row").cast("string")), slices).sortWithinPartitions("term")

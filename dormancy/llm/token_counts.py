@@ -1,8 +1,8 @@
 """Token counts of documents without tokenizing them one by one.
 
 A byte-level tokenizer first cuts a text into pre-tokens and then each pre-token
-into pieces.  So pieces are counted once per distinct pre-token of the corpus,
-joined to the pre-tokens' frequencies in each document, and summed.
+into pieces.  So pieces are counted once per distinct pre-token, which meets its
+frequencies in all documents in one shuffle, and summed per document.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dormancy.llm.corpus import keep, read_table
-from dormancy.llm.postings import document_sums, postings
+from dormancy.llm.corpus import read_table
+from dormancy.llm.postings import dealt_by_term, document_sums, postings
 from dormancy.llm.tokenizing import load_tokenizer, tokenizer_path
 
 # The published split pattern of byte-level tokenizers.
@@ -57,15 +57,13 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf("bigint")
     def pieces(terms: pd.Series) -> pd.Series:
-        found = load_tokenizer(tokenizer).encode_batch_fast(terms.tolist(), add_special_tokens=False)
-        return pd.Series([len(x) for x in found], dtype="int64")
-
-    found = keep(postings(documents, split, describe, "n_bytes bigint"), "pre-tokens")
-    terms = found.where("term IS NOT NULL")
-    counted = terms.select("term").distinct().withColumn("pieces", pieces("term"))
-    sums = document_sums(terms.join(counted, "term"), n_tokens=F.col("pieces"))
-    every = found.where("term IS NULL").select("row", "doc_id", "n_bytes").join(sums, "row", "left")
-    return every.select("doc_id", "n_bytes", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"))
+        codes, distinct = pd.factorize(terms)
+        found = load_tokenizer(tokenizer).encode_batch_fast(distinct.tolist(), add_special_tokens=False)
+        return pd.Series(np.array([*map(len, found), 0], np.int64)[codes])
+
+    found = dealt_by_term(postings(documents, split, describe, "n_bytes bigint"))
+    sums = document_sums(found.withColumn("pieces", pieces("term")), ("doc_id", "n_bytes"), n_tokens=F.col("pieces"))
+    return sums.select("doc_id", "n_bytes", "n_tokens")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
