@@ -161,8 +161,8 @@ def release_reasons(labelled: DataFrame, classified: DataFrame, connections: Dat
     ``classified`` is the run's classified frame (with its ``listed`` flag).
     Reasons, first match wins: ``not registered`` (id absent from the
     registry), ``out of scope`` (current revision of another type or state),
-    ``logged in`` (in scope and no longer idle or never used; ``last_seen``
-    shows the login), ``exempt``, ``no contact`` (still a candidate, but no
+    ``not yet aged`` (never used, but registered too recently or at an unknown
+    time), ``logged in`` (no longer idle; ``last_seen`` shows the login), ``exempt``, ``no contact`` (still a candidate, but no
     qualifying technical contact).
     """
     rel = labelled.where(F.col("action") == "release").select("entity_id", "prior_deadline")
@@ -174,6 +174,7 @@ def release_reasons(labelled: DataFrame, classified: DataFrame, connections: Dat
     why = (
         F.when(F.col("__registered").isNull(), F.lit("not registered"))
         .when(F.col("__scope").isNull(), F.lit("out of scope"))
+        .when(F.col("reason").isNull() & F.col("last_seen").isNull(), F.lit("not yet aged"))
         .when(F.col("reason").isNull(), F.lit("logged in"))
         .when(F.col("exempt"), F.lit("exempt"))
         .otherwise(F.lit("no contact"))

@@ -223,11 +223,6 @@ def attribute_drift(connections: DataFrame, metadata: DataFrame, prefixes=DRIFT_
     for prefix in prefixes:
         t = key.startswith(prefix)
         prefix_test = t if prefix_test is None else prefix_test | t
-    values = (
-        metadata.where(prefix_test)
-        .groupBy("eid", "revision_id", key.alias("key_lower"))
-        .agg(F.expr("listagg(value, ',') WITHIN GROUP (ORDER BY value)").alias("value"))
-    )
     heads = connections.select(F.col("id").alias("eid"), F.col("revision_nr").alias("current_rev"))
     pair = (
         metadata.select("eid", "revision_id")
@@ -237,12 +232,19 @@ def attribute_drift(connections: DataFrame, metadata: DataFrame, prefixes=DRIFT_
         .groupBy("eid", "current_rev")
         .agg(F.max("revision_id").alias("previous_rev"))
     )
-    cur = values.join(pair, "eid").where(F.col("revision_id") == F.col("current_rev"))
-    old = values.join(pair, "eid").where(F.col("revision_id") == F.col("previous_rev"))
-    both = old.select("eid", "key_lower", F.col("value").alias("previous_value")).join(
-        cur.select("eid", "key_lower", F.col("value").alias("current_value")), ["eid", "key_lower"], "full_outer"
-    )
-    changed = both.where(~F.col("previous_value").eqNullSafe(F.col("current_value"))).join(pair, "eid", "inner")
+    rows = metadata.where(prefix_test).select("eid", "revision_id", key.alias("key_lower"), "value").join(pair, "eid")
+    old, new = F.col("revision_id") == F.col("previous_rev"), F.col("revision_id") == F.col("current_rev")
+    listed = "listagg(CASE WHEN revision_id = {} THEN value END, ',') WITHIN GROUP (ORDER BY value)"
+    both = (
+        rows.where(old | new)
+        .groupBy("eid", "previous_rev", "current_rev", "key_lower")
+        .agg(
+            F.expr(listed.format("previous_rev")).alias("previous_value"),
+            F.expr(listed.format("current_rev")).alias("current_value"),
+            F.countDistinct("revision_id").alias("sides"),
+        )
+    )
+    changed = both.where(~F.col("previous_value").eqNullSafe(F.col("current_value")) | (F.col("sides") == 1))
     return changed.select(
         F.col("eid").alias("entity_id"), "previous_rev", "current_rev", "key_lower", "previous_value", "current_value"
     )

@@ -29,9 +29,10 @@ from dormancy.operators import registry as reg
 from dormancy.plans.backfill import vectorised_backfill
 from dormancy.plans.incremental import LastActivityTable
 from dormancy.plans.run import ExpiryRun, RunSets, run_expiry, run_sets, stage_counts as count_stages
+from dormancy.plans.run import write_audit
 from dormancy.policy import Policy
 from dormancy.sources.ingest import ingest_login_log, ingest_registry
-from dormancy.sources.ledger_files import import_ledger_files, write_ledger_documents
+from dormancy.sources.ledger_files import current_ledger, import_ledger_files, write_ledger_documents
 from dormancy.sources.store import RunStore, new_store_root
 from dormancy.sources.tables import Tables, load_tables, scan_table, table_path
 from dormancy.streaming.activity import single_file_glob, stream_last_activity, stream_pending_logins
@@ -258,13 +259,21 @@ def candidate_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _candidates(_t(spark, sf_dir)).select("entity_id")
 
 
+def _stored(df: DataFrame, table: str) -> DataFrame:
+    """Write a table under the standard run date in a fresh store and read it back."""
+    store = RunStore(df.sparkSession, new_store_root(df.sparkSession, table))
+    path = store.write(df, STANDARD.today, store.new_attempt(), table)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _run_sets(spark: SparkSession, sf_dir: str) -> RunSets:
     return run_sets(_t(spark, sf_dir), STANDARD)
 
 
 def audit_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stage's entity ids of one run, for inspection."""
-    return _run_sets(spark, sf_dir).stage_rows()
+    store = RunStore(spark, new_store_root(spark, "audit"))
+    return write_audit(store, STANDARD.today, store.new_attempt(), _run_sets(spark, sf_dir))
 
 
 def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -384,14 +393,12 @@ def next_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     ledger = led.next_ledger(_labelled(_t(spark, sf_dir))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         expected = ledger.count()
-        path = f"{new_store_root(spark, 'next_ledger')}/ledger"
-        ledger.write.mode("overwrite").parquet(path)
+        stored = _stored(ledger, "ledger")
     finally:
         ledger.unpersist()
-    stored = spark.read.parquet(path)
     got = stored.count()
     if expected != got:
-        raise RuntimeError(f"ledger snapshot at {path} holds {got} rows, expected {expected}")
+        raise RuntimeError(f"the stored ledger holds {got} rows, expected {expected}")
     return stored
 
 
@@ -415,6 +422,11 @@ def ledger_import(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/ledger")
 
 
+def ledger_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The current ledger, restored from the newest readable document of each kind."""
+    return current_ledger(scan_table(spark, sf_dir, "ledger_files"))
+
+
 def removable_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Entities removable after the run, with registry name and last login."""
     t = _t(spark, sf_dir)
@@ -443,13 +455,13 @@ def notice_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def outbox_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The run's outbox: one complete message per newly warned entity."""
     opened, contacts = _opened_with_contacts(_t(spark, sf_dir))
-    return note.build_outbox(opened, contacts, STANDARD)
+    return _stored(note.build_outbox(opened, contacts, STANDARD), "outbox")
 
 
 def outbox_contact_route(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The run's outbox addressed to each entity's technical contact."""
     opened, contacts = _opened_with_contacts(_t(spark, sf_dir), CONTACT_ROUTE)
-    return note.build_outbox(opened, contacts, CONTACT_ROUTE)
+    return _stored(note.build_outbox(opened, contacts, CONTACT_ROUTE), "outbox")
 
 
 # Whole runs -------------------------------------------------------------
@@ -535,8 +547,9 @@ def daily_login_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upcoming_idle(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Entities that become idle within the next notice period unless they log in."""
-    return act.upcoming_idle(cand.scope_activity(_t(spark, sf_dir), STANDARD), STANDARD, UPCOMING_DAYS)
+    """Entities that become candidates within the next notice period unless they log in."""
+    soon = act.upcoming_idle(cand.scope_activity(_t(spark, sf_dir), STANDARD), STANDARD, UPCOMING_DAYS)
+    return soon.join(exempt_entities(spark, sf_dir), "entity_id", "left_anti")
 
 
 def unmatched_login_names(spark: SparkSession, sf_dir: str) -> DataFrame:

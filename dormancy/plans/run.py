@@ -180,6 +180,24 @@ def prior_ledger(store: RunStore, t: Tables, run_date: date) -> DataFrame:
     return store.read(prev[0], prev[1], "ledger")
 
 
+def write_audit(store: RunStore, run_date: date, attempt: str, sets: RunSets) -> DataFrame:
+    """Write one audit table per stage and the stage counts; returns the audit rows read back.
+
+    All stages are written by one job, as folders ``audit/stage=<name>``.  A
+    stage without rows then gets an empty table of its own, so every stage can
+    be read, also when no stage has any.
+    """
+    rows = sets.stage_rows()
+    path = store.attempt_path(run_date, attempt, "audit")
+    rows.write.mode("overwrite").partitionBy("stage").parquet(path)
+    audit = store.spark.read.schema(rows.schema).parquet(path)
+    store.write(stage_counts(audit), run_date, attempt, "stage_counts")
+    counts = store.read(run_date, attempt, "stage_counts")
+    for row in counts.where(F.col("entities") == 0).collect():
+        store.write(rows.limit(0).drop("stage"), run_date, attempt, f"audit/stage={row['stage']}")
+    return store.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 class ExpiryRun:
     """One attempt at the run of a date; its steps may be called one by one.
 
@@ -212,20 +230,7 @@ class ExpiryRun:
         return self.store.write(df, self.run_date, self.attempt, table)
 
     def write_audit(self) -> None:
-        """One audit table per stage and the stage counts.
-
-        All stages are written by one job, as folders ``audit/stage=<name>``;
-        a stage without rows then gets an empty table of its own, so every
-        stage can be read.
-        """
-        path = self.store.attempt_path(self.run_date, self.attempt, "audit")
-        self.sets.stage_rows().write.mode("overwrite").partitionBy("stage").parquet(path)
-        audit = self.store.read(self.run_date, self.attempt, "audit")
-        self._write(stage_counts(audit), "stage_counts")
-        counts = self.store.read(self.run_date, self.attempt, "stage_counts")
-        empty = [r["stage"] for r in counts.where(F.col("entities") == 0).collect()]
-        for s in empty:
-            self._write(self.sets.stage(s).select("entity_id").limit(0), f"audit/stage={s}")
+        write_audit(self.store, self.run_date, self.attempt, self.sets)
 
     def write_labelled(self) -> None:
         """Materialise the labelled ledger; outbox and next ledger are read from it."""

@@ -22,4 +22,4 @@ SELECT p.eid AS entity_id, p.previous_rev, p.current_rev,
        coalesce(o.key_lower, c.key_lower) AS key_lower, o.value AS previous_value, c.value AS current_value
 FROM old o FULL OUTER JOIN cur c ON o.eid = c.eid AND o.key_lower = c.key_lower
 JOIN pair p ON p.eid = coalesce(o.eid, c.eid)
-WHERE o.value IS DISTINCT FROM c.value
+WHERE o.value IS DISTINCT FROM c.value OR o.key_lower IS NULL OR c.key_lower IS NULL

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dormancy.operators.registry import registry_health
-from dormancy.sources.tables import LOGIN_LOG, scan_table
+from dormancy.sources.tables import LOGIN_LOG, read_declared, scan_table
 
 
 def split_login_log(logins: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,11 +33,11 @@ def ingest_login_log(spark: SparkSession, source: str, target: str, quarantine:
     Returns the landed table read back from ``target``.  Repeated, late and
     future rows are kept as they are; values are not trimmed or folded.
     """
-    raw = spark.read.schema(LOGIN_LOG).parquet(source)
+    raw = read_declared(spark, source, LOGIN_LOG)
     good, bad = split_login_log(raw)
     (
         good.repartitionByRange("loginstamp", "spentityid", "userid")
-        .sortWithinPartitions("loginstamp")
+        .sortWithinPartitions("login_date", "loginstamp")
         .write.mode("overwrite")
         .partitionBy("login_date")
         .parquet(target)

@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dormancy.functions import parse_ledger_date
+from dormancy.operators.ledger import ledger_state
 from dormancy.sources.store import read_text_or_none
 from dormancy.sources.tables import LEDGER_FILES
 
 PENDING_FILE = "expired.json"
 REMOVAL_FILE = "remove.json"
 IMPORT_COLUMNS = ["file_id", "written_at", "entity_id", "status", "raw_value", "deadline"]
+OBJECT = T.MapType(T.StringType(), T.StringType())
+ARRAY = T.ArrayType(T.StringType())
+STRICT = {"allowSingleQuotes": "false"}
 QUARANTINE_COLUMNS = ["file_id", "written_at", "file_name", "entity_key", "reason"]
 
 
@@ -28,13 +32,21 @@ def classify_documents(docs: DataFrame) -> DataFrame:
 
     NULL content, ``null`` and ``[]`` (white space around allowed) are empty
     maps.  ``json_object_keys`` and ``json_array_length`` return NULL for
-    anything that is not a complete object or array, truncated text included.
+    anything that does not start with a complete object or array.  They ignore
+    what follows it, so the content must also be the only element when wrapped
+    in a list and the only value when wrapped in an object; and the parser that
+    reads the entries must accept it.
     """
-    text = F.trim(F.col("content"))
+    text = F.regexp_replace("content", r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    alone = F.expr("json_array_length(concat('[', content, ']')) = 1") & F.expr(
+        "json_object_keys(concat('{\"d\":', content, '}')) = array('d')"
+    )
+    parsed_object = F.from_json("content", OBJECT, STRICT).isNotNull()
+    parsed_array = F.from_json("content", ARRAY, STRICT).isNotNull()
     kind = (
         F.when(F.col("content").isNull() | text.isin("null", "[]"), F.lit("empty"))
-        .when(F.expr("json_object_keys(content)").isNotNull(), F.lit("object"))
-        .when(F.expr("json_array_length(content)").isNotNull(), F.lit("array"))
+        .when(F.expr("json_object_keys(content)").isNotNull() & alone & parsed_object, F.lit("object"))
+        .when(F.expr("json_array_length(content)").isNotNull() & alone & parsed_array, F.lit("array"))
         .otherwise(F.lit("invalid"))
     )
     return docs.withColumn("kind", kind)
@@ -52,7 +64,7 @@ def document_entries(docs: DataFrame) -> DataFrame:
         "file_id",
         "written_at",
         "file_name",
-        F.posexplode(F.from_json("content", T.MapType(T.StringType(), T.StringType()))).alias(
+        F.posexplode(F.from_json("content", OBJECT, STRICT)).alias(
             "pos", "entity_key", "raw_value"
         ),
     )
@@ -60,7 +72,7 @@ def document_entries(docs: DataFrame) -> DataFrame:
         "file_id",
         "written_at",
         "file_name",
-        F.posexplode(F.from_json("content", T.ArrayType(T.StringType()))).alias("pos", "raw_value"),
+        F.posexplode(F.from_json("content", ARRAY, STRICT)).alias("pos", "raw_value"),
     ).withColumn("entity_key", F.col("pos").cast("string"))
     entries = objs.unionByName(arrs)
     return entries.withColumn("raw_value", F.coalesce("raw_value", F.lit("null")))
@@ -101,6 +113,26 @@ def import_ledger_files(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.select(*IMPORT_COLUMNS), bad_docs.unionByName(bad_keys).select(*QUARANTINE_COLUMNS)
 
 
+def newest_documents(docs: DataFrame) -> DataFrame:
+    """The newest readable document of each kind, by time written and then by id.
+
+    An empty map is readable, so it hides older documents.
+    """
+    known = classify_documents(docs).where(F.col("file_name").isin(PENDING_FILE, REMOVAL_FILE) & (F.col("kind") != "invalid"))
+    newest = known.groupBy("file_name").agg(F.max(F.struct("written_at", "file_id", "content")).alias("newest"))
+    return newest.select("newest.file_id", "newest.written_at", "file_name", "newest.content")
+
+
+def current_ledger(docs: DataFrame) -> DataFrame:
+    """The ledger that the newest readable documents hold, one row per entity.
+
+    Entities that only older documents hold are absent, so nothing that was
+    released comes back.  A run can take the result as its prior ledger.
+    """
+    rows, _ = import_ledger_files(newest_documents(docs))
+    return ledger_state(rows.select("entity_id", "status", "deadline"))
+
+
 def export_documents(export_rows: DataFrame) -> DataFrame:
     """The two ledger documents as lines of text, one entry per line.
 

@@ -89,9 +89,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read Parquet at ``path`` with a declared schema; a declared column that the files lack is an error.
+
+    Spark alone would read such a column as NULL, and a renamed log column would
+    then pass for a log without logins.
+    """
+    stored = {column.lower() for column in spark.read.parquet(path).columns}
+    missing = [column for column in schema.names if column.lower() not in stored]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
+
+
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table under ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return read_declared(spark, table_path(root, name), SCHEMAS[name])
 
 
 @dataclass(frozen=True)

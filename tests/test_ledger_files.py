@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 from dormancy.operators.ledger import ledger_export_rows, ledger_state
 from dormancy.sources.ledger_files import (
+    current_ledger,
     import_ledger_files,
     read_json_documents,
     read_ledger_documents,
@@ -100,3 +101,31 @@ def test_ledger_files_on_disk(spark):
     assert sorted((r["entity_id"], r["deadline"]) for r in rows.collect()) == [(7, date(2024, 7, 15)), (8, date(2024, 7, 16))]
     missing = read_json_documents(spark, os.path.join(folder, "remove.json"), "remove.json")
     assert missing.count() == 0
+
+
+def test_unreadable_documents_are_quarantined_whole(spark):
+    # Deliberately broken documents, made up for this test.
+    broken = ['{"1":"01-06-2026"} xyz', '{"1":"01-06-2026"}{"2":""}', "[1] xx", "{'1':'01-06-2026'}", '{"1":"a\x01b"}']
+    rows, bad = imported(spark, [("expired.json", text) for text in broken])
+    assert rows == [] and [r["file_id"] for r in sorted(bad)] == [1, 2, 3, 4, 5]
+
+
+def test_white_space_around_an_empty_map(spark):
+    rows, bad = imported(spark, [("expired.json", "null\n"), ("expired.json", "\t[]\r\n")])
+    assert rows == [] and bad == []
+
+
+def test_current_ledger_takes_the_newest_readable_document_of_each_kind(spark):
+    found = current_ledger(
+        docs(
+            spark,
+            [
+                ("expired.json", '{"1":"01-07-2024","2":"02-07-2024"}'),
+                ("expired.json", '{"2":"02-07-2024","3":"soon"}'),
+                ("expired.json", '{"4":'),
+                ("remove.json", '{"9":""}'),
+                ("remove.json", "[]"),
+            ],
+        )
+    )
+    assert sorted(map(tuple, found.collect())) == [(2, "pending", date(2024, 7, 2)), (3, "pending", None)]
