@@ -76,7 +76,9 @@ def subsequence_sums(words: list[str], table: np.ndarray) -> np.ndarray:
     for at in range(0, len(order), block):
         own = order[at : at + block]
         codes = _coded([words[i] for i in own])
-        total = sum(weight * table[index].sum(axis=1) for index, weight in _triples(codes))
+        total = np.zeros((len(own), *table.shape[1:]), np.float32)
+        for index, weight in _triples(codes):
+            total += weight * table[index].sum(axis=1)
         out[own] = (total.T / _norm(codes)).T
     return out
 
