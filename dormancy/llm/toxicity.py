@@ -90,7 +90,8 @@ def subsequence_vectors(words: list[str]) -> np.ndarray:
     for index, weight in _triples(codes):
         np.add.at(table, (index, np.arange(len(words))[:, None]), weight)
     table.reshape(LETTERS, LETTERS, LETTERS, -1)[:, :, 0] = 0
-    return table / _norm(codes).astype(np.float32)
+    table /= _norm(codes).astype(np.float32)
+    return table
 
 
 def _margins(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -183,7 +184,7 @@ def top_margins(margins: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> n
     return out
 
 
-def fit(texts: list[str], toxic: np.ndarray, share: float | None = None, landmarks: int = 96, seed: int = 7) -> ToxicityModel:
+def fit(texts: list[str], toxic: np.ndarray, share: float | None = None, landmarks: int = 64, seed: int = 7) -> ToxicityModel:
     """Train on texts labelled as a whole.
 
     Each toxic text blames one of its words, at first the one most typical of
@@ -223,8 +224,8 @@ def fit(texts: list[str], toxic: np.ndarray, share: float | None = None, landmar
     wanted = np.unique(np.concatenate([negative, *bad]))
     place = np.zeros(len(words), np.int64)
     place[wanted] = np.arange(len(wanted))
-    features = subsequence_sums([words[i][:WINDOW] for i in wanted], vectors) @ root
-    features = np.column_stack([features, np.ones(len(features))])
+    features = subsequence_sums([words[i][:WINDOW] for i in wanted], vectors) @ root.astype(np.float32)
+    features = np.column_stack([features, np.ones(len(features), np.float32)])
     for _ in range(8):
         x = np.concatenate([features[place[blamed]], features[place[negative]]])
         y = np.repeat([1.0, -1.0], [len(blamed), len(negative)])
