@@ -22,6 +22,7 @@ from dormancy.llm.corpus import keep, read_table
 
 KINDS = ("email", "ip", "card", "phone", "number", "secret")
 BASE = 4
+BLOCK = 256
 # A match may only begin where a run of its first characters does, or where the match before it ended.
 LOCAL = "[A-Za-z0-9._%+-]"
 PATTERNS = {
@@ -45,7 +46,8 @@ def located(text: Column, kind: str) -> Column:
     """The matches of a kind's pattern, leftmost first: array of ``found, start, end`` in code points.
 
     A match starts after all gaps and matches before it, so positions are sums
-    over the text split at the pattern.
+    over the text split at the pattern.  The matches are added up in blocks,
+    since appending to one long list would copy it for every match.
     """
     pattern = F.lit(PATTERNS[kind])
     pairs = F.arrays_zip(
@@ -59,8 +61,25 @@ def located(text: Column, kind: str) -> Column:
         return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
 
     none = F.expr("cast(array() as array<struct<found: string, start: int, end: int>>)")
+    no_blocks = F.expr("cast(array() as array<array<struct<found: string, start: int, end: int>>>)")
     matched = F.filter(pairs, lambda pair: pair["found"].isNotNull())
-    spans = F.aggregate(matched, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda seen: seen["spans"])
+
+    def add_block(seen: Column, block: Column) -> Column:
+        summed = F.aggregate(block, F.struct(seen["at"].alias("at"), none.alias("spans")), step)
+        grown = F.transform(
+            F.array(summed),
+            lambda s: F.struct(s["at"].alias("at"), F.concat(seen["blocks"], F.array(s["spans"])).alias("blocks")),
+        )
+        return grown[0]
+
+    def blocks(all_pairs: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(all_pairs), F.lit(BLOCK))
+        return F.transform(starts, lambda at: F.slice(all_pairs, at + 1, F.lit(BLOCK)))
+
+    # Held in an array of one, so that the text is searched once and not once per block.
+    blocked = F.flatten(F.transform(F.array(matched), blocks))
+    start = F.struct(F.lit(0).alias("at"), no_blocks.alias("blocks"))
+    spans = F.aggregate(blocked, start, add_block, lambda seen: F.flatten(seen["blocks"]))
     possible = text.contains(HINTS[kind]) if kind in HINTS else text.rlike(PATTERNS[kind])
     return F.when(possible, spans).otherwise(none)
 
