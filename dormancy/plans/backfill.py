@@ -1,41 +1,43 @@
-"""Replay the daily expiry run over a range of days in one distributed pass.
+"""Replay the daily expiry run over a range of days, many days per Spark job.
 
 Whether an entity is *listed* on a day (a candidate with a technical
 contact) depends on the registry and the logins before that day, never on
 the ledger.  So every day's classification is computed at once:
 
 * the log is rolled up per service name and login day once;
-* each roll-up row is spread over the run days it precedes (a bounded
-  ``sequence`` of days, never a join of two data tables), which gives each
-  name's last login as of every run day;
-* the in-scope entities are spread over the run days the same way and
-  classified with per-day cut-offs.
+* a running maximum over each name's days gives its last login as of every
+  run day;
+* the in-scope entities are spread over the run days (a bounded ``sequence``)
+  and classified with per-day cut-offs.
 
 The ledger then evolves per entity as a fold over the run days
 (``aggregate`` over an array of at most one element per day), applying the
-same transition rules as a single run.  Every table of every day is written
-by one partitioned job into the run store layout, and one commit row per day
-is appended together at the end, so the days become visible at once.  Days
-already committed are not redone: the replay starts after the last of them,
-from its stored ledger.
+same transition rules as a single run.  It advances in blocks of days: the
+tables of a block are written in the run store layout and committed together,
+so a replay that stops loses one block at most.  Committed days are never
+redone, wherever they lie in the range; the days after them start from their
+stored ledger.  What a replay derives from its inputs is stored for that
+replay alone, so later ones see changed registries, logins and settings.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dormancy.functions import date_lit
 from dormancy.operators.activity import daily_activity, name_key
-from dormancy.operators.ledger import LABELLED_COLUMNS, LEDGER_COLUMNS, ledger_state
+from dormancy.operators.ledger import LABELLED_COLUMNS, LEDGER_COLUMNS
 from dormancy.operators.notices import build_outbox
-from dormancy.plans.run import STAGES, RegistryFacts, stored_registry_facts
+from dormancy.plans.run import STAGES, RegistryFacts, prior_ledger, stored_registry_facts
 from dormancy.policy import Policy
-from dormancy.sources.store import RunStore, read_parquet_or_none
+from dormancy.sources.store import RunStore
 from dormancy.sources.tables import Tables
 
+BLOCK_DAYS = 8
+
 
 def _days(first: date, last: date) -> list[date]:
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
@@ -45,30 +47,41 @@ def _day_sequence(start: Column, last: date) -> Column:
     return F.sequence(start, date_lit(last), F.expr("INTERVAL 1 DAY"))
 
 
-def last_seen_by_day(daily: DataFrame, first: date, last: date) -> DataFrame:
+def _blocks(days: list[date], length: int) -> list[tuple[date, date]]:
+    """First and last day of blocks of consecutive days, none longer than ``length``."""
+    blocks: list[tuple[date, date]] = []
+    for d in days:
+        if blocks and d == blocks[-1][1] + timedelta(days=1) and (d - blocks[-1][0]).days < length:
+            blocks[-1] = (blocks[-1][0], d)
+        else:
+            blocks.append((d, d))
+    return blocks
+
+
+def last_seen_by_day(daily: DataFrame, p: Policy, first: date, last: date) -> DataFrame:
     """Each name's last login and count as of every run day (logins before that day).
 
-    Roll-up rows before the first day count for every day; a row of day L
-    inside the range counts for the days after L.  The spread is bounded by
-    the number of run days.
+    A name's row changes on the days after its logins and holds until the next
+    change.  Under ``compat`` all logins count on every day, as in a single run.
     """
-    before = (
-        daily.where(F.col("login_date") < date_lit(first))
-        .groupBy("name_key")
-        .agg(F.max("last_seen").alias("last_seen"), F.sum("logins").alias("logins"))
-        .select("name_key", F.explode(_day_sequence(date_lit(first), last)).alias("run_date"), "last_seen", "logins")
+    if p.compat:
+        changes = daily.withColumn("run_date", date_lit(first))
+    else:
+        counted = daily.where(F.col("login_date") < date_lit(last))
+        changes = counted.withColumn("run_date", F.greatest(F.date_add("login_date", 1), date_lit(first)))
+    changes = changes.groupBy("name_key", "run_date").agg(
+        F.max("last_seen").alias("last_seen"), F.sum("logins").alias("logins")
     )
-    inside = daily.where((F.col("login_date") >= date_lit(first)) & (F.col("login_date") < date_lit(last))).select(
+    so_far = Window.partitionBy("name_key").orderBy("run_date")
+    held = changes.select(
         "name_key",
-        F.explode(_day_sequence(F.date_add("login_date", 1), last)).alias("run_date"),
-        "last_seen",
-        "logins",
-    )
-    return (
-        before.unionByName(inside)
-        .groupBy("name_key", "run_date")
-        .agg(F.max("last_seen").alias("last_seen"), F.sum("logins").cast("bigint").alias("logins"))
+        "run_date",
+        F.coalesce(F.date_sub(F.lead("run_date").over(so_far), 1), date_lit(last)).alias("until"),
+        F.max("last_seen").over(so_far).alias("last_seen"),
+        F.sum("logins").over(so_far).cast("bigint").alias("logins"),
     )
+    days = F.explode(F.sequence("run_date", "until")).alias("run_date")
+    return held.select("name_key", days, "last_seen", "logins")
 
 
 def classify_days(facts: RegistryFacts, by_day: DataFrame, p: Policy, first: date, last: date) -> DataFrame:
@@ -80,7 +93,7 @@ def classify_days(facts: RegistryFacts, by_day: DataFrame, p: Policy, first: dat
     contacts = facts.contacts.select("entity_id", F.lit(True).alias("__contact"))
     joined = joined.join(exempt, "entity_id", "left").join(contacts, "entity_id", "left")
     as_of = F.col("run_date").cast("timestamp_ntz")
-    seen = F.col("last_seen").isNotNull()
+    seen = F.coalesce(F.col("last_seen") < as_of, F.lit(False))
     idle = F.coalesce(F.col("last_seen") < as_of - F.expr(f"INTERVAL {p.idle_days} DAYS"), F.lit(False))
     aged = F.coalesce(F.col("created_at") < as_of - F.expr(f"INTERVAL {p.grace_days} DAYS"), F.lit(False))
     never_used = aged & ~seen
@@ -174,125 +187,65 @@ def _stage_rows(days: DataFrame, facts: RegistryFacts, first: date, last: date)
     return rows.unionByName(exempt)
 
 
-def vectorised_backfill(store: RunStore, t: Tables, p: Policy, first_day: date, last_day: date) -> DataFrame:
+def vectorised_backfill(
+    store: RunStore, t: Tables, p: Policy, first_day: date, last_day: date, block_days: int = BLOCK_DAYS
+) -> DataFrame:
     """Replay the daily run for every day from ``first_day`` to ``last_day``.
 
-    Returns ``run_date`` plus the labelled ledger columns of every day.  The
-    first day's prior is the newest committed ledger before it, or the state
-    of the input ledger.  Logins count before each day's midnight.
-    """
-    committed = {d for d, _ in store.committed_attempts() if first_day <= d <= last_day}
-    todo_first = first_day
-    while todo_first in committed and todo_first <= last_day:
-        todo_first += timedelta(days=1)
-    if todo_first <= last_day:
-        _replay(store, t, p, todo_first, last_day)
-    return committed_days(store, "labelled", first_day, last_day).select("run_date", *LABELLED_COLUMNS)
-
-
-def committed_days(store: RunStore, table: str, first_day: date, last_day: date) -> DataFrame:
-    """One table of every committed day in a range, read in one scan.
-
-    The table is read as partitioned by ``run_date`` and ``attempt``; the
-    day range prunes partitions and a semi join with the committed
-    (day, attempt) pairs (one row per day, so broadcast) drops attempts that
-    never committed.
+    Returns ``run_date`` plus the labelled ledger columns of every day.  A
+    day's prior is the newest committed ledger before it, or the state of the
+    input ledger.  Logins count before each day's midnight.
     """
-    spark = store.spark
-    pairs = [(d, a) for d, a in store.committed_attempts() if first_day <= d <= last_day]
-    keys = spark.createDataFrame(pairs, "run_date date, attempt string")
-    rows = spark.read.parquet(store.table_root(table)).where(
-        (F.col("run_date") >= date_lit(first_day)) & (F.col("run_date") <= date_lit(last_day))
-    )
-    return rows.join(F.broadcast(keys), ["run_date", "attempt"], "left_semi").drop("attempt")
-
-
-def _replay(store: RunStore, t: Tables, p: Policy, first: date, last: date) -> None:
-    spark = store.spark
-    prev = store.latest_before(first)
-    prior = ledger_state(t.ledger) if prev is None else store.read(prev[0], prev[1], "ledger")
-    until = datetime.combine(last, datetime.min.time())
-    rollup_path = f"{store.root}/rollups/daily_activity_until={last.isoformat()}"
-    daily = read_parquet_or_none(spark, rollup_path)
-    if daily is None:
-        daily_activity(t.logins, p.with_(compat=False), until=until).write.mode("overwrite").parquet(rollup_path)
-        daily = spark.read.parquet(rollup_path)
-    facts = stored_registry_facts(store, t, p, f"until={last.isoformat()}")
-    attempt = store.new_attempt()
+    committed = {d for d, _ in store.committed_attempts()}
+    todo = [d for d in _days(first_day, last_day) if d not in committed]
+    if todo:
+        days, facts = _store_classified(store, t, p, todo[0], todo[-1])
+        for first, last in _blocks(todo, block_days):
+            _replay(store, t, p, days, facts, first, last)
+    return store.read_days("labelled", first_day, last_day).select("run_date", *LABELLED_COLUMNS)
 
-    days_path = f"{store.root}/staging/attempt={attempt}/days"
-    classify_days(facts, last_seen_by_day(daily, first, last), p, first, last).write.mode("overwrite").parquet(
-        days_path
-    )
-    days = spark.read.parquet(days_path)
 
-    labelled = evolve_ledger(prior, days.where("listed").select("run_date", "entity_id"), p, first, last)
-    lab_path = f"{store.root}/staging/attempt={attempt}/labelled"
-    labelled.write.mode("overwrite").parquet(lab_path)
-    labelled = spark.read.parquet(lab_path)
+def _between(rows: DataFrame, first: date, last: date) -> DataFrame:
+    return rows.where(F.col("run_date").between(date_lit(first), date_lit(last)))
 
-    def write(df: DataFrame, table: str, *extra_parts: str) -> None:
-        df.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(
-            "run_date", "attempt", *extra_parts
+
+def _store_classified(
+    store: RunStore, t: Tables, p: Policy, first: date, last: date
+) -> tuple[DataFrame, RegistryFacts]:
+    """Every day's stage flags and the registry facts, stored for this replay."""
+    folder = store.new_staging()
+    until = None if p.compat else datetime.combine(last, datetime.min.time())
+    facts = stored_registry_facts(store, t, p, folder)
+    by_day = last_seen_by_day(daily_activity(t.logins, p, until=until), p, first, last)
+    classify_days(facts, by_day, p, first, last).write.parquet(f"{folder}/days")
+    return store.spark.read.parquet(f"{folder}/days"), facts
+
+
+def _replay(
+    store: RunStore, t: Tables, p: Policy, days: DataFrame, facts: RegistryFacts, first: date, last: date
+) -> None:
+    """Advance the ledger over one block of days and commit them together."""
+    attempt = store.new_attempt()
+    days = _between(days, first, last)
+
+    def write(rows: DataFrame, table: str, *parts: str) -> None:
+        # Rebalancing gathers each day's rows into few files and still splits a large day.
+        rows = store.spark.sql(f"SELECT /*+ REBALANCE({', '.join(('run_date', *parts))}) */ * FROM {{rows}}", rows=rows)
+        rows.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(
+            "run_date", "attempt", *parts
         ).parquet(store.table_root(table))
 
-    write(labelled, "labelled")
+    listed = days.where("listed").select("run_date", "entity_id")
+    write(evolve_ledger(prior_ledger(store, t, first), listed, p, first, last), "labelled")
+    labelled = _between(store.read_attempt(attempt, "labelled"), first, last)
     write(labelled.where(F.col("status").isNotNull()).select("run_date", *LEDGER_COLUMNS), "ledger")
     opened = labelled.where(F.col("action") == "open").select("run_date", "entity_id", "deadline")
     write(build_outbox(opened, facts.contacts, p), "outbox")
-    stage_rows = _stage_rows(days, facts, first, last)
-    write(stage_rows.select("run_date", "stage", "entity_id"), "audit", "stage")
+    stage_rows = _stage_rows(days, facts, first, last).select("run_date", "stage", "entity_id")
+    write(stage_rows, "audit", "stage")
 
+    grid = store.spark.createDataFrame([(d, s) for d in _days(first, last) for s in STAGES], "run_date date, stage string")
     counts = stage_rows.groupBy("run_date", "stage").agg(F.count(F.lit(1)).alias("entities"))
-    grid = spark.createDataFrame(
-        [(d, s, i) for d in _days(first, last) for i, s in enumerate(STAGES)], "run_date date, stage string, ord int"
-    )
-    full = grid.join(counts, ["run_date", "stage"], "left").select(
-        "run_date", "stage", F.coalesce("entities", F.lit(0)).cast("bigint").alias("entities"), "ord"
-    )
-    full_path = f"{store.root}/staging/attempt={attempt}/stage_counts"
-    full.write.mode("overwrite").parquet(full_path)
-    full = spark.read.parquet(full_path)
-    write(full.drop("ord"), "stage_counts")
-
-    _fill_empty_tables(store, labelled, full, first, last, attempt)
+    every = grid.join(counts, ["run_date", "stage"], "left")
+    write(every.select("run_date", "stage", F.coalesce("entities", F.lit(0)).cast("bigint").alias("entities")), "stage_counts")
     store.commit_days(_days(first, last), attempt)
-
-
-def _fill_empty_tables(
-    store: RunStore, labelled: DataFrame, counts: DataFrame, first: date, last: date, attempt: str
-) -> None:
-    """Give every day an explicit (empty) table where a partitioned write left none."""
-    spark = store.spark
-    per_day = {
-        r["run_date"]: r
-        for r in labelled.groupBy("run_date")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.col("status").isNotNull().cast("int")).alias("kept"),
-            F.sum((F.col("action") == "open").cast("int")).alias("opens"),
-        )
-        .collect()
-    }
-    empty_stages = [(r["run_date"], r["stage"]) for r in counts.where(F.col("entities") == 0).collect()]
-    lab_schema = labelled.drop("run_date").schema
-    for d in _days(first, last):
-        r = per_day.get(d)
-        if r is None:
-            spark.createDataFrame([], lab_schema).write.mode("overwrite").parquet(
-                store.attempt_path(d, attempt, "labelled")
-            )
-        if r is None or not r["kept"]:
-            spark.createDataFrame([], "entity_id bigint, status string, deadline date").write.mode("overwrite").parquet(
-                store.attempt_path(d, attempt, "ledger")
-            )
-        if r is None or not r["opens"]:
-            schema = (
-                "notice_id string, entity_id bigint, deadline date, to_address string, to_name string, "
-                "from_address string, from_name string, subject string, body string"
-            )
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(store.attempt_path(d, attempt, "outbox"))
-    for d, s in empty_stages:
-        spark.createDataFrame([], "entity_id bigint").write.mode("overwrite").parquet(
-            store.attempt_path(d, attempt, f"audit/stage={s}")
-        )

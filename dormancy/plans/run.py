@@ -14,6 +14,7 @@ or the state of the imported ledger table when the store has none.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -32,11 +33,11 @@ from dormancy.operators.candidates import (
     seen_entities,
 )
 from dormancy.operators.contacts import technical_contacts
-from dormancy.operators.ledger import advance_ledger, ledger_state, next_ledger, opened
+from dormancy.operators.ledger import LABELLED_COLUMNS, advance_ledger, ledger_state, next_ledger, opened
 from dormancy.operators.notices import build_outbox
 from dormancy.operators.registry import exempt_entities, scope_details
 from dormancy.policy import Policy
-from dormancy.sources.store import RunStore, read_parquet_or_none
+from dormancy.sources.store import RunStore
 from dormancy.sources.tables import Tables
 
 STAGES = ["scope", "idle", "seen", "aged", "never_used", "flagged", "exempt", "candidates", "contacts"]
@@ -64,20 +65,14 @@ def registry_facts(t: Tables, p: Policy) -> RegistryFacts:
     return RegistryFacts(scope, exempt, contacts)
 
 
-def stored_registry_facts(store: RunStore, t: Tables, p: Policy, label: str) -> RegistryFacts:
-    """Registry facts written once under the store (which cuts their lineage) and read back."""
-    spark = store.spark
-    base = f"{store.root}/registry/{label}"
+def stored_registry_facts(store: RunStore, t: Tables, p: Policy, folder: str) -> RegistryFacts:
+    """Registry facts written below a new ``folder`` (which cuts their lineage) and read back."""
     facts = registry_facts(t, p)
-    out = {}
+    stored = {}
     for name in ("scope", "exempt", "contacts"):
-        path = f"{base}/{name}"
-        df = read_parquet_or_none(spark, path)
-        if df is None:
-            getattr(facts, name).write.mode("overwrite").parquet(path)
-            df = spark.read.parquet(path)
-        out[name] = df
-    return RegistryFacts(**out)
+        getattr(facts, name).write.parquet(f"{folder}/{name}")
+        stored[name] = store.spark.read.parquet(f"{folder}/{name}")
+    return RegistryFacts(**stored)
 
 
 @dataclass
@@ -289,30 +284,35 @@ def committed_outbox(store: RunStore, run_date: date) -> DataFrame | None:
     return store.read_committed(run_date, "outbox")
 
 
-def backfill(store: RunStore, t: Tables, p: Policy, first_day: date, last_day: date) -> DataFrame:
-    """Replay the daily run for every day from ``first_day`` to ``last_day``.
+def backfill(
+    store: RunStore,
+    t: Tables,
+    p: Policy,
+    first_day: date,
+    last_day: date,
+    registry_at: Callable[[date], Tables] | None = None,
+) -> DataFrame:
+    """Make the daily run for every day from ``first_day`` to ``last_day``, one after the other.
 
     Each day runs at its own midnight with the logins before it; its prior is
-    the ledger the previous day committed.  The log is rolled up once per
-    name and day (written to the store, which cuts the lineage), and each
-    day's last-login table is derived from that roll-up, so the log is
-    scanned once instead of once per day.  Days already committed are taken
-    as they are, so a backfill that stopped resumes after its last committed
-    day.
+    the ledger the previous day committed.  ``registry_at`` gives the tables as
+    they were on a day; by default all days use ``t``.  The log is rolled up
+    once per name and day, and each day's last logins derive from that.  Days
+    already committed are taken as they are, so a replay that stopped resumes
+    after its last committed day.
     """
     days = [first_day + timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-    until = datetime.combine(last_day, datetime.min.time())
-    rollup_path = f"{store.root}/rollups/daily_activity_until={last_day.isoformat()}"
-    spark = store.spark
-    daily = read_parquet_or_none(spark, rollup_path)
-    if daily is None:
-        daily_activity(t.logins, p.with_(compat=False), until=until).write.mode("overwrite").parquet(rollup_path)
-        daily = spark.read.parquet(rollup_path)
-    facts = stored_registry_facts(store, t, p, f"until={last_day.isoformat()}")
-    out = None
-    for d in days:
-        pd_ = p.with_(as_of=datetime.combine(d, datetime.min.time()))
-        labelled = run_expiry(store, t, pd_, last=last_login_from_daily(daily, d), facts=facts)
-        part = labelled.select(F.lit(d).alias("run_date"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    committed = {d for d, _ in store.committed_attempts()}
+    todo = [d for d in days if d not in committed]
+    if todo:
+        folder = store.new_staging()
+        until = datetime.combine(last_day, datetime.min.time())
+        if not p.compat:
+            daily_activity(t.logins, p, until=until).write.parquet(f"{folder}/daily")
+            daily = store.spark.read.parquet(f"{folder}/daily")
+        facts = stored_registry_facts(store, t, p, folder) if registry_at is None else None
+        for d in todo:
+            last = None if p.compat else last_login_from_daily(daily, d)
+            tables = t if registry_at is None else registry_at(d)
+            run_expiry(store, tables, p.with_(as_of=datetime.combine(d, datetime.min.time())), last=last, facts=facts)
+    return store.read_days("labelled", first_day, last_day).select("run_date", *LABELLED_COLUMNS)

@@ -35,6 +35,17 @@ COMMITS_SCHEMA = T.StructType(
     ]
 )
 
+# The tables of a run.  A committed run may lack the folder of a table or stage that has no rows.
+RUN_TABLES = {
+    "labelled": "entity_id bigint, prior_status string, prior_deadline date, listed boolean, action string, "
+    "status string, deadline date",
+    "ledger": "entity_id bigint, status string, deadline date",
+    "outbox": "notice_id string, entity_id bigint, deadline date, to_address string, to_name string, "
+    "from_address string, from_name string, subject string, body string",
+    "audit": "entity_id bigint, stage string",
+    "stage_counts": "stage string, entities bigint",
+}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, from ``spark.checkpoint.dir``.
@@ -67,7 +78,7 @@ def new_store_root(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/dormancy/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     """Read a Parquet folder, or None when it does not exist yet."""
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
@@ -167,8 +178,35 @@ class RunStore:
         before = [(d, a) for d, a in self.committed_attempts(kind) if d < run_date]
         return before[-1] if before else None
 
+    def new_staging(self) -> str:
+        """A folder for what one job derives on its way; no later job reads it."""
+        return f"{self.root}/staging/{self.new_attempt()}"
+
     def read(self, run_date: date, attempt: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.attempt_path(run_date, attempt, table))
+        """One table of an attempt, or one stage of it as ``audit/stage=<name>``; without a folder it is empty."""
+        schema = "entity_id bigint" if table.startswith("audit/") else RUN_TABLES[table]
+        stored = read_parquet_or_none(self.spark, self.attempt_path(run_date, attempt, table), schema)
+        return self.spark.createDataFrame([], schema) if stored is None else stored
+
+    def _all_days(self, table: str) -> DataFrame:
+        schema = f"{RUN_TABLES[table]}, run_date date, attempt string"
+        stored = read_parquet_or_none(self.spark, self.table_root(table), schema)
+        return self.spark.createDataFrame([], schema) if stored is None else stored
+
+    def read_attempt(self, attempt: str, table: str) -> DataFrame:
+        """One table of all days that an attempt wrote, with their ``run_date``."""
+        return self._all_days(table).where(F.col("attempt") == attempt).drop("attempt")
+
+    def read_days(self, table: str, first: date, last: date) -> DataFrame:
+        """One table of every committed day in a range, with its ``run_date``, read in one scan.
+
+        The day range prunes partitions.  A semi join with the committed
+        attempts, one per day, leaves out those that never committed.
+        """
+        pairs = [(d, a) for d, a in self.committed_attempts() if first <= d <= last]
+        keys = self.spark.createDataFrame(pairs, "run_date date, attempt string")
+        rows = self._all_days(table).where(F.col("run_date").between(F.lit(first), F.lit(last)))
+        return rows.join(F.broadcast(keys), ["run_date", "attempt"], "left_semi").drop("attempt")
 
     def read_committed(self, run_date: date, table: str, kind: str = "run") -> DataFrame | None:
         a = self.committed(run_date, kind)

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pytest
 from registry_builder import Entity, Registry
 
 from dormancy.plans.backfill import vectorised_backfill
@@ -121,3 +122,54 @@ def test_one_pass_backfill_resumes_after_committed_days(spark):
     got = {(r["run_date"].day, r["action"]) for r in rows}
     assert {(1, "open"), (2, "carry"), (14, "carry"), (15, "promote"), (16, "stay")} <= got
     assert committed_outbox(s, date(2024, 7, 3)).count() == 0
+
+
+def test_backfill_keeps_committed_days_after_a_gap(spark):
+    t = Registry([Entity(1)]).tables(spark)
+    s = store(spark)
+    run_expiry(s, t, day(3))
+    before = s.read_committed(date(2024, 7, 3), "outbox").collect()
+    rows = vectorised_backfill(s, t, P, date(2024, 7, 1), date(2024, 7, 5)).collect()
+    assert s.read_committed(date(2024, 7, 3), "outbox").collect() == before and len(before) == 1
+    third = [r for r in rows if r["run_date"].day in (3, 4)]
+    assert sorted((r["run_date"].day, r["action"], r["deadline"].day) for r in third) == [(3, "open", 17), (4, "carry", 17)]
+
+
+def test_backfill_stopped_halfway_keeps_its_finished_blocks(spark, monkeypatch):
+    t = Registry([Entity(1), Entity(2, logins=[(datetime(2023, 6, 1), None), (datetime(2024, 7, 3), None)])]).tables(spark)
+    whole = vectorised_backfill(store(spark), t, P, date(2024, 7, 1), date(2024, 7, 16), block_days=16)
+    s = store(spark)
+    commit = s.commit_days
+
+    def stop_after_two_blocks(days, *rest):
+        if days[0] > date(2024, 7, 6):
+            raise InterruptedError
+        commit(days, *rest)
+
+    monkeypatch.setattr(s, "commit_days", stop_after_two_blocks)
+    with pytest.raises(InterruptedError):
+        vectorised_backfill(s, t, P, date(2024, 7, 1), date(2024, 7, 16), block_days=3)
+    resumed = RunStore(spark, s.root)
+    first_part = resumed.committed_attempts()
+    assert [d.day for d, _ in first_part] == [1, 2, 3, 4, 5, 6]
+    again = vectorised_backfill(resumed, t, P, date(2024, 7, 1), date(2024, 7, 16), block_days=3)
+    assert sorted(again.collect()) == sorted(whole.collect())
+    assert resumed.committed_attempts()[:6] == first_part
+
+
+def test_later_backfill_sees_a_changed_registry_and_policy(spark):
+    s = store(spark)
+    vectorised_backfill(s, Registry([Entity(1)]).tables(spark), P, date(2024, 7, 2), date(2024, 7, 3))
+    changed = Registry([Entity(2)]).tables(spark)
+    rows = vectorised_backfill(s, changed, P.with_(notice_days=5), date(2024, 7, 1), date(2024, 7, 3)).collect()
+    first = [(r["entity_id"], r["action"], r["deadline"]) for r in rows if r["run_date"].day == 1]
+    assert first == [(2, "open", date(2024, 7, 6))]
+
+
+def test_compat_backfill_equals_single_runs(spark):
+    late = Entity(2, logins=[(datetime(2023, 6, 1), None), (datetime(2024, 7, 3, 12), None)])
+    t = Registry([Entity(1), late, Entity(3, ledger=[("pending", date(2024, 7, 2))])]).tables(spark)
+    singles, replay = store(spark), store(spark)
+    want = [(d, *r) for d in (1, 2, 3, 4) for r in run_expiry(singles, t, day(d, compat=True)).collect()]
+    got = vectorised_backfill(replay, t, P.with_(compat=True), date(2024, 7, 1), date(2024, 7, 4)).collect()
+    assert sorted(want, key=str) == sorted(((r[0].day, *r[1:]) for r in got), key=str)
