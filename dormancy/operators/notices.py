@@ -46,7 +46,8 @@ def render_notices(opened: DataFrame, contacts: DataFrame, p: Policy) -> DataFra
     NULL names print as nothing.  The body depends only on the contact and
     entity fields and the deadline.
     """
-    rows = opened.join(contacts, "entity_id", "inner")
+    keys = [c for c in ("run_date", "entity_id") if c in opened.columns and c in contacts.columns]
+    rows = opened.join(contacts, keys, "inner")
     body = F.format_string(
         NOTICE_TEMPLATE,
         F.coalesce("given_name", F.lit("")),

@@ -31,7 +31,7 @@ from dormancy.functions import date_lit
 from dormancy.operators.activity import daily_activity, name_key
 from dormancy.operators.ledger import LABELLED_COLUMNS, LEDGER_COLUMNS
 from dormancy.operators.notices import build_outbox
-from dormancy.plans.run import STAGES, RegistryFacts, prior_ledger, stored_registry_facts
+from dormancy.plans.run import STAGES, RegistryFacts, prior_ledger, registry_facts, stored_registry_facts
 from dormancy.policy import Policy
 from dormancy.sources.store import RunStore
 from dormancy.sources.tables import Tables
@@ -84,14 +84,27 @@ def last_seen_by_day(daily: DataFrame, p: Policy, first: date, last: date) -> Da
     return held.select("name_key", days, "last_seen", "logins")
 
 
+def _between(rows: DataFrame, first: date, last: date) -> DataFrame:
+    return rows.where(F.col("run_date").between(date_lit(first), date_lit(last)))
+
+
+def _on_days(rows: DataFrame, first: date, last: date) -> DataFrame:
+    """Rows with the ``run_date`` they hold on; rows without one hold on every day."""
+    if "run_date" in rows.columns:
+        return _between(rows, first, last)
+    return rows.select("*", F.explode(_day_sequence(date_lit(first), last)).alias("run_date"))
+
+
 def classify_days(facts: RegistryFacts, by_day: DataFrame, p: Policy, first: date, last: date) -> DataFrame:
-    """Stage flags of every in-scope entity on every run day (run at the day's midnight)."""
-    days = F.explode(_day_sequence(date_lit(first), last)).alias("run_date")
-    scope = facts.scope.select("*", name_key("name", p.ignore_case).alias("name_key"), days)
+    """Stage flags of every in-scope entity on every run day (run at the day's midnight).
+
+    Facts with a ``run_date`` hold on that day, others on all days.
+    """
+    scope = _on_days(facts.scope, first, last).withColumn("name_key", name_key("name", p.ignore_case))
     joined = scope.join(by_day, ["name_key", "run_date"], "left")
-    exempt = facts.exempt.select("entity_id", F.lit(True).alias("__exempt"))
-    contacts = facts.contacts.select("entity_id", F.lit(True).alias("__contact"))
-    joined = joined.join(exempt, "entity_id", "left").join(contacts, "entity_id", "left")
+    for rows, flag in ((facts.exempt, "__exempt"), (facts.contacts, "__contact")):
+        keys = [c for c in ("run_date", "entity_id") if c in rows.columns]
+        joined = joined.join(rows.select(*keys, F.lit(True).alias(flag)), keys, "left")
     as_of = F.col("run_date").cast("timestamp_ntz")
     seen = F.coalesce(F.col("last_seen") < as_of, F.lit(False))
     idle = F.coalesce(F.col("last_seen") < as_of - F.expr(f"INTERVAL {p.idle_days} DAYS"), F.lit(False))
@@ -181,41 +194,43 @@ def _stage_rows(days: DataFrame, facts: RegistryFacts, first: date, last: date)
         F.when(F.col("listed"), F.lit("contacts")),
     )
     rows = days.select("run_date", "entity_id", F.explode(F.filter(tags, lambda x: x.isNotNull())).alias("stage"))
-    exempt = facts.exempt.select(
-        F.explode(_day_sequence(date_lit(first), last)).alias("run_date"), "entity_id", F.lit("exempt").alias("stage")
-    )
+    exempt = _on_days(facts.exempt, first, last).select("run_date", "entity_id", F.lit("exempt").alias("stage"))
     return rows.unionByName(exempt)
 
 
 def vectorised_backfill(
-    store: RunStore, t: Tables, p: Policy, first_day: date, last_day: date, block_days: int = BLOCK_DAYS
+    store: RunStore,
+    t: Tables,
+    p: Policy,
+    first_day: date,
+    last_day: date,
+    block_days: int = BLOCK_DAYS,
+    facts: RegistryFacts | None = None,
 ) -> DataFrame:
     """Replay the daily run for every day from ``first_day`` to ``last_day``.
 
     Returns ``run_date`` plus the labelled ledger columns of every day.  A
     day's prior is the newest committed ledger before it, or the state of the
-    input ledger.  Logins count before each day's midnight.
+    input ledger.  Logins count before each day's midnight.  ``facts`` may
+    give each day its own registry (see ``history.dated_facts``); by default
+    every day uses the registry in ``t``.
     """
     committed = {d for d, _ in store.committed_attempts()}
     todo = [d for d in _days(first_day, last_day) if d not in committed]
     if todo:
-        days, facts = _store_classified(store, t, p, todo[0], todo[-1])
+        days, facts = _store_classified(store, t, p, facts or registry_facts(t, p), todo[0], todo[-1])
         for first, last in _blocks(todo, block_days):
             _replay(store, t, p, days, facts, first, last)
     return store.read_days("labelled", first_day, last_day).select("run_date", *LABELLED_COLUMNS)
 
 
-def _between(rows: DataFrame, first: date, last: date) -> DataFrame:
-    return rows.where(F.col("run_date").between(date_lit(first), date_lit(last)))
-
-
 def _store_classified(
-    store: RunStore, t: Tables, p: Policy, first: date, last: date
+    store: RunStore, t: Tables, p: Policy, facts: RegistryFacts, first: date, last: date
 ) -> tuple[DataFrame, RegistryFacts]:
     """Every day's stage flags and the registry facts, stored for this replay."""
     folder = store.new_staging()
     until = None if p.compat else datetime.combine(last, datetime.min.time())
-    facts = stored_registry_facts(store, t, p, folder)
+    facts = stored_registry_facts(store, facts, folder)
     by_day = last_seen_by_day(daily_activity(t.logins, p, until=until), p, first, last)
     classify_days(facts, by_day, p, first, last).write.parquet(f"{folder}/days")
     return store.spark.read.parquet(f"{folder}/days"), facts

@@ -27,6 +27,8 @@ from dormancy.operators import ledger as led
 from dormancy.operators import notices as note
 from dormancy.operators import registry as reg
 from dormancy.plans.backfill import vectorised_backfill
+from dormancy.plans.cleanup import remove_from_registry
+from dormancy.plans.history import dated_facts
 from dormancy.plans.incremental import LastActivityTable
 from dormancy.plans.run import ExpiryRun, RunSets, run_expiry, run_sets, stage_counts as count_stages
 from dormancy.plans.run import write_audit
@@ -54,6 +56,7 @@ STANDARD = Policy(
 COMPAT = STANDARD.with_(compat=True)
 CASE_SENSITIVE = STANDARD.with_(ignore_case=False)
 PRODUCTION = STANDARD.with_(state="prodaccepted")
+PROVIDERS = STANDARD.with_(entity_type="saml20-idp")
 CONTACT_ROUTE = STANDARD.with_(route="contact")
 
 # Incremental merge: the stored table covers logins before the first of June,
@@ -506,6 +509,33 @@ def expiry_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vectorised_backfill(store, _t(spark, sf_dir), STANDARD, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
 
 
+def historical_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same replay with each day judged by the registry as it was at that day's midnight."""
+    t = _t(spark, sf_dir)
+    history = scan_table(spark, sf_dir, "connection_history")
+    facts = dated_facts(t, history, STANDARD, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    store = _store(spark, "historical_backfill")
+    return vectorised_backfill(store, t, STANDARD, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY, facts=facts)
+
+
+def registry_cleanup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The registry written without its removable entities, and what was removed of each."""
+    t = _t(spark, sf_dir)
+    removable = led.next_ledger(_labelled(t)).where("status = 'removable'").select("entity_id")
+    folder = f"{new_store_root(spark, 'registry_cleanup')}/run_date={RUN_AS_OF.date().isoformat()}"
+    return remove_from_registry(t, _stored(removable, "removable"), folder)
+
+
+def idp_expiry_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Identity providers with the logins made through them, whether they are unused, and whom to warn."""
+    t = _t(spark, sf_dir)
+    through = t.with_logins(t.logins.withColumn("spentityid", F.col("idpentityid")))
+    slots = con.current_contact_slots(t.connections, t.metadata, PROVIDERS)
+    emails = con.first_valid_contact(con.valid_contact_slots(slots, PROVIDERS)).select("entity_id", "email")
+    providers = cand.classify(through, PROVIDERS).join(emails, "entity_id", "left")
+    return providers.select("entity_id", "name", "created_at", "last_seen", "logins", "reason", "email")
+
+
 # Ingest and streams -----------------------------------------------------
 
 

@@ -14,7 +14,6 @@ or the state of the imported ledger table when the store has none.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -65,9 +64,8 @@ def registry_facts(t: Tables, p: Policy) -> RegistryFacts:
     return RegistryFacts(scope, exempt, contacts)
 
 
-def stored_registry_facts(store: RunStore, t: Tables, p: Policy, folder: str) -> RegistryFacts:
+def stored_registry_facts(store: RunStore, facts: RegistryFacts, folder: str) -> RegistryFacts:
     """Registry facts written below a new ``folder`` (which cuts their lineage) and read back."""
-    facts = registry_facts(t, p)
     stored = {}
     for name in ("scope", "exempt", "contacts"):
         getattr(facts, name).write.parquet(f"{folder}/{name}")
@@ -284,20 +282,12 @@ def committed_outbox(store: RunStore, run_date: date) -> DataFrame | None:
     return store.read_committed(run_date, "outbox")
 
 
-def backfill(
-    store: RunStore,
-    t: Tables,
-    p: Policy,
-    first_day: date,
-    last_day: date,
-    registry_at: Callable[[date], Tables] | None = None,
-) -> DataFrame:
+def backfill(store: RunStore, t: Tables, p: Policy, first_day: date, last_day: date) -> DataFrame:
     """Make the daily run for every day from ``first_day`` to ``last_day``, one after the other.
 
     Each day runs at its own midnight with the logins before it; its prior is
-    the ledger the previous day committed.  ``registry_at`` gives the tables as
-    they were on a day; by default all days use ``t``.  The log is rolled up
-    once per name and day, and each day's last logins derive from that.  Days
+    the ledger the previous day committed.  The log is rolled up once per name
+    and day, and each day's last logins derive from that.  Days
     already committed are taken as they are, so a replay that stopped resumes
     after its last committed day.
     """
@@ -310,9 +300,8 @@ def backfill(
         if not p.compat:
             daily_activity(t.logins, p, until=until).write.parquet(f"{folder}/daily")
             daily = store.spark.read.parquet(f"{folder}/daily")
-        facts = stored_registry_facts(store, t, p, folder) if registry_at is None else None
+        facts = stored_registry_facts(store, registry_facts(t, p), folder)
         for d in todo:
             last = None if p.compat else last_login_from_daily(daily, d)
-            tables = t if registry_at is None else registry_at(d)
-            run_expiry(store, tables, p.with_(as_of=datetime.combine(d, datetime.min.time())), last=last, facts=facts)
+            run_expiry(store, t, p.with_(as_of=datetime.combine(d, datetime.min.time())), last=last, facts=facts)
     return store.read_days("labelled", first_day, last_day).select("run_date", *LABELLED_COLUMNS)

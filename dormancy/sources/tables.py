@@ -65,6 +65,17 @@ EXPIRY_LEDGER = T.StructType(
     ]
 )
 
+CONNECTION_HISTORY = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("eid", T.LongType()),
+        T.StructField("revision_nr", T.IntegerType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("created", T.TimestampNTZType()),
+        T.StructField("valid_from", T.TimestampNTZType()),
+    ]
+)
+
 LEDGER_FILES = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
@@ -77,6 +88,7 @@ LEDGER_FILES = T.StructType(
 SCHEMAS = {
     "connections": CONNECTIONS,
     "connection_revisions": CONNECTION_REVISIONS,
+    "connection_history": CONNECTION_HISTORY,
     "login_log": LOGIN_LOG,
     "entity_metadata": ENTITY_METADATA,
     "expiry_ledger": EXPIRY_LEDGER,
@@ -95,11 +107,15 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     Spark alone would read such a column as NULL, and a renamed log column would
     then pass for a log without logins.
     """
-    stored = {column.lower() for column in spark.read.parquet(path).columns}
+    _require_columns(spark.read.parquet(path), path, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _require_columns(rows: DataFrame, source: str, schema: T.StructType) -> None:
+    stored = {column.lower() for column in rows.columns}
     missing = [column for column in schema.names if column.lower() not in stored]
     if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path)
+        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -136,3 +152,25 @@ def load_tables(spark: SparkSession, root: str) -> Tables:
         metadata=scan_table(spark, root, "entity_metadata"),
         ledger=scan_table(spark, root, "expiry_ledger"),
     )
+
+
+def catalog_tables(spark: SparkSession, registry: str, logs: str, ledger: DataFrame) -> Tables:
+    """Bundle the run inputs from catalog tables of two databases, with the ledger a run starts from.
+
+    ``registry`` holds ``connections`` and ``connection_revisions``, ``logs``
+    holds ``login_log`` and ``entity_metadata``.  A missing table or column is
+    an error; other columns and their order don't matter.
+    """
+
+    def table(database: str, name: str) -> DataFrame:
+        rows, schema = spark.table(f"{database}.{name}"), SCHEMAS[name]
+        _require_columns(rows, f"{database}.{name}", schema)
+        return rows.select(*[rows[field.name].cast(field.dataType).alias(field.name) for field in schema])
+
+    return Tables(
+        connections=table(registry, "connections"),
+        revisions=table(registry, "connection_revisions"),
+        logins=table(logs, "login_log"),
+        metadata=table(logs, "entity_metadata"),
+        ledger=ledger,
+    )
