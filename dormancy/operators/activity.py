@@ -252,5 +252,4 @@ def provider_usage(logins: DataFrame, p: Policy) -> DataFrame:
         F.countDistinct("userid").alias("users"),
         F.max("loginstamp").alias("last_seen"),
     )
-    providers = per_pair.groupBy("name_key").agg(F.count(F.lit(1)).alias("providers"))
-    return per_pair.join(providers, "name_key")
+    return per_pair.withColumn("providers", F.count(F.lit(1)).over(Window.partitionBy("name_key")))

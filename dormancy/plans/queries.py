@@ -548,7 +548,7 @@ def login_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def registry_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per entity, whether its revision pointer is sound, stored as a registry snapshot."""
     root = new_store_root(spark, "registry_ingest")
-    return ingest_registry(spark, sf_dir, f"{root}/registry_health/run_date={RUN_AS_OF.date().isoformat()}")
+    return ingest_registry(spark, sf_dir, f"{root}/run_date={RUN_AS_OF.date().isoformat()}")
 
 
 def last_activity_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dormancy.operators.registry import registry_health
-from dormancy.sources.tables import LOGIN_LOG, read_declared, scan_table
+from dormancy.sources.tables import LOGIN_LOG, read_declared, scan_table, table_path
 
 
 def split_login_log(logins: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,12 +47,13 @@ def ingest_login_log(spark: SparkSession, source: str, target: str, quarantine:
     return spark.read.schema(landed_schema).parquet(target)
 
 
-def ingest_registry(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Read the three registry tables with declared schemas and snapshot their health."""
-    health = registry_health(
-        scan_table(spark, root, "connections"),
-        scan_table(spark, root, "connection_revisions"),
-        scan_table(spark, root, "entity_metadata"),
-    )
-    health.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def ingest_registry(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Store a snapshot of the three registry tables below ``folder``, with the health of each entity.
+
+    Returns the stored health; the tables can be read with ``scan_table``.
+    """
+    names = ("connections", "connection_revisions", "entity_metadata")
+    for name in names:
+        scan_table(spark, root, name).write.parquet(table_path(folder, name))
+    registry_health(*[scan_table(spark, folder, name) for name in names]).write.parquet(table_path(folder, "health"))
+    return spark.read.parquet(table_path(folder, "health"))
