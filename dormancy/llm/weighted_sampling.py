@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 32
+SAMPLES = 128
 TOGETHER = 8
 QUANTILES = 1024
 DIGITS = 4

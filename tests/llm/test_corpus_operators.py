@@ -180,6 +180,21 @@ def test_fingerprints_agree_as_often_as_texts_overlap(spark, odd):
     assert same[1] == same[2] != same[4]
 
 
+def test_likeness_is_close_to_the_similarity_at_the_usual_size(spark):
+    texts, expected = [], {}
+    for pair in range(200):
+        words, common = [f"w{pair}x{i}" for i in range(100)], 85 if pair % 2 else 70
+        middle = (100 + common) // 2
+        texts.append((pair, " ".join(words[:middle]), " ".join(words[:common] + words[middle:])))
+        expected[pair] = common / 100
+    rows = spark.createDataFrame(texts, "pair long, a string, b string")
+    sides = rows.selectExpr("pair", "inline(array(struct('a' AS side, a AS text), struct('b' AS side, b AS text)))")
+    prints = fingerprints(sides, ["pair", "side"]).groupBy("pair").pivot("side", ["a", "b"]).agg(F.first("fingerprint"))
+    got = prints.select("pair", likeness(F.col("a"), F.col("b")).alias("likeness")).collect()
+    errors = np.array([r.likeness - expected[r.pair] for r in got])
+    assert len(errors) == 200 and np.sqrt(np.mean(errors**2)) < 0.05
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     rng = np.random.default_rng(5)
     model = language_model.HiddenMarkovModel.from_counts(rng.random(3 + 9 + 3 * language_model.CLASSES), 3)
