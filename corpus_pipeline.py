@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dormancy.llm.corpus import keep, read_table
+from dormancy.llm.corpus import keep, number_rows, read_table
 from dormancy.llm.decontamination import test_overlaps
 from dormancy.llm.packing import pack_documents
 from dormancy.llm.personal_data import find_personal_data, redacted
@@ -25,9 +25,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    copies = near_duplicates(docs, shingle=3, radius=3).where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group, the one with the smallest id.
+
+    Rows are told apart by a number of their own, so ids may repeat or be NULL.
+    A NULL id comes after all others; of rows with equal ids, any one stays.
+    """
+    rows = number_rows(docs, "__row", "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), shingle=3, radius=3)
+    groups = groups.select(F.col("doc_id").alias("__row"), F.col("component_id").alias("__group"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    first = rows.select("__row", "doc_id").join(groups, "__row").groupBy("__group").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.__row"), "__row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

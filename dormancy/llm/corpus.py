@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dormancy.sources.store import new_store_root
 
@@ -21,3 +22,11 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     path = new_store_root(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def number_rows(df: DataFrame, column: str, label: str) -> DataFrame:
+    """The rows of a frame with a number of their own in ``column``.
+
+    They are stored with it, so a row has the same number each time it is read.
+    """
+    return keep(df.withColumn(column, F.monotonically_increasing_id()), label)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dormancy.llm import chat_format, decontamination, language_model, packing, personal_data, simhash, toxicity
 from dormancy.llm.components import components
 from dormancy.llm.token_counts import count_tokens
@@ -118,6 +119,15 @@ def test_simhash_of_odd_rows(odd):
     assert simhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(6)
+    a, b, c = (sentence(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, a), (2, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (2, c)], key=str)
+
+
 def test_masks_see_equal_words_around_any_two_replaced():
     for replaced in itertools.combinations(range(decontamination.OVERLAP), decontamination.REPLACED):
         assert any(
