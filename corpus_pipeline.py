@@ -40,8 +40,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the ``benchmark`` table."""
-    found = test_overlaps(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs, "__row", "numbered-documents")
+    texts = rows.select(F.col("__row").alias("doc_id"), "text")
+    found = test_overlaps(texts, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("__row")).distinct()
+    return rows.join(found, "__row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ OVERLAP = 12
 REPLACED = 2
 SIEVE_BITS = 24
 NOT_WORD = re.compile(r"[\W_]+")
-STRETCH = "doc_id bigint, start bigint, words array<int>, seeds array<struct<at: int, seed: bigint>>"
+STRETCH = "doc bigint, doc_id bigint, start bigint, words array<int>, seeds array<struct<at: int, seed: bigint>>"
 
 
 def plain_token(part: str) -> str:
@@ -56,23 +56,25 @@ def seeds(hashes: np.ndarray, mask: int) -> np.ndarray:
 
 
 def _test_seeds(items: DataFrame) -> DataFrame:
-    """``item, place, seed`` of every window of the test items, and the item's word hashes."""
+    """Each test item with a number ``item`` of its own, its word hashes and the seeds of its windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, bounds = word_hashes(batch.column(1))
             rows = []
-            for item, a, b in zip(batch.column(0).to_pylist(), bounds, bounds[1:]):
+            for item_id, item, a, b in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), bounds, bounds[1:]):
                 found = [seeds(hashes[a:b], mask).view(np.int64).tolist() for mask in range(len(MASKS))]
                 every = [{"at": i, "seed": seed} for one in found for i, seed in enumerate(one)]
-                rows.append({"item_id": item, "item_words": hashes[a:b].view(np.int32).tolist(), "item_seeds": every})
+                words = hashes[a:b].view(np.int32).tolist()
+                rows.append({"item": item, "item_id": item_id, "item_words": words, "item_seeds": every})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     seed = pa.struct([("at", pa.int32()), ("seed", pa.int64())])
-    schema = pa.schema([("item_id", pa.int64()), ("item_words", pa.list_(pa.int32())), ("item_seeds", pa.list_(seed))])
+    ids = [("item", pa.int64()), ("item_id", pa.int64())]
+    schema = pa.schema([*ids, ("item_words", pa.list_(pa.int32())), ("item_seeds", pa.list_(seed))])
     rows = items.where("text IS NOT NULL").select(F.col("item_id").cast("bigint"), "text").distinct()
-    return rows.mapInArrow(
-        run, "item_id bigint, item_words array<int>, item_seeds array<struct<at: int, seed: bigint>>"
+    return rows.withColumn("item", F.monotonically_increasing_id()).mapInArrow(
+        run, "item bigint, item_id bigint, item_words array<int>, item_seeds array<struct<at: int, seed: bigint>>"
     )
 
 
@@ -113,12 +115,13 @@ def _stretches(documents: DataFrame, sieve: np.ndarray, pad: int = 2 * OVERLAP)
             at, seed = at[order], seed[order]
             text = np.searchsorted(bounds, at, "right") - 1
             new = np.flatnonzero((np.diff(at, prepend=-pad - 1) > pad) | (np.diff(text, prepend=-1) > 0))
-            ids, rows = slab.column(0).to_pylist(), []
+            ids, numbers, rows = slab.column(0).to_pylist(), slab.column(2).to_pylist(), []
             for i, j in zip(new.tolist(), [*new[1:].tolist(), len(at)]):
                 first, last = bounds[text[i]], bounds[text[i] + 1]
                 a, b = max(first, at[i] - pad), min(last, at[j - 1] + pad)
                 rows.append(
                     {
+                        "doc": numbers[text[i]],
                         "doc_id": ids[text[i]],
                         "start": int(a - first),
                         "words": hashes[a:b].view(np.int32).tolist(),
@@ -129,9 +132,10 @@ def _stretches(documents: DataFrame, sieve: np.ndarray, pad: int = 2 * OVERLAP)
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     found = pa.struct([("at", pa.int32()), ("seed", pa.int64())])
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("words", pa.list_(pa.int32())), ("seeds", pa.list_(found))])
-    rows = documents.where("text IS NOT NULL AND doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
-    return rows.mapInArrow(run, STRETCH)
+    numbers = [(name, pa.int64()) for name in ("doc", "doc_id", "start")]
+    schema = pa.schema([*numbers, ("words", pa.list_(pa.int32())), ("seeds", pa.list_(found))])
+    rows = documents.where("text IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
+    return rows.withColumn("doc", F.monotonically_increasing_id()).mapInArrow(run, STRETCH)
 
 
 def equal_run(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -157,16 +161,17 @@ def test_overlaps(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     Reads ``doc_id`` and ``text`` of the documents, ``item_id`` and ``text`` of the
     items.  Returns the longest overlap of each pair: ``doc_id, item_id, start`` (in
-    words), ``n_words, n_equal``.  NULL texts, and items of fewer than 12 words,
+    words), ``n_words, n_equal``.  Pairs are of rows, whose ids may repeat or be
+    NULL; only items equal in id and text count once.  NULL texts, and items of fewer than 12 words,
     overlap nothing.
     """
     found = keep(_test_seeds(items), "test-seeds")
     stretches = keep(_stretches(documents, _sieve(found)).withColumn("row", F.monotonically_increasing_id()), "stretches")
     seen = stretches.select("row", F.inline("seeds"))
-    tests = found.select("item_id", F.inline("item_seeds")).withColumnRenamed("at", "place")
-    hits = seen.join(tests, "seed").select("row", "item_id", (F.col("at") - F.col("place")).alias("shift")).distinct()
-    pairs = hits.join(stretches.select("row", "doc_id", "start", "words"), "row")
-    pairs = pairs.join(found.select("item_id", "item_words"), "item_id")
+    tests = found.select("item", F.inline("item_seeds")).withColumnRenamed("at", "place")
+    hits = seen.join(tests, "seed").select("row", "item", (F.col("at") - F.col("place")).alias("shift")).distinct()
+    pairs = hits.join(stretches.select("row", "doc", "doc_id", "start", "words"), "row")
+    pairs = pairs.join(found.select("item", "item_id", "item_words"), "item")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,14 +180,13 @@ def test_overlaps(documents: DataFrame, items: DataFrame) -> DataFrame:
                 equal_run(np.array(w.values), np.array(i.values), shift.as_py()) for w, i, shift, _ in zip(*columns)
             ]
             first, size, equal = np.array(rows, np.int64).reshape(-1, 3).T
-            values = [batch.column("doc_id"), batch.column("item_id"), first + columns[3].to_numpy(), size, equal]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in values], ["doc_id", "item_id", "start", "n_words", "n_equal"]
-            )
+            values = [pa.array(x) for x in (first + columns[3].to_numpy(), size, equal)]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ids), *values], [*ids, "start", "n_words", "n_equal"])
 
-    checked = pairs.mapInArrow(run, "doc_id bigint, item_id bigint, start bigint, n_words bigint, n_equal bigint")
+    ids = ["doc", "item", "doc_id", "item_id"]
+    checked = pairs.mapInArrow(run, ", ".join(f"{name} bigint" for name in [*ids, "start", "n_words", "n_equal"]))
     best = F.max(F.struct("n_words", "n_equal", (-F.col("start")).alias("start"))).alias("best")
-    longest = checked.where("n_words > 0").groupBy("doc_id", "item_id").agg(best)
+    longest = checked.where("n_words > 0").groupBy(*ids).agg(best)
     return longest.select("doc_id", "item_id", (-F.col("best.start")).alias("start"), "best.n_words", "best.n_equal")
 
 

@@ -149,6 +149,18 @@ def test_passages_are_found_with_replaced_words(spark, odd):
     assert decontamination.test_overlaps(odd, items).count() == 0
 
 
+def test_passages_are_found_whatever_the_ids(spark, tmp_path):
+    rng = random.Random(7)
+    first, second, clean = (sentence(rng, 30) for _ in range(3))
+    docs = spark.createDataFrame([(None, first), (5, second), (5, clean), (None, clean)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, first), (None, second)], "item_id long, text string")
+    found = decontamination.test_overlaps(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(None, 7), (5, None)} and len(found) == 2
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {(5, clean), (None, clean)} and len(kept) == 2
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Made-up addresses, numbers and a made-up credential.
     text = 'é a.b@c.de, 1.2.3.4 or 1.2.3.400; +1 (2) 345-67890 card 4111 1111 1111 1111 token = "ab12cd34ef56ab12cd34ef56" end'
