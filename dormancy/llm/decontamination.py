@@ -142,10 +142,13 @@ def equal_run(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int
     """Where an item lies in some words at a given shift: first word, number of words, equal ones.
 
     Covers all windows of ``OVERLAP`` words of which at most ``REPLACED`` differ;
-    (0, 0, 0) when there is none.
+    a shorter item must be there whole, with all words equal.  (0, 0, 0) when
+    there is none.
     """
     first, last = max(0, shift), min(len(words), shift + len(item))
     equal = words[first:last] == item[first - shift : last - shift]
+    if len(item) < OVERLAP and len(equal) == len(item) and equal.all():
+        return first, len(item), len(item)
     if len(equal) < OVERLAP:
         return 0, 0, 0
     total = np.concatenate([[0], np.cumsum(equal)])
@@ -162,8 +165,9 @@ def test_overlaps(documents: DataFrame, items: DataFrame) -> DataFrame:
     Reads ``doc_id`` and ``text`` of the documents, ``item_id`` and ``text`` of the
     items.  Returns the longest overlap of each pair: ``doc_id, item_id, start`` (in
     words), ``n_words, n_equal``.  Pairs are of rows, whose ids may repeat or be
-    NULL; only items equal in id and text count once.  NULL texts, and items of fewer than 12 words,
-    overlap nothing.
+    NULL; only items equal in id and text count once.  Items of 8 to 11
+    words must be there whole and unchanged.  NULL texts, and items of fewer than
+    8 words, which ordinary sentences may hold by chance, overlap nothing.
     """
     found = keep(_test_seeds(items), "test-seeds")
     stretches = keep(_stretches(documents, _sieve(found)).withColumn("row", F.monotonically_increasing_id()), "stretches")

@@ -161,6 +161,17 @@ def test_passages_are_found_whatever_the_ids(spark, tmp_path):
     assert {tuple(r) for r in kept} == {(5, clean), (None, clean)} and len(kept) == 2
 
 
+@pytest.mark.parametrize("size", range(8, 12))
+def test_short_passages_are_found_whole(size):
+    words = np.arange(100, 140, dtype=np.int32)
+    item = words[20 : 20 + size]
+    shared = [np.isin(decontamination.seeds(item.view(np.uint32), m), decontamination.seeds(words.view(np.uint32), m)) for m in range(3)]
+    assert any(x.any() for x in shared)
+    assert decontamination.equal_run(words, item, 20) == (20, size, size)
+    assert decontamination.equal_run(np.where(words == 123, 0, words), item, 20) == (0, 0, 0)
+    assert decontamination.equal_run(words[:27], item, 20) == (0, 0, 0)
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Made-up addresses, numbers and a made-up credential.
     text = 'é a.b@c.de, 1.2.3.4 or 1.2.3.400; +1 (2) 345-67890 card 4111 1111 1111 1111 token = "ab12cd34ef56ab12cd34ef56" end'
