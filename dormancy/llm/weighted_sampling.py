@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 128
-TOGETHER = 8
+TOGETHER = 4
 QUANTILES = 1024
 DIGITS = 4
 
@@ -47,27 +47,54 @@ def _sample(number: int, widths: Column, heights: Column) -> Column:
     return F.shiftleft(((rank + 512) * float(1 << 21)).cast("bigint"), 32).bitwiseOR(name)
 
 
-def fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
+def fingerprints(
+    texts: DataFrame, keys: list[str], samples: int = SAMPLES, versions: tuple[str, ...] = ("text",)
+) -> DataFrame:
     """``keys`` and ``fingerprint`` of each text, four hexadecimal digits per sample.
 
     ``keys`` must tell the rows of ``texts`` apart.  Words are separated by spaces
     and line breaks and compared in lower case.  Equal texts have equal fingerprints; NULL
     counts as empty, and empty texts are like each other only.  If ``texts`` is
     already partitioned by some of the keys, nothing is shuffled.
+
+    ``versions`` may name several columns with texts that share most of their
+    words; the random numbers of a shared word are then drawn once.  Each further
+    version has a column of its own, ``fingerprint_<name>``.
     """
-    words = F.explode(F.split(F.replace(F.lower(F.coalesce("text", F.lit(""))), F.lit("\n"), F.lit(" ")), " "))
-    counted = texts.select(*keys, words.alias("word")).select(*keys, F.xxhash64("word").alias("mark"))
-    weighted = counted.groupBy(*keys, "mark").agg(F.ln(F.count("*")).alias("weight"))
+    plain = [F.replace(F.lower(F.coalesce(name, F.lit(""))), F.lit("\n"), F.lit(" ")) for name in versions]
+    texts = texts.select(*keys, F.posexplode(F.array(*plain)).alias("version", "text"))
+    words = texts.select(*keys, "version", F.explode(F.split("text", " ")).alias("word"))
+    marked = words.select(*keys, "version", F.xxhash64("word").alias("mark"))
+    counts = [F.count_if(F.col("version") == i).alias(f"count{i}") for i in range(len(versions))]
+    counted = marked.groupBy(*keys, "mark").agg(*counts)
+    # A row per distinct count of a word, with the versions in which it occurs so often.
+    of = [F.when(F.col(f"count{i}") > 0, F.struct(F.col(f"count{i}").alias("n"), F.lit(i).alias("version"))) for i in range(len(versions))]
+    if len(versions) == 1:
+        weighted = counted.select(*keys, "mark", F.array(F.lit(0)).alias("in"), F.ln("count0").alias("weight"))
+    else:
+        found = F.array_compact(F.array(*of))
+        times = F.transform(
+            F.array_distinct(F.transform(found, lambda x: x["n"])),
+            lambda n: F.struct(F.transform(F.filter(found, lambda x: x["n"] == n), lambda x: x["version"]).alias("in"), F.ln(n).alias("weight")),
+        )
+        weighted = counted.select(*keys, "mark", F.inline(times))
     # Java compiles the code for a few samples at a time; for all at once it would only interpret it.
     parts = weighted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit((samples - 1) // TOGETHER))))
     names = [f"s{i}" for i in range(TOGETHER)]
     tables = F.lit(gamma_quantiles()), F.lit(np.log(gamma_quantiles()))
-    ranked = parts.select(*keys, "part", *[_sample(i, *tables).alias(name) for i, name in enumerate(names)])
-    drawn = ranked.groupBy(*keys, "part").agg(*[F.min(name).alias(name) for name in names])
+    ranked = parts.select(*keys, "part", "in", *[_sample(i, *tables).alias(name) for i, name in enumerate(names)])
+    ranked = ranked.select(*keys, "part", F.explode("in").alias("version"), *names)
+    drawn = ranked.groupBy(*keys, "version", "part").agg(*[F.min(name).alias(name) for name in names])
     digits = F.concat(*[F.lpad(F.hex(F.col(name).bitwiseAND(F.lit(0xFFFF))), DIGITS, "0") for name in names])
-    listed = drawn.select(*keys, F.struct("part", F.lower(digits).alias("digits")).alias("drawn"))
+    listed = drawn.select(*keys, F.struct("version", "part", F.lower(digits).alias("digits")).alias("drawn"))
     listed = listed.groupBy(*keys).agg(F.array_sort(F.collect_list("drawn")).alias("drawn"))
-    return listed.select(*keys, F.substring(F.array_join("drawn.digits", ""), 1, DIGITS * samples).alias("fingerprint"))
+
+    def joined(version: int) -> Column:
+        own = F.transform(F.filter("drawn", lambda x: x["version"] == version), lambda x: x["digits"])
+        return F.substring(F.array_join(own, ""), 1, DIGITS * samples)
+
+    names = ["fingerprint", *[f"fingerprint_{name}" for name in versions[1:]]]
+    return listed.select(*keys, *[joined(i).alias(name) for i, name in enumerate(names)])
 
 
 def likeness(a: Column, b: Column) -> Column:
