@@ -56,7 +56,8 @@ class WordEncoder:
         words, tails = [], []
         for part in parts:
             word = part.rstrip(".,;:!?")
-            if not word[-1:].isalnum():
+            # In lower case a word may end in a mark, which tokenizers join with what follows.
+            if not word[-1:].lower()[-1:].isalnum():
                 word = part
             tails.append(part[len(word) :])
             # A capital sigma has two small forms, which libraries choose differently.
