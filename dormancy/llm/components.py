@@ -7,24 +7,35 @@ from pyspark.sql import functions as F
 
 from dormancy.llm.corpus import keep
 
+HEAVY = 256
 
-def _hang(links: DataFrame) -> DataFrame:
-    """Each node ``a`` with the smallest node it is linked to, itself included."""
-    return links.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
 
+def _with_lowest(links: DataFrame, heavy_links: int) -> DataFrame:
+    """Each link with ``low``, the smallest node that its ``a`` is linked to, itself included.
 
-def _large_star(links: DataFrame) -> DataFrame:
+    A node with more than ``heavy_links`` links has them dealt over several
+    tasks, each with a copy of the node's ``low``.
+    """
+    low = links.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("*").alias("links"))
+    slots = F.ceil(F.col("links") / heavy_links).cast("int")
+    # The number of heavy nodes is bounded, as their links add up to all links at most.
+    heavy = F.broadcast(low.where(F.col("links") > heavy_links).select("a", slots.alias("slots")))
+    slot = F.pmod(F.hash("b"), F.coalesce("slots", F.lit(1))).alias("slot")
+    dealt = links.join(heavy, "a", "left").select("a", "b", slot)
+    return dealt.join(low.select("a", "low", F.explode(F.sequence(F.lit(0), slots - 1)).alias("slot")), ["a", "slot"])
+
+
+def _large_star(links: DataFrame, heavy_links: int) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.join(_hang(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return _with_lowest(both, heavy_links).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, heavy_links: int) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    low = _hang(links)
-    moved = links.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    own = low.select("a", F.col("low").alias("b"))
-    return moved.unionByName(own).where("a > b").distinct()
+    found = _with_lowest(links, heavy_links)
+    ends = F.array(F.struct(F.col("b").alias("a"), F.col("low").alias("b")), F.struct("a", F.col("low").alias("b")))
+    return found.select(F.inline(ends)).where("a > b").distinct()
 
 
 def _state(links: DataFrame) -> tuple:
@@ -42,14 +53,14 @@ def components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until the links stop changing,
     which takes a number of rounds that grows with the logarithm of the graph.
-    A node's links are only ever reduced by partial aggregates and joins, so a
-    node with very many links does not gather them in one task.
+    A node with very many links has them dealt over several tasks.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = keep(links.where("a > b").distinct(), "links")
     before = _state(links)
     while before[0]:
-        links = keep(_small_star(_large_star(links)), "links")
+        heavy_links = max(HEAVY, before[0] // 1000)
+        links = keep(_small_star(_large_star(links, heavy_links), heavy_links), "links")
         after = _state(links)
         if after == before:
             break
