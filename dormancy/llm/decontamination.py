@@ -21,6 +21,8 @@ from dormancy.llm.corpus import keep, read_table
 from dormancy.llm.tokenizing import numbered_words, slabs
 
 MASKS = ("1101010101", "11001111", "111100101")
+# Items too short for the masks above are hashed whole.
+WHOLE = ("11111", "111111", "1111111")
 OVERLAP = 12
 REPLACED = 2
 SIEVE_BITS = 24
@@ -46,8 +48,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def seeds(hashes: np.ndarray, mask: int) -> np.ndarray:
     """The hash of the words that a mask sees, for each place where its window fits."""
-    seen = [i for i, bit in enumerate(MASKS[mask]) if bit == "1"]
-    n = max(0, len(hashes) - len(MASKS[mask]) + 1)
+    bits = (*MASKS, *WHOLE)[mask]
+    seen = [i for i, bit in enumerate(bits) if bit == "1"]
+    n = max(0, len(hashes) - len(bits) + 1)
     total = np.full(n, mask + 1, np.uint64)
     for i in seen:
         total = (total ^ hashes[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
@@ -55,15 +58,21 @@ def seeds(hashes: np.ndarray, mask: int) -> np.ndarray:
     return total
 
 
+def _fitting_masks(n_words: int) -> list[int]:
+    """The masks that a test item of so many words is searched with."""
+    whole = [len(MASKS) + i for i, mask in enumerate(WHOLE) if len(mask) == n_words]
+    return whole or list(range(len(MASKS)))
+
+
 def _test_seeds(items: DataFrame) -> DataFrame:
-    """Each test item with a number ``item`` of its own, its word hashes and the seeds of its windows."""
+    """Each different test text with a number ``item``, its smallest id, its word hashes and the seeds of its windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, bounds = word_hashes(batch.column(1))
             rows = []
             for item_id, item, a, b in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), bounds, bounds[1:]):
-                found = [seeds(hashes[a:b], mask).view(np.int64).tolist() for mask in range(len(MASKS))]
+                found = [seeds(hashes[a:b], mask).view(np.int64).tolist() for mask in _fitting_masks(b - a)]
                 every = [{"at": i, "seed": seed} for one in found for i, seed in enumerate(one)]
                 words = hashes[a:b].view(np.int32).tolist()
                 rows.append({"item": item, "item_id": item_id, "item_words": words, "item_seeds": every})
@@ -72,8 +81,8 @@ def _test_seeds(items: DataFrame) -> DataFrame:
     seed = pa.struct([("at", pa.int32()), ("seed", pa.int64())])
     ids = [("item", pa.int64()), ("item_id", pa.int64())]
     schema = pa.schema([*ids, ("item_words", pa.list_(pa.int32())), ("item_seeds", pa.list_(seed))])
-    rows = items.where("text IS NOT NULL").select(F.col("item_id").cast("bigint"), "text").distinct()
-    return rows.withColumn("item", F.monotonically_increasing_id()).mapInArrow(
+    texts = items.where("text IS NOT NULL").groupBy("text").agg(F.min(F.col("item_id").cast("bigint")).alias("item_id"))
+    return texts.select("item_id", "text", F.monotonically_increasing_id().alias("item")).mapInArrow(
         run, "item bigint, item_id bigint, item_words array<int>, item_seeds array<struct<at: int, seed: bigint>>"
     )
 
@@ -93,7 +102,7 @@ def _sieve(found: DataFrame) -> np.ndarray:
     return np.unpackbits(sieve.view(np.uint8), bitorder="little").astype(bool)
 
 
-def _stretches(documents: DataFrame, sieve: np.ndarray, pad: int = 2 * OVERLAP) -> DataFrame:
+def _stretches(documents: DataFrame, sieve: np.ndarray, masks: list[int], pad: int = 2 * OVERLAP) -> DataFrame:
     """The parts of documents around windows that pass the sieve, with their seeds there."""
     shared = documents.sparkSession.sparkContext.broadcast(np.packbits(sieve))
 
@@ -102,12 +111,12 @@ def _stretches(documents: DataFrame, sieve: np.ndarray, pad: int = 2 * OVERLAP)
         for slab in chain.from_iterable(slabs(batch, 1) for batch in batches):
             hashes, bounds = word_hashes(slab.column(1))
             at, seed = [], []
-            for mask in range(len(MASKS)):
+            for mask in masks:
                 own = seeds(hashes, mask)
                 passed = np.flatnonzero(bits[own & low])
                 passed = passed[bits[(own[passed] >> np.uint64(SIEVE_BITS)) & low]]
                 ends = bounds[np.searchsorted(bounds, passed, "right")]
-                passed = passed[passed + len(MASKS[mask]) <= ends]
+                passed = passed[passed + len((*MASKS, *WHOLE)[mask]) <= ends]
                 at.append(passed)
                 seed.append(own[passed].view(np.int64))
             at, seed = np.concatenate(at), np.concatenate(seed)
@@ -164,13 +173,18 @@ def test_overlaps(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     Reads ``doc_id`` and ``text`` of the documents, ``item_id`` and ``text`` of the
     items.  Returns the longest overlap of each pair: ``doc_id, item_id, start`` (in
-    words), ``n_words, n_equal``.  Pairs are of rows, whose ids may repeat or be
-    NULL; only items equal in id and text count once.  Items of 8 to 11
-    words must be there whole and unchanged.  NULL texts, and items of fewer than
-    8 words, which ordinary sentences may hold by chance, overlap nothing.
+    words), ``n_words, n_equal``.  Pairs are of document rows, whose ids may repeat or be
+    NULL, and of different item texts; equal texts are one item, known by its smallest id.
+    Items of 5 to 11 words must be there whole and unchanged.  NULL texts, and items of
+    fewer than 5 words, which ordinary sentences hold by chance, overlap nothing.
     """
     found = keep(_test_seeds(items), "test-seeds")
-    stretches = keep(_stretches(documents, _sieve(found)).withColumn("row", F.monotonically_increasing_id()), "stretches")
+    short = found.where(F.size("item_words").between(len(WHOLE[0]), len(WHOLE[-1])))
+    masks = list(range(len(MASKS)))
+    for (n_words,) in short.select(F.size("item_words")).distinct().collect():
+        masks += _fitting_masks(n_words)
+    numbered = _stretches(documents, _sieve(found), masks).withColumn("row", F.monotonically_increasing_id())
+    stretches = keep(numbered, "stretches")
     seen = stretches.select("row", F.inline("seeds"))
     tests = found.select("item", F.inline("item_seeds")).withColumnRenamed("at", "place")
     hits = seen.join(tests, "seed").select("row", "item", (F.col("at") - F.col("place")).alias("shift")).distinct()
