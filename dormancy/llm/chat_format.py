@@ -1,13 +1,14 @@
 """Chat formatting: conversations of any known layout as one training text with a loss mask.
 
-A layout is recognised by a fingerprint, a hash of its nested field paths, which
-selects a declarative mapping to turns of ``role`` and ``text``.
+Each record's layout is recognised by a fingerprint, a hash of the nested field paths
+it fills, which selects a declarative mapping to turns of ``role`` and ``text``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,28 +73,75 @@ LAYOUTS = [
     Layout(("prompt", "completion"), _said(("user", "prompt"), ("assistant", "completion"))),
     Layout(("prompt", "response"), _said(("user", "prompt"), ("assistant", "response"))),
 ]
-MAPPINGS = {fingerprint(list(layout.paths)): layout for layout in LAYOUTS}
 
 
-def layout_of(schema: T.StructType) -> Layout:
-    """The mapping for a table's fields, found by fingerprint.
+def _mappings() -> dict[str, int]:
+    """The layout of every set of fields that a record of it may fill, by fingerprint; the first layout wins."""
+    found: dict[str, int] = {}
+    for number, layout in enumerate(LAYOUTS):
+        fields = sorted({top_field(path) for path in layout.paths})
+        for size in range(len(fields), 0, -1):
+            for filled in combinations(fields, size):
+                found.setdefault(fingerprint([path for path in layout.paths if top_field(path) in filled]), number)
+    return found
 
-    Fields that a layout does not know are left out of the hash it is compared
-    with, so extra columns do no harm.  If several layouts fit, the one with the
-    most fields wins.
-    """
+
+def top_field(path: str) -> str:
+    """The column that a field path begins with."""
+    return path.split(".")[0].removesuffix("[]")
+
+
+MAPPINGS = _mappings()
+
+
+def fitting_layouts(schema: T.StructType) -> list[int]:
+    """The layouts whose fields a table has, by number."""
     paths = set(field_paths(schema))
-    fitting = [
-        layout for mark, layout in MAPPINGS.items() if fingerprint([p for p in paths if p in layout.paths]) == mark
+    return [number for number, layout in enumerate(LAYOUTS) if paths >= set(layout.paths)]
+
+
+def with_layout(records: DataFrame) -> DataFrame:
+    """``records`` with ``__mark``, a fingerprint of the fields that each fills, and ``__layout``, the number it selects.
+
+    Columns that no layout knows are left out of the fingerprint.  A record that
+    fills none of the fields belongs to the table's layout if it has just one.
+    ``__layout`` is NULL for a mixture of fields that no layout has.
+    """
+    known = {path for layout in LAYOUTS for path in layout.paths}
+    filled = [
+        F.when(F.col(f"`{field.name}`").isNotNull(), F.lit("\n".join(paths)))
+        for field in records.schema
+        if (paths := sorted(known.intersection(field_paths(T.StructType([field])))))
     ]
-    if not fitting:
-        raise ValueError(f"no chat layout has the fields {sorted(paths)}")
-    return max(fitting, key=lambda layout: len(layout.paths))
+    fitting = fitting_layouts(records.schema)
+    only = {fingerprint([]): fitting[0]} if len(fitting) == 1 else {}
+    # Sorting whole columns by path sorts all paths, as a column's paths begin alike.
+    mark = F.substring(F.sha2(F.array_join(F.array_sort(F.array_compact(F.array(*filled))), "\n"), 256), 1, 16)
+    selects = {name: number for name, number in MAPPINGS.items() if number in fitting} | only
+    if not selects:
+        return records.withColumn("__mark", mark if filled else F.lit(fingerprint([]))).withColumn("__layout", F.lit(None).cast("int"))
+    table = F.create_map(*[F.lit(x) for pair in selects.items() for x in pair])
+    return records.withColumn("__mark", mark).withColumn("__layout", F.try_element_at(table, F.col("__mark")))
+
+
+def unknown_layouts(records: DataFrame) -> DataFrame:
+    """``fingerprint, records`` for the records that ``canonical_turns`` has no mapping for."""
+    unknown = with_layout(records).where("__layout IS NULL")
+    return unknown.groupBy(F.col("__mark").alias("fingerprint")).agg(F.count("*").alias("records"))
 
 
 def canonical_turns(records: DataFrame, key: str = "conv_id") -> DataFrame:
-    """``conv_id, turn, role, text`` of a table in any known layout; NULL roles and texts become empty."""
-    turns = records.select(F.col(key).alias("conv_id"), F.expr(f"inline({layout_of(records.schema).turns})"))
+    """``conv_id, turn, role, text`` of records in any known layouts, which one table may mix.
+
+    NULL roles and texts become empty.  Records of unknown layouts have no turns
+    here; ``unknown_layouts`` counts them.  A table without the fields of any
+    layout is an error.
+    """
+    fitting = fitting_layouts(records.schema)
+    if not fitting:
+        raise ValueError(f"no chat layout has the fields {sorted(field_paths(records.schema))}")
+    cases = " ".join(f"WHEN __layout = {number} THEN {LAYOUTS[number].turns}" for number in fitting)
+    turns = with_layout(records).select(F.col(key).alias("conv_id"), F.expr(f"inline(CASE {cases} END)"))
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     return turns.select("conv_id", "turn", *filled)
 

@@ -4,8 +4,10 @@ import itertools
 import math
 import os
 import random
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ import corpus_pipeline
 from dormancy.llm import chat_format, decontamination, language_model, packing, personal_data, simhash, toxicity
 from dormancy.llm.components import components
 from dormancy.llm.token_counts import count_tokens
-from dormancy.llm.tokenizing import load_tokenizer, tokenizer_path
+from dormancy.llm.tokenizing import WordEncoder, load_tokenizer, tokenizer_path
 from dormancy.llm.url_rules import judge_urls, url_host, url_path
 from dormancy.llm.weighted_sampling import fingerprints, likeness
 
@@ -67,6 +69,28 @@ def test_layouts_become_the_same_turns(spark, record):
     assert [tuple(t) for t in turns] == [(0, 0, "user", "q"), (0, 1, "assistant", "a")]
 
 
+def test_one_table_may_mix_all_layouts(spark):
+    # Made-up records, each filling the fields of one layout; the last two fit none.
+    said = [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}]
+    told = [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]
+    records = [
+        {"turn": 0, "role": "user", "text": "q"}, {"turn": None, "role": "user", "text": None}, {"messages": said}, {"conversations": told},
+        {"instruction": "q", "output": "a"}, {"prompt": "q", "completion": "a"}, {"prompt": "q", "response": "a"}, {"prompt": "q"},
+        {"role": "user", "output": "a"}, {},
+    ]
+    fields = "conv_id long, turn long, role string, text string, messages array<struct<role: string, content: string>>, "
+    fields += "conversations array<struct<`from`: string, value: string>>, instruction string, input string, output string, "
+    fields += "prompt string, completion string, response string, source string"
+    rows = spark.createDataFrame([{"conv_id": i, "source": "web", **record} for i, record in enumerate(records)], fields)
+    turns = defaultdict(list)
+    for conv, turn, role, text in sorted(chat_format.canonical_turns(rows).collect(), key=str):
+        turns[conv].append((turn, role, text))
+    both = [(0, "user", "q"), (1, "assistant", "a")]
+    expected = {0: both[:1], 1: [(None, "user", "")], **dict.fromkeys(range(2, 7), both), 7: [both[0], (1, "assistant", "")]}
+    assert turns == expected
+    assert sorted(r.records for r in chat_format.unknown_layouts(rows).collect()) == [1, 1]
+
+
 def test_token_counts_equal_the_tokenizer(odd):
     path = tokenizer_path("byte_bpe_50k.json")
     encode = load_tokenizer(path).encode
@@ -74,6 +98,16 @@ def test_token_counts_equal_the_tokenizer(odd):
     assert sorted(map(tuple, count_tokens(odd, path).collect())) == expected
 
 
+def test_word_encoder_equals_the_tokenizer():
+    rng = random.Random(9)
+    parts = ["İ", "BELEDİYESİ.", "ı", "Σ", "ΑΣ.", "é", "e\u0301", "ß", "a", "Word", "12", "3.4", ".", "?!", ",", "-", "'s", "中", "😀", " ", " ", "\n", "\t", "\u00a0"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)] + ["İZMİR BELEDİYESİ.", ""]
+    path = tokenizer_path("word_bpe_49k.json")
+    plain = load_tokenizer(path).encode_batch(texts, add_special_tokens=False)
+    found = WordEncoder(path).encode(pa.array(texts))
+    assert [text for text, ids, want in zip(texts, found, plain) if ids.tolist() != want.ids] == []
+
+
 def test_packing_keeps_every_piece_without_gaps(odd):
     rows = packing.pack_documents(odd, tokenizer_path("word_bpe_49k.json"), 64).toPandas().sort_values(["sequence_id", "offset"])
     assert (rows.groupby("sequence_id").length.cumsum() - rows.length == rows.offset).all()
@@ -172,6 +206,44 @@ def test_short_passages_are_found_whole(size):
     assert decontamination.equal_run(words[:27], item, 20) == (0, 0, 0)
 
 
+def test_overlaps_equal_brute_force(spark):
+    rng = random.Random(10)
+    vocabulary = WORDS[:12]
+    items = [(i, " ".join(rng.choice(vocabulary) for _ in range(size))) for i, size in enumerate([3, 5, 6, 7, 8, 11, 12, 20, 40] * 2)]
+    items += [(100, items[7][1]), (101, items[1][1])]
+    docs = []
+    for i in range(120):
+        words = [rng.choice(WORDS[12:]) for _ in range(60)]
+        item = rng.choice(items)[1].split()
+        for at in rng.sample(range(len(item)), rng.randrange(3) if len(item) > 6 else rng.randrange(2)):
+            item[at] = "changed"
+        words[20:20] = item[rng.randrange(3) :]
+        docs.append((i, " ".join(words)))
+
+    def overlaps(text, item):
+        text, item = text.split(), item.split()
+        size = min(len(item), decontamination.OVERLAP)
+        allowed = decontamination.REPLACED if len(item) >= size == decontamination.OVERLAP else 0
+        return len(item) >= 5 and any(
+            sum(a != b for a, b in zip(text[i : i + size], item[j : j + size])) <= allowed
+            for i in range(len(text) - size + 1)
+            for j in range(len(item) - size + 1)
+        )
+
+    distinct = {text: item for item, text in sorted(items, reverse=True)}
+    expected = {(doc, item) for doc, text in docs for passage, item in distinct.items() if overlaps(text, passage)}
+    found = decontamination.test_overlaps(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and len(expected) > 40
+
+
+def test_components_of_a_node_with_very_many_links(spark):
+    star = [(i, 5000) for i in range(1, 3000)] + [(5000, 6000), (6001, 6000), (7000, 7001), (None, 3), (8, 8)]
+    found = components(spark.createDataFrame(star, "a long, b long"))
+    assert dict(map(tuple, found.collect())) == {**dict.fromkeys([*range(2, 3000), 5000, 6000, 6001], 1), 7001: 7000}
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Made-up addresses, numbers and a made-up credential.
     text = 'é a.b@c.de, 1.2.3.4 or 1.2.3.400; +1 (2) 345-67890 card 4111 1111 1111 1111 token = "ab12cd34ef56ab12cd34ef56" end'
