@@ -9,7 +9,7 @@ with ``','`` in ascending code-point order (so a doubled ``technical`` reads
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dormancy.functions import folded_eq, folded_in, is_filled
@@ -192,17 +192,27 @@ def contact_report(contacts: DataFrame) -> DataFrame:
     return ranked.select("position", "entity_id", "type", "state", "display_name", "entity_name", "email")
 
 
-def contactless_candidates(
-    candidates: DataFrame, contacts: DataFrame, metadata: DataFrame, p: Policy
-) -> DataFrame:
-    """Candidates that no notice can reach, with how many contact slots they have."""
-    attrs = candidate_attributes(metadata, candidates)
-    slots = pivot_contact_slots(attrs, p).groupBy("entity_id").agg(F.count(F.lit(1)).alias("contact_slots"))
-    missing = candidates.join(contacts.select("entity_id"), "entity_id", "left_anti")
-    out = missing.join(slots, "entity_id", "left")
-    return out.select(
-        "entity_id", "name", "reason", F.coalesce("contact_slots", F.lit(0)).cast("bigint").alias("contact_slots")
+def fallback_contacts(entities: DataFrame, metadata: DataFrame, p: Policy) -> DataFrame:
+    """E-mail addresses for entities without a valid technical contact, best first.
+
+    Looks at every revision and contact slot.  ``position`` ranks an entity's
+    addresses from 1: those of a technical contact first, then the most recent,
+    then by text.  Addresses are stripped of spaces around them and lower-cased.
+    """
+    part, rows = F.split(F.lower("key"), ":"), metadata.join(entities.select(F.col("entity_id").alias("eid")), "eid", "left_semi")
+    field = part.getItem(2)
+    tagged = rows.where(F.lower("key").rlike("^contacts:[0-9]+:(emailaddress|contacttype)$")).select(
+        F.col("eid").alias("entity_id"), "revision_id", part.getItem(1).alias("slot"), F.lower(F.trim("value")).alias("value"), field.alias("field")
+    )
+    emails = F.collect_set(F.when((F.col("field") == "emailaddress") & (F.col("value") != ""), F.col("value")))
+    technical = F.coalesce(F.bool_or((F.col("field") == "contacttype") & (F.col("value") == p.contact_type.lower())), F.lit(False))
+    slots = tagged.groupBy("entity_id", "revision_id", "slot").agg(emails.alias("emails"), technical.alias("technical"))
+    found = slots.select("entity_id", "revision_id", "technical", F.explode("emails").alias("email"))
+    found = found.groupBy("entity_id", "email").agg(
+        F.max("revision_id").alias("last_revision"), F.bool_or("technical").alias("technical")
     )
+    order = Window.partitionBy("entity_id").orderBy(F.desc("technical"), F.desc("last_revision"), "email")
+    return found.select("entity_id", "email", "last_revision", "technical", F.row_number().over(order).alias("position"))
 
 
 def current_contact_slots(connections: DataFrame, metadata: DataFrame, p: Policy) -> DataFrame:

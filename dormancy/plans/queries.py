@@ -21,14 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dormancy.operators import activity as act
+from dormancy.operators import audience
 from dormancy.operators import candidates as cand
 from dormancy.operators import contacts as con
+from dormancy.operators import holders
 from dormancy.operators import ledger as led
+from dormancy.operators import near_names
 from dormancy.operators import notices as note
 from dormancy.operators import registry as reg
 from dormancy.plans.backfill import vectorised_backfill
 from dormancy.plans.cleanup import remove_from_registry
 from dormancy.plans.history import dated_facts
+from dormancy.plans import review
 from dormancy.plans.incremental import LastActivityTable
 from dormancy.plans.run import ExpiryRun, RunSets, run_expiry, run_sets, stage_counts as count_stages
 from dormancy.plans.run import write_audit
@@ -331,17 +335,29 @@ def contact_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return con.contact_report(_contacts(_t(spark, sf_dir)))
 
 
+def _contactless(t: Tables, p: Policy = STANDARD) -> DataFrame:
+    """Candidates without a valid technical contact, with their current revision."""
+    classified = run_sets(t, p).classified
+    unreachable = classified.where(F.col("reason").isNotNull() & ~F.col("exempt") & ~F.col("listed"))
+    return unreachable.select("entity_id", "current_rev", "name", "reason")
+
+
 def contactless_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Candidates no notice can reach, with their number of contact slots."""
     t = _t(spark, sf_dir)
-    sets = run_sets(t, STANDARD)
-    unreachable = sets.classified.where(F.col("reason").isNotNull() & ~F.col("exempt") & ~F.col("listed"))
-    slots = con.pivot_contact_slots(con.candidate_attributes(t.metadata, sets.facts.scope), STANDARD)
+    unreachable = _contactless(t)
+    slots = con.pivot_contact_slots(con.candidate_attributes(t.metadata, unreachable), STANDARD)
     counts = slots.groupBy("entity_id").agg(F.count(F.lit(1)).alias("contact_slots"))
-    out = unreachable.select("entity_id", "name", "reason").join(counts, "entity_id", "left")
+    out = unreachable.join(counts, "entity_id", "left")
     return out.select("entity_id", "name", "reason", F.coalesce("contact_slots", F.lit(0)).alias("contact_slots"))
 
 
+def fallback_contacts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Other e-mail addresses on record for candidates without a valid technical contact, best first."""
+    t = _t(spark, sf_dir)
+    return con.fallback_contacts(_contactless(t), t.metadata, STANDARD)
+
+
 # Ledger -----------------------------------------------------------------
 
 
@@ -609,3 +625,44 @@ def release_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
     sets = run_sets(t, STANDARD)
     return led.release_reasons(_labelled(t, STANDARD, sets), sets.classified, t.connections)
+
+
+# Names, users and settings ---------------------------------------------
+
+IMPACT_STATES = ("testaccepted", "prodaccepted")
+IMPACT_IDLE_DAYS = (90, 180, 365)
+IMPACT_GRACE_DAYS = (30, 60, 90)
+
+
+def activity_by_name_holder(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each entity's logins under whatever name it held at the time of the login."""
+    return holders.activity_by_holder(_t(spark, sf_dir).logins, scan_table(spark, sf_dir, "connection_history"), STANDARD)
+
+
+def login_name_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Registry names within two typing errors of each service name that matches none."""
+    t = _t(spark, sf_dir)
+    return near_names.login_name_suggestions(t.logins, t.connections, STANDARD)
+
+
+def service_users_by_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Logins and distinct users per service over the last 7, 30, 90 and 180 days, from stored daily summaries."""
+    daily = _stored(audience.daily_users(_t(spark, sf_dir).logins, STANDARD), "daily_users")
+    return audience.users_by_range(daily, STANDARD)
+
+
+def removal_review(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which removable entities are still unused, counting both gateways' logins; those that are get stored for removal."""
+    t = _t(spark, sf_dir)
+    removable = led.next_ledger(_labelled(t)).where("status = 'removable'")
+    both = t.with_logins(t.logins.unionByName(scan_table(spark, sf_dir, "gateway_logins")))
+    root = new_store_root(spark, "removal_review")
+    review.removal_review(removable, both, STANDARD).write.parquet(f"{root}/reviewed")
+    reviewed = spark.read.parquet(f"{root}/reviewed")
+    reviewed.where("objection IS NULL").select("entity_id", "name").write.parquet(f"{root}/to_remove")
+    return reviewed
+
+
+def policy_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many entities other settings of state, idle days and grace days would flag and warn."""
+    return review.policy_impact(_t(spark, sf_dir), STANDARD, IMPACT_STATES, IMPACT_IDLE_DAYS, IMPACT_GRACE_DAYS)

@@ -9,7 +9,7 @@ decimal integers are quarantined with a reason, never silently dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,9 @@ IMPORT_COLUMNS = ["file_id", "written_at", "entity_id", "status", "raw_value", "
 OBJECT = T.MapType(T.StringType(), T.StringType())
 ARRAY = T.ArrayType(T.StringType())
 STRICT = {"allowSingleQuotes": "false"}
+# Stand for an escaped backslash and quote while a document is cut at its quotes, and mark numbers turned into strings.
+# No readable document holds them, as JSON forbids control characters.
+BACKSLASH, QUOTE, NUMBER = "\x01", "\x02", "\\u0003"
 QUARANTINE_COLUMNS = ["file_id", "written_at", "file_name", "entity_key", "reason"]
 
 
@@ -52,14 +55,32 @@ def classify_documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("kind", kind)
 
 
+def _numbers_as_text(content: Column) -> Column:
+    """A JSON document with its numbers as marked strings, since parsing would rewrite ``1.50`` as ``1.5``."""
+    plain = F.replace(F.replace(content, F.lit("\\\\"), F.lit(BACKSLASH)), F.lit('\\"'), F.lit(QUOTE))
+    # Between the quotes, every second part lies outside of strings.
+    number = F.lit(r"-?[0-9][0-9.eE+-]*")
+    marked = F.transform(
+        F.split(plain, '"'),
+        lambda part, i: F.when(i % 2 == 0, F.regexp_replace(part, number, F.lit(f'"\\{NUMBER}$0"'))).otherwise(part),
+    )
+    return F.replace(F.replace(F.array_join(marked, '"'), F.lit(QUOTE), F.lit('\\"')), F.lit(BACKSLASH), F.lit("\\\\"))
+
+
+def _number_text(value: Column) -> Column:
+    """A parsed value with marked numbers as they were written, also those inside nested JSON text."""
+    return F.replace(F.regexp_replace(value, r'"\\u0003([^"]*)"', "$1"), F.lit("\x03"), F.lit(""))
+
+
 def document_entries(docs: DataFrame) -> DataFrame:
     """Every key/value entry of the readable documents, in document order.
 
     Objects are parsed as ``map<string,string>``: Spark keeps repeated keys
-    as separate entries, and non-string values as their JSON text.  Arrays
+    as separate entries, and non-string values as their JSON text, in which
+    numbers stay as they were written.  Arrays
     are read by position: element ``i`` belongs to entity ``i``.
     """
-    kinds = classify_documents(docs)
+    kinds = classify_documents(docs).withColumn("content", _numbers_as_text(F.col("content")))
     objs = kinds.where(F.col("kind") == "object").select(
         "file_id",
         "written_at",
@@ -75,7 +96,7 @@ def document_entries(docs: DataFrame) -> DataFrame:
         F.posexplode(F.from_json("content", ARRAY, STRICT)).alias("pos", "raw_value"),
     ).withColumn("entity_key", F.col("pos").cast("string"))
     entries = objs.unionByName(arrs)
-    return entries.withColumn("raw_value", F.coalesce("raw_value", F.lit("null")))
+    return entries.withColumn("raw_value", F.coalesce(_number_text(F.col("raw_value")), F.lit("null")))
 
 
 def import_ledger_files(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

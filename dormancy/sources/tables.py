@@ -90,6 +90,7 @@ SCHEMAS = {
     "connection_revisions": CONNECTION_REVISIONS,
     "connection_history": CONNECTION_HISTORY,
     "login_log": LOGIN_LOG,
+    "gateway_logins": LOGIN_LOG,
     "entity_metadata": ENTITY_METADATA,
     "expiry_ledger": EXPIRY_LEDGER,
     "ledger_files": LEDGER_FILES,

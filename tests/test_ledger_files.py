@@ -129,3 +129,12 @@ def test_current_ledger_takes_the_newest_readable_document_of_each_kind(spark):
         )
     )
     assert sorted(map(tuple, found.collect())) == [(2, "pending", date(2024, 7, 2)), (3, "pending", None)]
+
+
+def test_numbers_keep_their_text(spark):
+    content = r'{"1": 1.50, "2": 1e3, "3": "2.50", "4": {"a": [1.0], "b": "c\"3.0\\"}, "5": -7, "6": true, "7": null}'
+    rows, bad = imported(spark, [("expired.json", content), ("remove.json", "[1.10, [2E5]]")])
+    got = {(r["file_id"], r["entity_id"]): r["raw_value"] for r in rows}
+    nested = r'{"a":[1.0],"b":"c\"3.0\\"}'
+    assert [got[1, i] for i in range(1, 8)] == ["1.50", "1e3", "2.50", nested, "-7", "true", "null"]
+    assert [got[2, i] for i in range(2)] == ["1.10", "[2E5]"] and bad == []
