@@ -48,7 +48,7 @@ def _sample(number: int, widths: Column, heights: Column) -> Column:
 
 
 def fingerprints(
-    texts: DataFrame, keys: list[str], samples: int = SAMPLES, versions: tuple[str, ...] = ("text",)
+    texts: DataFrame, keys: list[str], samples: int = SAMPLES, edited: str | None = None
 ) -> DataFrame:
     """``keys`` and ``fingerprint`` of each text, four hexadecimal digits per sample.
 
@@ -57,27 +57,23 @@ def fingerprints(
     counts as empty, and empty texts are like each other only.  If ``texts`` is
     already partitioned by some of the keys, nothing is shuffled.
 
-    ``versions`` may name several columns with texts that share most of their
-    words; the random numbers of a shared word are then drawn once.  Each further
-    version has a column of its own, ``fingerprint_<name>``.
+    ``edited`` may name a column with another version of each text, whose
+    fingerprint is returned as ``edited_fingerprint``.  The random numbers of a word
+    that both hold equally often are then drawn once.
     """
-    plain = [F.replace(F.lower(F.coalesce(name, F.lit(""))), F.lit("\n"), F.lit(" ")) for name in versions]
+    names = ["text", *([edited] if edited else [])]
+    plain = [F.replace(F.lower(F.coalesce(name, F.lit(""))), F.lit("\n"), F.lit(" ")) for name in names]
     texts = texts.select(*keys, F.posexplode(F.array(*plain)).alias("version", "text"))
     words = texts.select(*keys, "version", F.explode(F.split("text", " ")).alias("word"))
     marked = words.select(*keys, "version", F.xxhash64("word").alias("mark"))
-    counts = [F.count_if(F.col("version") == i).alias(f"count{i}") for i in range(len(versions))]
+    counts = [F.count_if(F.col("version") == i).alias(f"count{i}") for i in (0, 1)]
     counted = marked.groupBy(*keys, "mark").agg(*counts)
-    # A row per distinct count of a word, with the versions in which it occurs so often.
-    of = [F.when(F.col(f"count{i}") > 0, F.struct(F.col(f"count{i}").alias("n"), F.lit(i).alias("version"))) for i in range(len(versions))]
-    if len(versions) == 1:
-        weighted = counted.select(*keys, "mark", F.array(F.lit(0)).alias("in"), F.ln("count0").alias("weight"))
-    else:
-        found = F.array_compact(F.array(*of))
-        times = F.transform(
-            F.array_distinct(F.transform(found, lambda x: x["n"])),
-            lambda n: F.struct(F.transform(F.filter(found, lambda x: x["n"] == n), lambda x: x["version"]).alias("in"), F.ln(n).alias("weight")),
-        )
-        weighted = counted.select(*keys, "mark", F.inline(times))
+    # A word that both versions hold equally often is drawn for both at once.
+    each = [F.struct(F.array(F.lit(i)).alias("in"), F.col(f"count{i}").alias("count")) for i in (0, 1)]
+    shared = F.array(F.struct(F.array(F.lit(0), F.lit(1)).alias("in"), F.col("count0").alias("count")))
+    drawn = F.when(F.col("count0") == F.col("count1"), shared).otherwise(F.array(*each))
+    weighted = counted.select(*keys, "mark", F.inline(drawn)).where("count > 0")
+    weighted = weighted.select(*keys, "mark", "in", F.ln("count").alias("weight"))
     # Java compiles the code for a few samples at a time; for all at once it would only interpret it.
     parts = weighted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit((samples - 1) // TOGETHER))))
     names = [f"s{i}" for i in range(TOGETHER)]
@@ -93,8 +89,8 @@ def fingerprints(
         own = F.transform(F.filter("drawn", lambda x: x["version"] == version), lambda x: x["digits"])
         return F.substring(F.array_join(own, ""), 1, DIGITS * samples)
 
-    names = ["fingerprint", *[f"fingerprint_{name}" for name in versions[1:]]]
-    return listed.select(*keys, *[joined(i).alias(name) for i, name in enumerate(names)])
+    results = ["fingerprint", *(["edited_fingerprint"] if edited else [])]
+    return listed.select(*keys, *[joined(i).alias(name) for i, name in enumerate(results)])
 
 
 def likeness(a: Column, b: Column) -> Column:
