@@ -47,27 +47,48 @@ def _sample(number: int, widths: Column, heights: Column) -> Column:
     return F.shiftleft(((rank + 512) * float(1 << 21)).cast("bigint"), 32).bitwiseOR(name)
 
 
-def fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
+def fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES, edited: str | None = None) -> DataFrame:
     """``keys`` and ``fingerprint`` of each text, four hexadecimal digits per sample.
 
     ``keys`` must tell the rows of ``texts`` apart.  Words are separated by spaces
     and line breaks and compared in lower case.  Equal texts have equal fingerprints; NULL
     counts as empty, and empty texts are like each other only.  If ``texts`` is
     already partitioned by some of the keys, nothing is shuffled.
+
+    ``edited`` may name a column with another version of each text, whose
+    fingerprint is returned as ``edited_fingerprint``.  The random numbers of a word
+    that both hold equally often are then drawn once.
     """
-    words = F.explode(F.split(F.replace(F.lower(F.coalesce("text", F.lit(""))), F.lit("\n"), F.lit(" ")), " "))
-    counted = texts.select(*keys, words.alias("word")).select(*keys, F.xxhash64("word").alias("mark"))
-    weighted = counted.groupBy(*keys, "mark").agg(F.ln(F.count("*")).alias("weight"))
+    versions = range(2 if edited else 1)
+    plain = [F.replace(F.lower(F.coalesce(name, F.lit(""))), F.lit("\n"), F.lit(" ")) for name in ["text", edited][: len(versions)]]
+    texts = texts.select(*keys, F.posexplode(F.array(*plain)).alias("version", "text"))
+    words = texts.select(*keys, "version", F.explode(F.split("text", " ")).alias("word"))
+    marked = words.select(*keys, "version", F.xxhash64("word").alias("mark"))
+    counts = [F.ln(F.count_if(F.col("version") == i)).alias(f"weight{i}") for i in versions]
+    counted = marked.groupBy(*keys, "mark").agg(*counts)
     # Java compiles the code for a few samples at a time; for all at once it would only interpret it.
-    parts = weighted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit((samples - 1) // TOGETHER))))
-    names = [f"s{i}" for i in range(TOGETHER)]
+    parts = -(-samples // TOGETHER)
+    alike = F.col("weight0").eqNullSafe(F.col("weight1")) if edited else F.lit(True)
+    # Turns from ``parts`` on are draws for the edited version alone.  The logarithm of 0 is NULL.
+    first, last = F.when(F.col("weight0").isNull(), parts).otherwise(0), F.when(alike | F.col(f"weight{versions[-1]}").isNull(), parts)
+    turns = F.sequence(first, last.otherwise(2 * parts) - 1)
+    turned = counted.select("*", alike.alias("alike"), F.explode(turns).alias("turn"))
+    own = F.col("turn") < parts
+    weight = F.when(own, F.col("weight0")).otherwise(F.col("weight1")) if edited else F.col("weight0")
+    drawing = turned.select(*keys, "mark", "alike", own.alias("own"), F.pmod("turn", F.lit(parts)).alias("part"), weight.alias("weight"))
     tables = F.lit(gamma_quantiles()), F.lit(np.log(gamma_quantiles()))
-    ranked = parts.select(*keys, "part", *[_sample(i, *tables).alias(name) for i, name in enumerate(names)])
-    drawn = ranked.groupBy(*keys, "part").agg(*[F.min(name).alias(name) for name in names])
-    digits = F.concat(*[F.lpad(F.hex(F.col(name).bitwiseAND(F.lit(0xFFFF))), DIGITS, "0") for name in names])
-    listed = drawn.select(*keys, F.struct("part", F.lower(digits).alias("digits")).alias("drawn"))
+    ranked = drawing.select(*keys, "part", "alike", "own", *[_sample(i, *tables).alias(f"s{i}") for i in range(TOGETHER)])
+    holds = [F.col("own"), F.col("alike") | ~F.col("own")]
+    lowest = [F.min(F.when(holds[v], F.col(f"s{i}"))).alias(f"s{v}_{i}") for v in versions for i in range(TOGETHER)]
+    drawn = ranked.groupBy(*keys, "part").agg(*lowest)
+    digits = []
+    for v in versions:
+        each = [F.lpad(F.hex(F.col(f"s{v}_{i}").bitwiseAND(F.lit(0xFFFF))), DIGITS, "0") for i in range(TOGETHER)]
+        digits.append(F.lower(F.concat(*each)).alias(f"digits{v}"))
+    listed = drawn.select(*keys, F.struct("part", *digits).alias("drawn"))
     listed = listed.groupBy(*keys).agg(F.array_sort(F.collect_list("drawn")).alias("drawn"))
-    return listed.select(*keys, F.substring(F.array_join("drawn.digits", ""), 1, DIGITS * samples).alias("fingerprint"))
+    joined = [F.substring(F.array_join(f"drawn.digits{v}", ""), 1, DIGITS * samples) for v in versions]
+    return listed.select(*keys, *[text.alias(name) for text, name in zip(joined, ["fingerprint", "edited_fingerprint"])])
 
 
 def likeness(a: Column, b: Column) -> Column:
