@@ -108,14 +108,14 @@ def _plan(lengths: np.ndarray, capacity: int, filling) -> list[tuple[list[int],
     return plan
 
 
-def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def pack(lengths: np.ndarray, capacity: int, nodes: int = 2000) -> tuple[np.ndarray, np.ndarray]:
     """The sequence number and the place in it of each piece, given the pieces' lengths.
 
     Pieces of one length are interchangeable, so sequences are planned on the
     counts per length and a filling is used as often as the counts allow.  Of
     this plan and the plain best-fit one, the one with fewer sequences is taken.
     """
-    plan = _plan(lengths, capacity, best_filling)
+    plan = _plan(lengths, capacity, lambda left, space: best_filling(left, space, nodes))
     if sum(times for _, times in plan) * capacity >= lengths.sum() + capacity:
         plain = _plan(lengths, capacity, lambda left, space: best_filling(left, space, 0))
         plan = min(plan, plain, key=lambda p: sum(times for _, times in p))
@@ -135,7 +135,7 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: str, capacity: int = 2048, cell_pieces: int = 65536
+    documents: DataFrame, tokenizer: str, capacity: int = 2048, cell_pieces: int = 65536, nodes: int = 2000
 ) -> DataFrame:
     """Pack every document, read from ``doc_id`` and ``text``, into sequences of ``capacity`` tokens.
 
@@ -145,7 +145,9 @@ def pack_documents(
 
     Pieces are dealt evenly into cells of about ``cell_pieces``, each packed by
     one task.  A cell wastes at most about one sequence more than a joint
-    packing would, one in some ten thousand.
+    packing would, one in some ten thousand.  The search for the best filling of
+    a sequence takes at most ``nodes`` steps; more may save a few sequences and
+    never change which pieces are packed.
     """
     pieces = keep(
         token_pieces(documents, tokenizer, capacity).withColumn("row", F.monotonically_increasing_id()), "pieces"
@@ -154,7 +156,7 @@ def pack_documents(
 
     def run(cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.sort_values("row", ignore_index=True)
-        sequence, cell["offset"] = pack(cell["length"].to_numpy(), capacity)
+        sequence, cell["offset"] = pack(cell["length"].to_numpy(), capacity, nodes)
         cell["sequence_id"] = sequence * cells + cell["cell"]
         return cell.drop(columns=["row", "cell"])
 
