@@ -67,18 +67,25 @@ class HiddenMarkovModel:
             out[own] = total
         return out
 
-    def expected_counts(self, sequences: list[np.ndarray]) -> np.ndarray:
-        """Expected first states, state changes and emissions given the sequences, in one row of numbers."""
+    def expected_counts(self, sequences: list[np.ndarray], continued: np.ndarray) -> np.ndarray:
+        """Expected first states, state changes and emissions given the sequences, in one row of numbers.
+
+        A sequence marked in ``continued`` goes on from an earlier one and repeats
+        its last item, which counts only for the state change that follows.
+        """
         states = len(self.first)
         first, pairs, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((CLASSES, states))
         order = np.argsort([-len(s) for s in sequences], kind="stable")
         chances = self.emitted.T.astype(np.float32)
         following = self.following.astype(np.float32)
+        usual = np.linalg.matrix_power(self.following, 1024).mean(axis=0)
         for at in range(0, len(order), BATCH):
-            seen, active = _side_by_side([sequences[i] for i in order[at : at + BATCH]])
+            own = order[at : at + BATCH]
+            seen, active = _side_by_side([sequences[i] for i in own])
+            start = np.where(continued[own][:, None], usual, self.first).astype(np.float32)
             forward, scales = [], []
             for t, n in enumerate(active):
-                now = (forward[-1][:n] @ following if t else self.first.astype(np.float32)) * chances[seen[t][:n]]
+                now = (forward[-1][:n] @ following if t else start) * chances[seen[t][:n]]
                 scales.append(now.sum(axis=1, keepdims=True))
                 forward.append(now / scales[-1])
             backward = np.ones((active[-1], states), np.float32)
@@ -87,6 +94,8 @@ class HiddenMarkovModel:
                 if len(backward) < n:
                     backward = np.concatenate([backward, np.ones((n - len(backward), states), np.float32)])
                 likely = forward[t] * backward
+                if not t:
+                    likely[continued[own]] = 0
                 for s in range(states):
                     emitted[:, s] += np.bincount(seen[t][:n], likely[:, s], CLASSES)
                 if t:
@@ -116,12 +125,23 @@ def _class_sequences(batch: pa.RecordBatch, column: int) -> list[np.ndarray]:
     return [np.frombuffer(x.as_buffer(), np.uint8) for x in batch.column(column)]
 
 
+def segments(sequences: list[np.ndarray], size: int = SEGMENT) -> tuple[list[np.ndarray], np.ndarray]:
+    """Sequences in parts of ``size`` new items, and whether each part goes on from an earlier one.
+
+    Such a part begins with the last item of the one before, so that no state
+    change is lost.
+    """
+    cuts = [(s, at) for s in sequences for at in range(0, len(s), size)]
+    return [s[max(0, at - 1) : at + size] for s, at in cuts], np.fromiter((at > 0 for _, at in cuts), bool, len(cuts))
+
+
 def baum_welch(sequences: DataFrame, states: int = 8, rounds: int = 8, seed: int = 5) -> HiddenMarkovModel:
     """Train on a stored column of class sequences, ``classes`` (binary), by Baum-Welch.
 
     Each round sums the expected counts of all partitions in Spark; only one
     number per model parameter reaches the driver.  For training, a sequence is
-    cut into segments of 128, each starting like a text.
+    cut into segments of 128 that share one item with the segment before; first
+    states are learned only where a text begins.
     """
     sequences = sequences.select("classes")
     spark = sequences.sparkSession
@@ -134,7 +154,7 @@ def baum_welch(sequences: DataFrame, states: int = 8, rounds: int = 8, seed: int
                 if model is None:
                     total += np.bincount(np.concatenate(whole), minlength=CLASSES)
                 else:
-                    total += model.expected_counts([s[i : i + SEGMENT] for s in whole for i in range(0, len(s), SEGMENT)])
+                    total += model.expected_counts(*segments(whole))
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "value"])
 
         counts = sequences.mapInArrow(run, "cell bigint, value double").groupBy("cell").agg(F.sum("value")).collect()
