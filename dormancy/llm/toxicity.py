@@ -64,11 +64,12 @@ def _norm(codes: np.ndarray) -> np.ndarray:
     return np.sqrt(sum(np.maximum(size - k, 0) * weight**2 for _, k, weight in STEPS)) + 1e-9
 
 
-def subsequence_sums(words: list[str], table: np.ndarray) -> np.ndarray:
+def subsequence_sums(words: list[str], table: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
     """For each word, the sum of a table's rows over its subsequences, scaled to the word's length.
 
-    With the subsequence vectors of other words as the table's columns, these
-    are the kernel values against them.
+    ``rows`` gives the row of each subsequence where the table does not hold one
+    for every subsequence.  With the vectors of other words as the table's
+    columns, these are the kernel values against them.
     """
     out = np.zeros((len(words), *table.shape[1:]), np.float32)
     order = np.argsort(np.fromiter(map(len, words), np.int64, len(words)), kind="stable")
@@ -78,29 +79,50 @@ def subsequence_sums(words: list[str], table: np.ndarray) -> np.ndarray:
         codes = _coded([words[i] for i in own])
         total = np.zeros((len(own), *table.shape[1:]), np.float32)
         for index, weight in _triples(codes):
-            total += weight * table[index].sum(axis=1)
+            total += weight * table[index if rows is None else rows[index]].sum(axis=1)
         out[own] = (total.T / _norm(codes)).T
     return out
 
 
-def subsequence_vectors(words: list[str]) -> np.ndarray:
-    """The subsequence weights of each word as a column, zero where padding takes part."""
-    table = np.zeros((LETTERS**3, len(words)), np.float32)
+def subsequence_vectors(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The subsequence weights of each word as a column, and the row of each possible subsequence.
+
+    Only subsequences of these words have rows of their own; all others, and
+    those that padding takes part in, share the first row, which is zero.
+    """
     codes = _coded(words)
-    for index, weight in _triples(codes):
-        np.add.at(table, (index, np.arange(len(words))[:, None]), weight)
-    table.reshape(LETTERS, LETTERS, LETTERS, -1)[:, :, 0] = 0
+    triples = [(index, weight) for index, weight in _triples(codes)]
+    found = np.unique(np.concatenate([index.ravel() for index, _ in triples]))
+    found = found[found % LETTERS > 0]
+    rows = np.zeros(LETTERS**3, np.int32)
+    rows[found] = np.arange(1, len(found) + 1)
+    table = np.zeros((len(found) + 1, len(words)), np.float32)
+    for index, weight in triples:
+        np.add.at(table, (rows[index], np.arange(len(words))[:, None]), weight)
+    table[0] = 0
     table /= _norm(codes).astype(np.float32)
-    return table
+    return table, rows
+
+
+def word_windows(words: list[str]) -> tuple[list[str], np.ndarray]:
+    """Each word in windows of at most 30 letters that overlap, and the number of each window's word."""
+    windows = [(i, w[at : at + WINDOW]) for i, w in enumerate(words) for at in range(0, max(1, len(w) - 9), 20)]
+    return [w for _, w in windows], np.fromiter((i for i, _ in windows), np.int64, len(windows))
 
 
 def _margins(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights of a linear support vector machine with squared hinge loss, by Newton steps."""
     w = np.zeros(x.shape[1])
     for _ in range(30):
-        inside = y * (x @ w) < 1
-        a, b, c = x[inside], y[inside], weight[inside][:, None]
-        new = np.linalg.solve((a * c).T @ a + ridge * np.eye(len(w)), (a * c).T @ b)
+        square, aim = ridge * np.eye(len(w)), np.zeros(len(w))
+        for at in range(0, len(x), 16384):
+            a, b, c = x[at : at + 16384], y[at : at + 16384], weight[at : at + 16384]
+            inside = b * (a @ w) < 1
+            a = a[inside].astype(np.float64)
+            scaled = (a * c[inside][:, None]).T
+            square += scaled @ a
+            aim += scaled @ b[inside]
+        new = np.linalg.solve(square, aim)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -136,10 +158,10 @@ class ToxicityModel:
 
     def word_margins(self, words: list[str]) -> np.ndarray:
         """The machine's decision value of each word; longer words count by their worst window."""
-        windows = [(i, w[at : at + WINDOW]) for i, w in enumerate(words) for at in range(0, max(1, len(w) - 9), 20)]
+        windows, owner = word_windows(words)
         out = np.full(len(words), -np.inf, np.float32)
         if windows:
-            np.maximum.at(out, [i for i, _ in windows], subsequence_sums([w for _, w in windows], self.table))
+            np.maximum.at(out, owner, subsequence_sums(windows, self.table))
         return out + self.offset
 
     def score(self, top: np.ndarray) -> np.ndarray:
@@ -184,13 +206,14 @@ def top_margins(margins: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> n
     return out
 
 
-def fit(texts: list[str], toxic: np.ndarray, share: float | None = None, landmarks: int = 64, seed: int = 7) -> ToxicityModel:
+def fit(texts: list[str], toxic: np.ndarray, share: float | None = None, landmarks: int = 96, seed: int = 7) -> ToxicityModel:
     """Train on texts labelled as a whole.
 
     Each toxic text blames one of its words, at first the one most typical of
     toxic texts and then the one with the highest margin, until the choice
     settles; words found in many toxic texts and hardly any clean one are always
-    blamed.  Words of clean texts are negatives.  A third of the texts is
+    blamed.  All words of clean texts are negatives.  Long words count by their
+    windows, here as in scoring.  A third of the texts is
     kept aside to learn how the highest margins of a text turn into its
     probability.  ``share`` is the share of toxic texts to expect, by default as
     in the sample.  Without texts of both labels every text scores 0.
@@ -201,30 +224,32 @@ def fit(texts: list[str], toxic: np.ndarray, share: float | None = None, landmar
         return model
     words, codes, bounds = text_words(pa.array(texts, pa.string()))
     rng = np.random.default_rng(seed)
-    sets = [np.unique(codes[a:b]) for a, b in zip(bounds, bounds[1:])]
+    windows, owner = word_windows(words)
+    of_word = np.split(np.arange(len(windows)), np.searchsorted(owner, np.arange(1, len(words))))
+    none = [np.zeros(0, np.int64)]
+    sets = [np.concatenate(none + [of_word[i] for i in np.unique(codes[a:b])]) for a, b in zip(bounds, bounds[1:])]
     aside = (np.arange(len(texts)) % 3 == 2) if toxic.sum() >= 30 else np.zeros(len(texts), bool)
     bad = [s for s, t, x in zip(sets, toxic, aside) if t and not x and len(s)]
     clean = [s for s, t, x in zip(sets, toxic, aside) if not t and not x and len(s)]
     if not bad or not clean:
         return model
-    in_bad = np.bincount(np.concatenate(bad), minlength=len(words))
-    in_clean = np.bincount(np.concatenate(clean), minlength=len(words))
+    in_bad = np.bincount(np.concatenate(bad), minlength=len(windows))
+    in_clean = np.bincount(np.concatenate(clean), minlength=len(windows))
     typical = np.log((in_bad + 0.5) / (len(bad) + 1)) - np.log((in_clean + 0.5) / (len(clean) + 1))
-    used = np.flatnonzero(in_clean)
-    negative = rng.permutation(used)[:20_000]
+    negative = rng.permutation(np.flatnonzero(in_clean))
     proven = np.flatnonzero((in_bad >= max(3, len(bad) / 50)) & (typical >= 3))
     proven = np.repeat(proven, in_bad[proven])
     blamed = np.concatenate([[s[np.argmax(typical[s])] for s in bad], proven]).astype(np.int64)
     names, often = np.unique(blamed, return_counts=True)
     marks = [*names[np.argsort(-often, kind="stable")][: landmarks * 2 // 3], *negative[: landmarks // 3]]
-    vectors = subsequence_vectors([words[i][:WINDOW] for i in marks])
+    vectors, rows = subsequence_vectors([windows[i] for i in marks])
     values, basis = np.linalg.eigh((vectors.T @ vectors).astype(np.float64))
     kept = values > 1e-4 * values.max()
     root = basis[:, kept] / np.sqrt(values[kept])
     wanted = np.unique(np.concatenate([negative, *bad]))
-    place = np.zeros(len(words), np.int64)
+    place = np.zeros(len(windows), np.int64)
     place[wanted] = np.arange(len(wanted))
-    features = subsequence_sums([words[i][:WINDOW] for i in wanted], vectors) @ root.astype(np.float32)
+    features = subsequence_sums([windows[i] for i in wanted], vectors, rows) @ root.astype(np.float32)
     features = np.column_stack([features, np.ones(len(features), np.float32)])
     for _ in range(8):
         x = np.concatenate([features[place[blamed]], features[place[negative]]])
@@ -235,7 +260,7 @@ def fit(texts: list[str], toxic: np.ndarray, share: float | None = None, landmar
         if (again == blamed).all():
             break
         blamed = again
-    table = (vectors @ (root @ w[:-1])).astype(np.float32)
+    table = (vectors @ (root @ w[:-1])).astype(np.float32)[rows]
     model = ToxicityModel(table, float(w[-1]), model.levels)
     held = aside if aside.any() else ~aside
     top = top_margins(model.word_margins(words), codes, bounds)[held]
@@ -249,7 +274,8 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = 1500) -> Tox
     """Fit on labelled documents, at most ``per_label`` toxic and as many clean ones.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  The sample is the rows with
-    the smallest hash of ``doc_id``, so it is the same in every run.
+    the smallest hash of ``doc_id``, so it is the same in every run.  An id that
+    occurs more than once counts once, as toxic if any of its labels says so.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     share = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
@@ -259,6 +285,7 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = 1500) -> Tox
     ]
     sample = F.broadcast(drawn[0].unionByName(drawn[1]))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(sample, "doc_id")
+    texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
     rows = sorted(texts.select(F.xxhash64("doc_id").alias("at"), "text", "toxic").collect())
     return fit([r.text for r in rows], np.array([r.toxic for r in rows], bool), share)
 

@@ -312,12 +312,75 @@ def test_forward_recursion_sums_over_all_state_paths():
     assert math.isclose(model.log_likelihoods([seen, seen[:1]])[0], math.log(total))
 
 
+def test_expected_counts_sum_over_all_state_paths():
+    rng = np.random.default_rng(6)
+    model = language_model.HiddenMarkovModel.from_counts(rng.random(3 + 9 + 3 * language_model.CLASSES), 3)
+    seen = np.array([1, 5, 5, 255], np.uint8)
+    first, pairs, emitted, total = np.zeros(3), np.zeros((3, 3)), np.zeros((3, language_model.CLASSES)), 0.0
+    for path in itertools.product(range(3), repeat=4):
+        chance = model.first[path[0]] * np.prod([model.following[a, b] for a, b in zip(path, path[1:])])
+        chance *= np.prod([model.emitted[s, o] for s, o in zip(path, seen)])
+        total += chance
+        first[path[0]] += chance
+        np.add.at(pairs, (path[:-1], path[1:]), chance)
+        np.add.at(emitted, (path, seen), chance)
+    expected = np.concatenate([first, pairs.ravel(), emitted.ravel()]) / total
+    assert np.allclose(model.expected_counts([seen], np.array([False])), expected, atol=1e-5)
+
+
+def test_segments_of_long_texts_lose_no_state_change_and_repeat_no_word():
+    rng = np.random.default_rng(7)
+    model = language_model.HiddenMarkovModel.from_counts(rng.random(3 + 9 + 3 * language_model.CLASSES), 3)
+    texts = [rng.integers(0, 256, n).astype(np.uint8) for n in (1, 4, 5, 8, 23)]
+    parts, continued = language_model.segments(texts, 4)
+    counts = model.expected_counts(parts, continued)
+    assert math.isclose(counts[:3].sum(), 5, rel_tol=1e-4)
+    assert math.isclose(counts[3:12].sum(), sum(len(t) - 1 for t in texts), rel_tol=1e-4)
+    seen = counts[12:].reshape(3, language_model.CLASSES).sum(axis=0)
+    assert np.allclose(seen, np.bincount(np.concatenate(texts), minlength=language_model.CLASSES), atol=1e-4)
+
+
 def test_likelihoods_of_odd_rows(odd):
     rows = language_model.score_documents(odd.withColumn("training", F.col("doc_id") != 6), rounds=2).collect()
     assert len(rows) == len(ODD) and all(np.isfinite([r.score, r.base_score]).all() for r in rows)
     assert {r.doc_id: r.n_tokens for r in rows}[1] == 1
 
 
+def test_word_kernel_equals_a_sum_over_common_subsequences():
+    def weights(word):
+        """The weight of each subsequence of a marked word, and the length by which kernel values are scaled."""
+        marked, out, squares = f"<{word}>", defaultdict(float), 0.0
+        for i, j, k in itertools.combinations(range(len(marked)), 3):
+            if k - i <= toxicity.REACH:
+                out[marked[i], marked[j], marked[k]] += toxicity.DECAY ** (k - i + 1)
+                squares += toxicity.DECAY ** (2 * (k - i + 1))
+        return out, math.sqrt(squares) + 1e-9
+
+    words = ["moron", "morron", "mo", "table", "a", "", "stable"]
+    vectors, rows = toxicity.subsequence_vectors(words[:4])
+    got = toxicity.subsequence_sums(words, vectors, rows)
+    for (i, (x, a)), (j, (y, b)) in itertools.product(enumerate(map(weights, words)), enumerate(map(weights, words[:4]))):
+        assert math.isclose(got[i, j], sum(x[t] * y[t] for t in x) / (a * b), abs_tol=1e-4), (words[i], words[j])
+
+
+def test_toxicity_learns_from_whole_long_words():
+    # Made-up long words, some of which end in a mild insult.
+    texts = ["he" * 20 + w + ("moron" if i % 4 == 0 else "") for i, w in enumerate(WORDS * 4)]
+    toxic = np.array([t.endswith("moron") for t in texts])
+    model = toxicity.fit(texts, toxic)
+    words, codes, bounds = toxicity.text_words(pa.array(texts))
+    found = model.score(toxicity.top_margins(model.word_margins(words), codes, bounds)) >= 0.5
+    assert (found == toxic).mean() > 0.9
+
+
+def test_repeated_ids_and_missing_values_in_training(spark):
+    # Made-up sentences with one mild insult.
+    rows = [(i % 60, f"{w} {'moron ' if i % 60 % 4 == 0 else ''}{w}s") for i, w in enumerate(WORDS * 5)]
+    documents = spark.createDataFrame([*rows, (None, "moron"), (1, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([*((i, int(i % 4 == 0)) for i in range(60)), (0, 1), (None, 1), (2, None)], "doc_id long, toxic int")
+    assert toxicity.train(documents, labels).word_margins(["moron"])[0] > 0
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir):
     scored = toxicity.toxicity_scores(spark, os.path.join(data_dir, "sf0.1"))
     labels = spark.read.parquet(os.path.join(data_dir, "sf0.1", "labels.parquet"))
