@@ -232,11 +232,11 @@ def attribute_drift(connections: DataFrame, metadata: DataFrame, prefixes=DRIFT_
         .groupBy("eid", "current_rev")
         .agg(F.max("revision_id").alias("previous_rev"))
     )
-    rows = metadata.where(prefix_test).select("eid", "revision_id", key.alias("key_lower"), "value").join(pair, "eid")
-    old, new = F.col("revision_id") == F.col("previous_rev"), F.col("revision_id") == F.col("current_rev")
+    sides = pair.select("*", F.explode(F.array("previous_rev", "current_rev")).alias("revision_id"))
+    rows = metadata.where(prefix_test).select("eid", "revision_id", key.alias("key_lower"), "value")
     listed = "listagg(CASE WHEN revision_id = {} THEN value END, ',') WITHIN GROUP (ORDER BY value)"
     both = (
-        rows.where(old | new)
+        rows.join(sides, ["eid", "revision_id"])
         .groupBy("eid", "previous_rev", "current_rev", "key_lower")
         .agg(
             F.expr(listed.format("previous_rev")).alias("previous_value"),
