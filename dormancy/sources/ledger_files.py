@@ -184,23 +184,15 @@ def export_documents(export_rows: DataFrame) -> DataFrame:
 def write_ledger_documents(export_rows: DataFrame, folder: str) -> dict[str, str]:
     """Write ``expired.json`` and ``remove.json`` under ``folder``.
 
-    Each document is a single JSON object, so each is written by one task;
-    the rows stream through that task in sorted order (external sort, may
-    spill), they are never collected.  The entries are the ledger, which is
-    bounded by the registry, not by the login log.
+    Each document is a folder of text parts, sorted across all tasks; the parts
+    in order of name form one JSON object, as ``cat expired.json/part-*`` prints
+    it.  A small ledger has a single part.
     """
     lines = export_documents(export_rows)
     paths = {}
     for name in (PENDING_FILE, REMOVAL_FILE):
         path = f"{folder.rstrip('/')}/{name}"
-        (
-            lines.where(F.col("file_name") == name)
-            .repartition(1)
-            .sortWithinPartitions("part", "ord")
-            .select("line")
-            .write.mode("overwrite")
-            .text(path)
-        )
+        lines.where(F.col("file_name") == name).orderBy("part", "ord").select("line").write.mode("overwrite").text(path)
         paths[name] = path
     return paths
 
@@ -228,11 +220,12 @@ def read_ledger_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read documents written by ``write_ledger_documents`` as a documents table."""
     out = None
     for i, name in enumerate((PENDING_FILE, REMOVAL_FILE)):
-        doc = spark.read.text(f"{folder.rstrip('/')}/{name}", wholetext=True).select(
+        parts = spark.read.text(f"{folder.rstrip('/')}/{name}", wholetext=True).select("value", "_metadata.file_name")
+        doc = parts.agg(F.expr("listagg(value) WITHIN GROUP (ORDER BY file_name)").alias("content")).select(
             F.lit(i).cast("bigint").alias("file_id"),
             F.lit(None).cast("timestamp_ntz").alias("written_at"),
             F.lit(name).alias("file_name"),
-            F.col("value").alias("content"),
+            "content",
         )
         out = doc if out is None else out.unionByName(doc)
     return out

@@ -85,6 +85,24 @@ def test_export_round_trip(spark):
     assert got == {(1, "pending", date(2024, 7, 15)), (22, "pending", date(2024, 8, 1)), (3, "removable", None)}
 
 
+def test_parts_of_a_large_export_form_one_object_in_order_of_name(spark):
+    ledger = spark.range(2000).selectExpr("id AS entity_id", "'pending' AS status", "DATE '2024-07-15' AS deadline")
+    folder = tempfile.mkdtemp(prefix="dormancy-export-")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        write_ledger_documents(ledger_export_rows(ledger), folder)
+    finally:
+        spark.conf.set(coalesce, before)
+    parts = sorted(n for n in os.listdir(os.path.join(folder, "expired.json")) if n.startswith("part-"))
+    assert len(parts) > 1
+    text = "".join(open(os.path.join(folder, "expired.json", n), encoding="utf-8").read() for n in parts)
+    assert json.loads(text) == {str(i): "15-07-2024" for i in range(2000)}
+    pending = read_ledger_documents(spark, folder).where("file_name = 'expired.json'").first()
+    assert pending.content == text
+
+
 def test_export_of_an_empty_ledger_writes_two_empty_maps(spark):
     ledger = spark.createDataFrame([], "entity_id bigint, status string, deadline date")
     folder = tempfile.mkdtemp(prefix="dormancy-export-")
