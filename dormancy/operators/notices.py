@@ -44,10 +44,12 @@ def render_notices(opened: DataFrame, contacts: DataFrame, p: Policy) -> DataFra
     """Subject and body for each opened entity, from its technical contact.
 
     NULL names print as nothing.  The body depends only on the contact and
-    entity fields and the deadline.
+    entity fields and the deadline.  Contacts with ``held_from`` and
+    ``held_until`` serve the run dates between.
     """
-    keys = [c for c in ("run_date", "entity_id") if c in opened.columns and c in contacts.columns]
-    rows = opened.join(contacts, keys, "inner")
+    rows = opened.join(contacts, "entity_id", "inner")
+    if "held_from" in contacts.columns:
+        rows = rows.where(F.col("run_date").between(F.col("held_from"), F.col("held_until")))
     body = F.format_string(
         NOTICE_TEMPLATE,
         F.coalesce("given_name", F.lit("")),

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dormancy.functions import date_lit
@@ -43,10 +43,6 @@ def _days(first: date, last: date) -> list[date]:
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def _day_sequence(start: Column, last: date) -> Column:
-    return F.sequence(start, date_lit(last), F.expr("INTERVAL 1 DAY"))
-
-
 def _blocks(days: list[date], length: int) -> list[tuple[date, date]]:
     """First and last day of blocks of consecutive days, none longer than ``length``."""
     blocks: list[tuple[date, date]] = []
@@ -89,22 +85,25 @@ def _between(rows: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def _on_days(rows: DataFrame, first: date, last: date) -> DataFrame:
-    """Rows with the ``run_date`` they hold on; rows without one hold on every day."""
-    if "run_date" in rows.columns:
-        return _between(rows, first, last)
-    return rows.select("*", F.explode(_day_sequence(date_lit(first), last)).alias("run_date"))
+    """Rows repeated for each ``run_date`` they hold on: ``held_from`` to ``held_until``, or every day without these."""
+    start, end = date_lit(first), date_lit(last)
+    if "held_from" in rows.columns:
+        rows = rows.where((F.col("held_from") <= end) & (F.col("held_until") >= start))
+        start, end = F.greatest("held_from", start), F.least("held_until", end)
+    return rows.select("*", F.explode(F.sequence(start, end)).alias("run_date"))
 
 
 def classify_days(facts: RegistryFacts, by_day: DataFrame, p: Policy, first: date, last: date) -> DataFrame:
     """Stage flags of every in-scope entity on every run day (run at the day's midnight).
 
-    Facts with a ``run_date`` hold on that day, others on all days.
+    Facts with ``held_from`` and ``held_until`` hold on these days, others on
+    all.  They meet before they are repeated for every day.
     """
-    scope = _on_days(facts.scope, first, last).withColumn("name_key", name_key("name", p.ignore_case))
-    joined = scope.join(by_day, ["name_key", "run_date"], "left")
+    scope = facts.scope.withColumn("name_key", name_key("name", p.ignore_case))
     for rows, flag in ((facts.exempt, "__exempt"), (facts.contacts, "__contact")):
-        keys = [c for c in ("run_date", "entity_id") if c in rows.columns]
-        joined = joined.join(rows.select(*keys, F.lit(True).alias(flag)), keys, "left")
+        keys = [c for c in ("entity_id", "held_from") if c in rows.columns]
+        scope = scope.join(rows.select(*keys, F.lit(True).alias(flag)), keys, "left")
+    joined = _on_days(scope, first, last).join(by_day, ["name_key", "run_date"], "left")
     as_of = F.col("run_date").cast("timestamp_ntz")
     seen = F.coalesce(F.col("last_seen") < as_of, F.lit(False))
     idle = F.coalesce(F.col("last_seen") < as_of - F.expr(f"INTERVAL {p.idle_days} DAYS"), F.lit(False))

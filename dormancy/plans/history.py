@@ -28,43 +28,59 @@ def dated_facts(t: Tables, history: DataFrame, p: Policy, first: date, last: dat
     ``history`` holds dated versions of the registry head; of versions that
     took effect at the same time the highest ``id`` counts.  Revisions and
     attributes count from the day after they were saved, or from the same day
-    if saved at midnight.  Each entity is treated as a separate one on every
-    day, under an id made of its own id and the day, so one pass over the
-    registry decides all days.
+    if saved at midnight.  An entity's days are split into periods in which
+    none of its rows change.  Each entity is treated as a separate one in every
+    period, under an id made of its own id and the period, so one pass over the
+    registry decides all days, and an entity that never changes is judged once.
+    The facts hold from the day ``held_from`` to ``held_until``.
     """
     n = (last - first).days + 1
 
-    def dated(rows: DataFrame, key: str, start: Column, end: Column) -> DataFrame:
-        start = F.greatest(start, date_lit(first))
-        held = rows.withColumn("__start", start).withColumn("__end", F.least(end, date_lit(last)))
-        held = held.where("__start <= __end").withColumn("__day", F.explode(F.sequence("__start", "__end")))
-        marked = F.col(key) * n + F.datediff("__day", date_lit(first))
-        return held.withColumn(key, marked).select(rows.columns)
+    def counted(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+        """Rows with the numbers of the first and last day on which they count."""
+        start, end = F.greatest(start, date_lit(first)), F.least(end, date_lit(last))
+        rows = rows.withColumn("__start", F.datediff(start, date_lit(first)))
+        return rows.withColumn("__end", F.datediff(end, date_lit(first))).where("__start <= __end")
 
     versions = Window.partitionBy("eid").orderBy("valid_from", "id")
     heads = history.withColumn("__from", _first_midnight("valid_from"))
     heads = heads.withColumn("__next", F.lead("__from").over(versions)).select(
         F.col("eid").alias("id"), "revision_nr", "name", "created", "__from", "__next"
     )
-    connections = dated(heads, "id", F.col("__from"), F.coalesce(F.date_sub("__next", 1), date_lit(last)))
+    heads = counted(heads, F.col("__from"), F.coalesce(F.date_sub("__next", 1), date_lit(last)))
     saved, always = _first_midnight("created"), date_lit(last)
+    revisions, metadata = counted(t.revisions, saved, always), counted(t.metadata, saved, always)
+
+    changes = heads.select(F.col("id").alias("__eid"), F.col("__start").alias("__first"))
+    for rows in (revisions, metadata):
+        changes = changes.unionByName(rows.where("__start > 0").select(F.col("eid").alias("__eid"), F.col("__start").alias("__first")))
+    following = F.lead("__first").over(Window.partitionBy("__eid").orderBy("__first"))
+    periods = changes.distinct().withColumn("__last", F.coalesce(following - 1, F.lit(n - 1)))
+
+    def by_period(rows: DataFrame, key: str) -> DataFrame:
+        held = rows.join(periods, F.col(key) == F.col("__eid")).where("__first BETWEEN __start AND __end")
+        marked = (F.col(key) * n + F.col("__first")) * n + F.col("__last")
+        return held.withColumn(key, marked).drop("__start", "__end", "__eid", "__first", "__last")
+
     facts = registry_facts(
         Tables(
-            connections.drop("__from", "__next"),
-            dated(t.revisions, "eid", saved, always),
+            by_period(heads.drop("__from", "__next"), "id"),
+            by_period(revisions, "eid"),
             t.logins,
-            dated(t.metadata, "eid", saved, always),
+            by_period(metadata, "eid"),
             t.ledger,
         ),
         p,
     )
 
-    def by_day(rows: DataFrame) -> DataFrame:
-        day = F.pmod("entity_id", F.lit(n))
-        rows = rows.withColumn("run_date", F.date_add(date_lit(first), day.cast("int")))
-        return rows.withColumn("__day", day).withColumn("entity_id", F.expr(f"(entity_id - __day) div {n}")).drop("__day")
+    def dated(rows: DataFrame) -> DataFrame:
+        for name in ("held_until", "held_from"):
+            day = F.pmod("entity_id", F.lit(n)).cast("int")
+            rows = rows.withColumn(name, F.date_add(date_lit(first), day))
+            rows = rows.withColumn("entity_id", F.expr(f"(entity_id - pmod(entity_id, {n})) div {n}"))
+        return rows
 
-    return RegistryFacts(by_day(facts.scope), by_day(facts.exempt), by_day(facts.contacts))
+    return RegistryFacts(dated(facts.scope), dated(facts.exempt), dated(facts.contacts))
 
 
 def ledger_history(store: RunStore, first: date, last: date) -> DataFrame:

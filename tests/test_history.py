@@ -3,9 +3,11 @@
 All entities, names and logins are made up for the tests.
 """
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 from registry_builder import Entity, Registry
 
 from dormancy.plans.backfill import vectorised_backfill
@@ -47,6 +49,20 @@ def test_each_day_is_judged_by_its_own_registry(spark):
     assert sorted((r["run_date"].day, r["entity_id"]) for r in notices) == [(1, 1), (2, 2)]
 
 
+def test_entities_are_judged_once_per_period_without_changes(spark):
+    t = Registry([Entity(1), Entity(2)]).tables(spark)
+    saved_later = F.when(F.col("eid") == 2, F.lit(datetime(2024, 7, 2, 12)).cast("timestamp_ntz")).otherwise(F.col("created"))
+    t = replace(t, metadata=t.metadata.withColumn("created", saved_later))
+    versions = [(i, i, 1, Entity(i).resolved_name(), REGISTERED, REGISTERED) for i in (1, 2)]
+    facts = dated_facts(t, spark.createDataFrame(versions, CONNECTION_HISTORY), P, FIRST, LAST)
+    scope, contacts = (
+        sorted((r["entity_id"], r["held_from"].day, r["held_until"].day) for r in rows.collect())
+        for rows in (facts.scope, facts.contacts)
+    )
+    assert scope == [(1, 1, 3), (2, 1, 2), (2, 3, 3)]
+    assert contacts == [(1, 1, 3), (2, 3, 3)]
+
+
 def test_committed_runs_show_ledgers_and_reactivations(spark):
     back = Entity(1, logins=[(datetime(2023, 6, 1), None), *[(datetime(2024, 7, 2, h), None) for h in (11, 10, 10)]])
     before_notice = Entity(2, logins=[(datetime(2024, 6, 20), None)], ledger=[("pending", date(2024, 7, 10))])
