@@ -10,6 +10,7 @@ import pytest
 from dormancy.operators.audience import daily_users, users_by_range
 from dormancy.operators.holders import activity_by_holder
 from dormancy.operators.near_names import near_names
+from dormancy.plans import queries
 from dormancy.plans.queries import STANDARD
 from dormancy.sources.tables import CONNECTION_HISTORY, LOGIN_LOG, scan_table
 
@@ -34,6 +35,20 @@ def test_near_names_equal_all_pairs(spark, distance):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("query", [queries.unmatched_login_names])
+def test_logins_are_counted_before_they_meet_the_registry(spark, data_dir, query):
+    plan = query(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    scans = [i for i, line in enumerate(plan) if "loginstamp" in line and "Relation" in line]
+    assert scans
+    for scan in scans:
+        above, at = [], depth[scan]
+        for i in range(scan - 1, -1, -1):
+            if depth[i] < at:
+                above, at = [*above, plan[i].lstrip(" :+-").split()[0]], depth[i]
+        assert "Aggregate" in above and "Join" not in above[: above.index("Aggregate")]
+
+
 def login(stamp, user, name):
     return (stamp, user, name, "idp", None, None)
 
