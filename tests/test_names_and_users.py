@@ -35,7 +35,7 @@ def test_near_names_equal_all_pairs(spark, distance):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize("query", [queries.unmatched_login_names])
+@pytest.mark.parametrize("query", [queries.unmatched_login_names, queries.login_name_suggestions])
 def test_logins_are_counted_before_they_meet_the_registry(spark, data_dir, query):
     plan = query(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
     depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
